@@ -122,3 +122,9 @@ def repair_partitions(spark: SparkSession, folder: str, root: str = "warehouse/a
     prefix = work.rstrip("/") + "/"
     return added.select("year", "month", F.replace("location", F.lit(prefix), F.lit("")).alias("location"),
                         "stored_rows")
+
+
+# DuckDB statements computing the same results, used to test the jobs.
+DEDUPE_TABLE_SQL = f"SELECT DISTINCT {', '.join(FLAT_COLUMNS)} FROM delay_stats"
+
+COMPACT_PARTITIONS_SQL = f"SELECT {', '.join(FLAT_COLUMNS)} FROM delay_stats"

@@ -218,3 +218,10 @@ FROM (SELECT *, translate(trim(airport_code, ' '), 'abcdefghijklmnopqrstuvwxyz',
         AS code_normalized FROM delay_stats WHERE airport_code IS NOT NULL)
 GROUP BY code_normalized HAVING count(DISTINCT airport_code) > 1 OR count(DISTINCT airport_name) > 1
 """
+
+COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS column_name, count(*) FILTER (WHERE {name} IS NULL)::BIGINT AS nulls, "
+    f"count(DISTINCT {name})::BIGINT AS distinct_values, min({name})::VARCHAR AS min_value, "
+    f"max({name})::VARCHAR AS max_value FROM delay_stats"
+    for name, _, _kind in FLAT_FIELDS
+)

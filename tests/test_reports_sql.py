@@ -51,3 +51,17 @@ CASES = [
 def test_report_matches_sql(spark, request, folder_fixture, name, query, sql, ordered):
     folder = request.getfixturevalue(folder_fixture)
     assert_same(query(spark, folder), folder, sql, ordered)
+
+
+def test_column_profile_matches_sql(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_same(quality.column_profile(spark, folder), folder, quality.COLUMN_PROFILE_SQL)
+
+
+def test_catalog_views_match_sql(spark, sf001, odd):
+    from delayscope.plans import catalog
+
+    for folder in (sf001, odd):
+        assert_same(catalog.list_partitions(spark, folder), folder, catalog.LIST_PARTITIONS_SQL, ordered=True)
+        assert_same(catalog.scan_registered(spark, folder), folder, catalog.SCAN_REGISTERED_SQL)
+        assert_same(catalog.repair_listing(spark, folder), folder, catalog.REPAIR_PARTITIONS_SQL)
