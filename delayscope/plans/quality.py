@@ -91,9 +91,11 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
         ]
     )
     long = flat.select(F.inline(cells))
-    prof = long.groupBy("column_name").agg(
-        F.count_if(F.col("text").isNull()).alias("nulls"),
-        F.countDistinct("text").alias("distinct_values"),
+    # Distinct values per column first (map-side combined), then one small aggregate per column.
+    values = long.groupBy("column_name", "text", "num").agg(F.count(F.lit(1)).alias("n"))
+    prof = values.groupBy("column_name").agg(
+        F.sum(F.when(F.col("text").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("nulls"),
+        F.count("text").alias("distinct_values"),
         F.min("num").alias("min_num"),
         F.max("num").alias("max_num"),
         F.min("text").alias("min_text"),
