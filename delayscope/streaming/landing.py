@@ -50,6 +50,7 @@ def read_landing_stream(spark: SparkSession, landing_dir: str, max_files_per_tri
     """Landed files as a stream, oldest first, from a landing folder."""
     stream = (
         spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .load(landing_dir)
