@@ -224,9 +224,21 @@ def ingest_from_events(
 
 
 def delivery_status(spark: SparkSession, folder: str, landing_bucket: str = "delaystats-landing-q7") -> DataFrame:
-    """Status per delivery: the worst status of the files it names (500 over 400 over 200)."""
+    """Status per delivery: the worst status of the files it names (500 over 400 over 200).
+
+    A created element naming no landed version counts as 500, since the file
+    could not be read; a delivery naming no created object in the landing
+    bucket is 200 with nothing to load.
+    """
     enable_parsing(spark)
-    wanted, named = matched_deliveries(read_upload_events(spark, folder), read_landed_files(spark, folder), landing_bucket)
+    deliveries = read_upload_events(spark, folder)
+    wanted, named = matched_deliveries(deliveries, read_landed_files(spark, folder), landing_bucket)
     outcomes = parse_landed_files(named).select("path", F.col("length").alias("size"), "etag", "status_code")
-    joined = wanted.join(outcomes, ["path", "size", "etag"])
-    return joined.groupBy("message_id", "received_at").agg(F.max("status_code").alias("status_code"))
+    per_element = wanted.join(outcomes, ["path", "size", "etag"], "left").select(
+        "message_id", "received_at", F.coalesce("status_code", F.lit(500)).alias("status_code")
+    )
+    worst = per_element.groupBy("message_id", "received_at").agg(F.max("status_code").alias("status_code"))
+    every = deliveries.select("message_id", "received_at").distinct()
+    return every.join(worst, ["message_id", "received_at"], "left").select(
+        "message_id", "received_at", F.coalesce("status_code", F.lit(200)).cast("int").alias("status_code")
+    )

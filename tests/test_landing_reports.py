@@ -162,3 +162,58 @@ def test_coercion_audit(spark, folder):
                 w[3] += isinstance(v, str) and out is not None
     got = {r.column_name: list(r)[1:] for r in landing.coercion_audit(spark, folder).collect()}
     assert got == want
+
+
+def test_delivery_status(spark, folder):
+    import hashlib
+    import json
+    import urllib.parse
+
+    from delayscope.plans import ingest
+
+    versions = collections.defaultdict(list)
+    for p, m, n, c in _files(folder):
+        versions[(p, n, hashlib.md5(c).hexdigest())].append(c)
+    events = duckdb.sql(
+        f"SELECT message_id, received_at, records FROM read_parquet('{table_path(folder, 'upload_events')}')"
+    ).fetchall()
+    want = {}
+    for mid, received, records in events:
+        status = 200
+        for e in json.loads(records):
+            if not (e.get("event_name") or "").startswith("ObjectCreated:") or e.get("bucket") != "delaystats-landing-q7":
+                continue
+            key = (urllib.parse.unquote_plus(e["key"]), e.get("size"), e.get("etag"))
+            code = brute_force.outcome(versions[key][0])[0] if key in versions else 500
+            status = max(status, code)
+        want[(mid, received.replace(tzinfo=None))] = status
+    got = {(r.message_id, r.received_at): r.status_code for r in ingest.delivery_status(spark, folder).collect()}
+    assert got == want
+
+
+def test_ingest_from_events(spark, folder):
+    import hashlib
+    import json
+    import urllib.parse
+
+    from delayscope.plans import ingest
+
+    versions = {}
+    for p, m, n, c in _files(folder):
+        versions.setdefault((p, n, hashlib.md5(c).hexdigest()), c)
+    events = duckdb.sql(
+        f"SELECT message_id, records FROM read_parquet('{table_path(folder, 'upload_events')}')"
+    ).fetchall()
+    want = collections.Counter()
+    for mid, records in events:
+        for e in json.loads(records):
+            if not (e.get("event_name") or "").startswith("ObjectCreated:") or e.get("bucket") != "delaystats-landing-q7":
+                continue
+            path = urllib.parse.unquote_plus(e["key"])
+            content = versions.get((path, e.get("size"), e.get("etag")))
+            if content is None:
+                continue
+            for _p, _m, row in _loaded([(path, None, 0, content)]):
+                want[(mid, path, *row)] += 1
+    got = collections.Counter(tuple(r) for r in ingest.ingest_from_events(spark, folder).collect())
+    assert got == want
