@@ -9,7 +9,7 @@ the airport key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delayscope.functions.periods import period_index, period_month, period_year
@@ -19,13 +19,6 @@ from delayscope.operators.ranking import rank_within
 from delayscope.sources.tables import read_delay_stats
 
 
-def _same_airport(left: DataFrame, right: DataFrame) -> Column:
-    """NULL-safe equality on the airport key: NULL code or name is a group of its own."""
-    return left["airport_code"].eqNullSafe(right["airport_code"]) & left["airport_name"].eqNullSafe(
-        right["airport_name"]
-    )
-
-
 def monthly_rates(flat: DataFrame) -> DataFrame:
     """Per airport and month: flight and delayed sums and the rounded delay rate."""
     sums = grouped_sums(flat, AIRPORT_MONTH, {"total_flights": "flights_total", "total_delayed": "flights_delayed"})
@@ -128,23 +121,18 @@ def worst_month_per_airport(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def year_over_year_delay_rate(spark: SparkSession, folder: str) -> DataFrame:
-    """Each airport-month's rate next to the same month a year earlier."""
+    """Each airport-month's rate next to the same month a year earlier.
+
+    One scan: on the per-airport-month aggregate, a window per airport and
+    calendar month (at most one row per year) looks back one row and keeps it
+    only when it is exactly the previous year.
+    """
     rates = monthly_rates(month_range(read_delay_stats(spark, folder))).select(*AIRPORT_MONTH, "pct_delayed")
-    prev = rates.select(
-        F.col("airport_code").alias("p_code"),
-        F.col("airport_name").alias("p_name"),
-        (F.col("year") + 1).alias("p_year"),
-        F.col("month").alias("p_month"),
-        F.col("pct_delayed").alias("prev_pct_delayed"),
+    w = Window.partitionBy(*AIRPORT, "month").orderBy("year")
+    stepped = rates.select(
+        "*", F.lag("year").over(w).alias("prev_year"), F.lag("pct_delayed").over(w).alias("prev_pct_delayed")
     )
-    cond = (
-        rates["airport_code"].eqNullSafe(prev["p_code"])
-        & rates["airport_name"].eqNullSafe(prev["p_name"])
-        & (rates["year"] == prev["p_year"])
-        & (rates["month"] == prev["p_month"])
-    )
-    joined = rates.join(prev, cond, "inner")
-    return joined.select(
+    return stepped.where(F.col("prev_year") == F.col("year") - 1).select(
         *AIRPORT_MONTH, "pct_delayed", "prev_pct_delayed",
         F.round(F.col("pct_delayed") - F.col("prev_pct_delayed"), 2).alias("change_pct_points"),
     )
@@ -172,24 +160,20 @@ def yearly_minutes(flat: DataFrame) -> DataFrame:
 
 
 def airport_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank airports by yearly delay minutes and show the move from the previous year."""
+    """Rank airports by yearly delay minutes and show the move from the previous year.
+
+    One scan: ranks are a window per year on the yearly aggregate, and the
+    previous year's rank is a look-back in a window per airport, kept only when
+    it is exactly the year before.
+    """
     sums = yearly_minutes(read_delay_stats(spark, folder)).where(F.col("total_delay_minutes").isNotNull())
     ranked = rank_within(sums, ["year"], "total_delay_minutes", AIRPORT)
-    prev = ranked.select(
-        F.col("airport_code").alias("p_code"),
-        F.col("airport_name").alias("p_name"),
-        (F.col("year") + 1).alias("p_year"),
-        F.col("rank").alias("prev_rank"),
-    )
-    cond = (
-        ranked["airport_code"].eqNullSafe(prev["p_code"])
-        & ranked["airport_name"].eqNullSafe(prev["p_name"])
-        & (ranked["year"] == prev["p_year"])
-    )
-    joined = ranked.join(prev, cond, "left")
-    return joined.select(
-        "year", *AIRPORT, "total_delay_minutes", "rank", "prev_rank",
-        (F.col("prev_rank") - F.col("rank")).cast("int").alias("rank_change"),
+    w = Window.partitionBy(*AIRPORT).orderBy("year")
+    stepped = ranked.select("*", F.lag("year").over(w).alias("py"), F.lag("rank").over(w).alias("pr"))
+    prev_rank = F.when(F.col("py") == F.col("year") - 1, F.col("pr")).cast("int")
+    return stepped.select(
+        "year", *AIRPORT, "total_delay_minutes", "rank", prev_rank.alias("prev_rank"),
+        (prev_rank - F.col("rank")).cast("int").alias("rank_change"),
     )
 
 

@@ -22,7 +22,8 @@ def forecast_frame(flat: DataFrame, horizon: int = 3, window: int = 24, min_mont
     monthly = grouped_sums(month_range(flat), AIRPORT_MONTH, {"delayed": "flights_delayed"})
     monthly = monthly.where(F.col("delayed").isNotNull()).withColumn("period", period_index())
     recent = Window.partitionBy(*AIRPORT).orderBy(F.col("period").desc())
-    monthly = monthly.withColumn("age", F.row_number().over(recent))
+    # The per-airport-month aggregate feeds three aggregates below; it is materialised once.
+    monthly = monthly.withColumn("age", F.row_number().over(recent)).checkpoint()
     fit = monthly.where(F.col("age") <= window).groupBy(*AIRPORT).agg(
         F.regr_slope("delayed", "period").alias("slope"),
         F.regr_intercept("delayed", "period").alias("intercept"),

@@ -127,7 +127,10 @@ def duplicate_uploads(spark: SparkSession, folder: str) -> DataFrame:
     aggregate is joined back to its members, so a very common content (such
     as empty files) is never gathered by a window in one task.
     """
-    files = read_landed_files(spark, folder).withColumn("digest", F.sha2("content", 256))
+    # Contents are read and hashed once; the rest works on the small (version, digest) table.
+    files = read_landed_files(spark, folder).select(
+        *VERSION, "length", F.sha2("content", 256).alias("digest")
+    ).checkpoint()
     groups = files.groupBy("length", "digest").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(F.struct("modification_time", "path")).alias("first"),
@@ -161,7 +164,8 @@ def _loaded_months(spark: SparkSession, folder: str) -> DataFrame:
 def late_arrivals_frame(rows: DataFrame) -> DataFrame:
     """Rows ``(path, modification_time, year, month)`` → months older than those delivered earlier."""
     per_month = rows.groupBy(*VERSION, "year", "month").agg(F.count(F.lit(1)).alias("late_rows"))
-    per_month = per_month.withColumn("period", period_index())
+    # One row per file and month; materialised so the files are parsed once for both uses below.
+    per_month = per_month.withColumn("period", period_index()).checkpoint()
     per_file = per_month.groupBy(*VERSION).agg(F.max("period").alias("file_max"))
     horizon = max_before(per_file, "modification_time", "file_max", "horizon").select(*VERSION, "horizon")
     joined = per_month.join(horizon, VERSION).where(F.col("period") < F.col("horizon"))

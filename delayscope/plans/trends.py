@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delayscope.functions.periods import period_index
@@ -104,26 +104,33 @@ def seasonal_profile(spark: SparkSession, folder: str) -> DataFrame:
 def month_over_month_trend(spark: SparkSession, folder: str) -> DataFrame:
     """National totals and rate per month with the change from the previous calendar month.
 
-    The previous month is found by joining the monthly aggregate to itself on
-    ``period - 1``; both sides hold one row per month.
+    The table is scanned and aggregated once; the look-back then runs on the
+    monthly aggregate, which holds at most twelve rows per year, and is kept
+    only when the previous row is exactly the previous calendar month.
     """
     flat = month_range(read_delay_stats(spark, folder))
     monthly = grouped_sums(flat, PERIOD, {"total_flights": "flights_total", "total_delays": "flights_delayed"})
     monthly = monthly.withColumn("pct_delayed", pct("total_delays", "total_flights")).withColumn(
         "period", period_index()
     )
-    prev = monthly.select(
-        (F.col("period") + 1).alias("period"),
-        F.col("total_flights").alias("prev_flights"),
-        F.col("total_delays").alias("prev_delays"),
-        F.col("pct_delayed").alias("prev_pct"),
+    w = Window.orderBy("period")
+    stepped = monthly.select(
+        "*",
+        F.lag("period").over(w).alias("prev_period"),
+        F.lag("total_flights").over(w).alias("prev_flights"),
+        F.lag("total_delays").over(w).alias("prev_delays"),
+        F.lag("pct_delayed").over(w).alias("prev_pct"),
     )
-    joined = monthly.join(prev, "period", "left")
-    return joined.select(
+    adjacent = F.col("prev_period") == F.col("period") - 1
+
+    def change(cur: str, prev: str):
+        return F.when(adjacent, F.col(cur) - F.col(prev))
+
+    return stepped.select(
         *PERIOD, "total_flights", "total_delays", "pct_delayed",
-        (F.col("total_flights") - F.col("prev_flights")).alias("flights_change"),
-        (F.col("total_delays") - F.col("prev_delays")).alias("delays_change"),
-        F.round(F.col("pct_delayed") - F.col("prev_pct"), 2).alias("pct_delayed_change"),
+        change("total_flights", "prev_flights").alias("flights_change"),
+        change("total_delays", "prev_delays").alias("delays_change"),
+        F.round(change("pct_delayed", "prev_pct"), 2).alias("pct_delayed_change"),
     ).orderBy(*PERIOD)
 
 

@@ -128,13 +128,17 @@ def _records_from_document(doc: Column) -> Column:
 
 
 def spread_files(files: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spreads file rows over tasks by a hash of (path, modification_time).
+    """Spreads file rows over tasks by a hash of (path, modification_time) when they sit in too few.
 
     A listing stored as few large Parquet row groups would otherwise be parsed
-    by one task per row group; parsing costs far more than moving the bytes.
+    by one task per row group, and parsing costs far more than moving the
+    bytes. Input already split over at least ``partitions`` tasks (a listing
+    of many files) is left as it is, avoiding a shuffle of the contents.
     """
-    n = partitions or files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(max(1, n), "path", "modification_time")
+    n = max(1, partitions or files.sparkSession.sparkContext.defaultParallelism)
+    if files.rdd.getNumPartitions() >= n:
+        return files
+    return files.repartition(n, "path", "modification_time")
 
 
 def parse_landed_files(files: DataFrame, layout: str = "auto", partitions: int | None = None) -> DataFrame:
@@ -160,6 +164,18 @@ def parse_landed_files(files: DataFrame, layout: str = "auto", partitions: int |
     else:
         raise ValueError(f"unknown layout {layout!r}")
     staged = staged.withColumn("_parsed", records)
+    if layout == "auto":
+        doc_kind = kind(F.col("_doc"))
+        found = (
+            F.when(~F.col("_readable"), F.lit(None))
+            .when(F.col("_doc").isNull(), F.lit("lines"))
+            .when(doc_kind.startswith("ARRAY"), F.lit("array"))
+            .when(doc_kind.startswith("OBJECT"), F.lit("object"))
+            .otherwise(F.lit("scalar"))
+        )
+    else:
+        found = F.when(F.col("_readable"), F.lit("lines"))
+    staged = staged.withColumn("layout", found)
     valid = F.col("_parsed").isNotNull() & F.forall("_parsed", record_ok)
     staged = staged.withColumn("_valid", F.coalesce(valid, F.lit(False)))
     staged = staged.withColumn("records", F.when(F.col("_valid"), F.col("_parsed")))
@@ -179,7 +195,8 @@ def parse_landed_files(files: DataFrame, layout: str = "auto", partitions: int |
         .withColumn("status_code", code.cast("int"))
         .withColumn("rows_loaded", F.when(F.col("outcome") == "loaded", F.col("period_count")).otherwise(F.lit(0)))
     )
-    return out.drop("_readable", "_doc", "_parsed", "_valid", "period_count")
+    # The raw bytes are not needed once parsed; dropping them keeps a persisted batch small.
+    return out.drop("_readable", "_doc", "_parsed", "_valid", "period_count", "content")
 
 
 def file_outcomes_frame(parsed: DataFrame) -> DataFrame:
@@ -202,6 +219,18 @@ def flatten_record(record: Column) -> list[Column]:
     return cols
 
 
+def records_in_layout(parsed: DataFrame, layout: str, *keep: str) -> DataFrame:
+    """Records (as compact JSON text) of files that load and were read in ``layout``.
+
+    The layout test sits inside the generator, like every file-level
+    condition here, so it is never pushed below the spreading shuffle.
+    """
+    indexed = F.transform(
+        "records", lambda r, i: F.struct(i.alias("record_index"), F.to_json(r).alias("record"))
+    )
+    return parsed.select(*keep, F.inline(F.when(F.col("layout") == layout, indexed)))
+
+
 def exploded_records(parsed: DataFrame, *keep: str) -> DataFrame:
     """One row per record of every file that doesn't fail: kept columns, record_index, record.
 
