@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delayscope.plans import tables
-from delayscope.schema import FLAT_COLUMNS
+from delayscope.schema import FLAT_COLUMNS, FLAT_SCHEMA
 from delayscope.session import apply_job_conf, fresh_dir, fresh_name
 from delayscope.sources.events import event_elements, is_created
 from delayscope.sources.landed import enable_parsing, file_outcomes_frame, loaded_rows, parse_landed_files
@@ -76,16 +76,10 @@ def _fresh_target(spark: SparkSession, job: str) -> tuple[str, str, str]:
 
 def _table_rows(spark: SparkSession, run: IngestRun) -> DataFrame:
     if run.table is None:
-        return spark.createDataFrame([], ", ".join(f"`{c}` {t}" for c, t in _flat_types()))
+        return spark.createDataFrame([], FLAT_SCHEMA)
     return tables.read_table(spark, run.table)
 
 
-def _flat_types():
-    from delayscope.schema import FLAT_FIELDS
-
-    return [(n, k) for n, _, k in FLAT_FIELDS]
-
-
 def ingest_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Loads every landed file version into a new table; returns the table's rows."""
     work, table, root = _fresh_target(spark, "ingest_batch")

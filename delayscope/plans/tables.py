@@ -23,7 +23,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delayscope.functions.periods import partition_directory
 from delayscope.schema import FLAT_COLUMNS, PARTITION_COLUMNS, TABLE_DATA_COLUMNS, table_ddl_columns
 from delayscope.session import apply_job_conf
 

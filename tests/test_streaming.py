@@ -7,13 +7,11 @@ import uuid
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from delayscope.plans import tables
 from delayscope.plans.kpis import kpi_frame
 from delayscope.plans.landing import late_arrivals_frame
 from delayscope.plans.reports import monthly_trend_frame
-from delayscope.schema import FLAT_COLUMNS
 from delayscope.sources.tables import table_path
 from delayscope.streaming import landing as stream
 from tests import brute_force
