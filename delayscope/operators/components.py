@@ -1,9 +1,9 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
 Labels start as each node's own name and repeatedly take the smallest label
-among neighbours (min-label propagation) until no label changes. Each round
-is two joins and an aggregate over the edge list; the loop runs on the driver
-only over rounds, never over data. Lineage is cut each round with
+among neighbours (min-label propagation, with a pointer jump per round) until
+no label changes. Each round is a few joins and an aggregate over the edge
+list; the loop runs on the driver only over rounds, never over data. Lineage is cut each round with
 ``checkpoint()`` into the session's checkpoint folder, so a long run neither
 grows its plan nor recomputes earlier rounds after a lost executor.
 """
@@ -18,7 +18,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """Returns ``(node, component)``: component is the smallest node name in the node's component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` and is
-    read as undirected.
+    read as undirected. Each round every node takes the smallest label among
+    itself and its neighbours, then jumps to its label's label, which halves
+    long chains and keeps the number of rounds near the logarithm of the
+    graph's diameter.
     """
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
@@ -28,11 +31,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             F.col("dst").alias("node"), F.col("label").alias("offer")
         )
         best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = (
-            labels.join(best, "node", "left")
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
-            .checkpoint()
+        stepped = labels.join(best, "node", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
         )
+        jumped = stepped.join(
+            stepped.select(F.col("node").alias("label"), F.col("label").alias("jump")), "label", "left"
+        ).select("node", F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))).alias("label"))
+        updated = jumped.checkpoint()
         changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
         labels = updated
         if changed.limit(1).count() == 0:
