@@ -204,30 +204,33 @@ def matched_deliveries(deliveries: DataFrame, files: DataFrame, landing_bucket:
 def ingest_from_events(
     spark: SparkSession, folder: str, landing_bucket: str = "delaystats-landing-q7"
 ) -> DataFrame:
-    """Loads the files named by each delivered notification, once per matched element."""
+    """Loads the files named by each delivered notification, once per matched element.
+
+    Appends the rows to a new partitioned table, registers the months, and
+    writes the status of every delivery beside it (see ``statuses_of``).
+    """
     work, table, root = _fresh_target(spark, "ingest_from_events")
     enable_parsing(spark)
-    wanted, named = matched_deliveries(read_upload_events(spark, folder), read_landed_files(spark, folder), landing_bucket)
+    deliveries = read_upload_events(spark, folder)
+    wanted, named = matched_deliveries(deliveries, read_landed_files(spark, folder), landing_bucket)
     parsed = parse_landed_files(named).persist(StorageLevel.MEMORY_AND_DISK)
     rows = loaded_rows(parsed, "path", "length", "etag")
     per_element = rows.withColumnRenamed("length", "size").join(wanted, ["path", "size", "etag"])
     out = per_element.select("message_id", "path", *FLAT_COLUMNS).checkpoint()
     tables.append_rows(spark, out.select(*FLAT_COLUMNS), DATABASE, table, root)
+    statuses_of(deliveries, wanted, parsed).write.mode("overwrite").parquet(f"{work}/delivery_status")
     parsed.unpersist()
     return out
 
 
-def delivery_status(spark: SparkSession, folder: str, landing_bucket: str = "delaystats-landing-q7") -> DataFrame:
+def statuses_of(deliveries: DataFrame, wanted: DataFrame, parsed: DataFrame) -> DataFrame:
     """Status per delivery: the worst status of the files it names (500 over 400 over 200).
 
     A created element naming no landed version counts as 500, since the file
     could not be read; a delivery naming no created object in the landing
     bucket is 200 with nothing to load.
     """
-    enable_parsing(spark)
-    deliveries = read_upload_events(spark, folder)
-    wanted, named = matched_deliveries(deliveries, read_landed_files(spark, folder), landing_bucket)
-    outcomes = parse_landed_files(named).select("path", F.col("length").alias("size"), "etag", "status_code")
+    outcomes = parsed.select("path", F.col("length").alias("size"), "etag", "status_code")
     per_element = wanted.join(outcomes, ["path", "size", "etag"], "left").select(
         "message_id", "received_at", F.coalesce("status_code", F.lit(500)).alias("status_code")
     )
@@ -236,3 +239,11 @@ def delivery_status(spark: SparkSession, folder: str, landing_bucket: str = "del
     return every.join(worst, ["message_id", "received_at"], "left").select(
         "message_id", "received_at", F.coalesce("status_code", F.lit(200)).cast("int").alias("status_code")
     )
+
+
+def delivery_status(spark: SparkSession, folder: str, landing_bucket: str = "delaystats-landing-q7") -> DataFrame:
+    """The status code each delivered notification gets from the per-upload handler."""
+    enable_parsing(spark)
+    deliveries = read_upload_events(spark, folder)
+    wanted, named = matched_deliveries(deliveries, read_landed_files(spark, folder), landing_bucket)
+    return statuses_of(deliveries, wanted, parse_landed_files(named))
