@@ -10,8 +10,8 @@ source) and hands each micro-batch to ``LandingSink``, which:
 2. parses and classifies the files once, appends the loaded rows to the
    partitioned table and registers the months they touch;
 3. appends one outcome row per path to the outcome table;
-4. recomputes the monthly trend and the main KPI for exactly the months the
-   batch touched, from those months' partitions, replacing them in their
+4. adds the batch's sums to the stored monthly-trend and KPI totals of
+   exactly the months the batch touched and replaces those months in the
    result tables with a dynamic partition overwrite, so a late file for an
    old month updates that month and nothing is dropped for lateness;
 5. raises late-arrival alerts: files carrying months older than the newest
@@ -37,9 +37,10 @@ from pyspark.errors import AnalysisException
 from delayscope.functions.periods import period_index
 from delayscope.operators.prefix import max_before
 from delayscope.plans import tables
-from delayscope.plans.kpis import kpi_frame
-from delayscope.plans.reports import monthly_trend_frame
-from delayscope.session import apply_job_conf
+from delayscope.functions.ratios import kpi_pct, per_unit
+from delayscope.plans.kpis import KPI_MEASURES
+from delayscope.operators.aggregate import AIRPORT_MONTH, PERIOD, grouped_sums
+from delayscope.session import apply_job_conf, shared_root
 from delayscope.sources.landed import enable_parsing, file_outcomes_frame, loaded_rows, parse_landed_files
 
 VERSION = ["path", "modification_time"]
@@ -115,6 +116,7 @@ class LandingSink:
         spark = batch.sparkSession
         enable_parsing(spark)
         apply_job_conf(spark)
+        shared_root(spark)
         files = self.new_files(batch)
         parsed = parse_landed_files(files).persist(StorageLevel.MEMORY_AND_DISK)
         rows = loaded_rows(parsed, *VERSION).persist(StorageLevel.MEMORY_AND_DISK)
@@ -122,7 +124,7 @@ class LandingSink:
         if "outcomes" in self.outputs:
             file_outcomes_frame(parsed).write.mode("append").parquet(self.outcomes_dir)
         if result is not None and ("trend" in self.outputs or "kpi" in self.outputs):
-            self._refresh_months(spark, result.name, result.keys)
+            self._refresh_months(spark, rows.drop(*VERSION), result.keys)
         if "late" in self.outputs:
             self._late_arrivals(spark, rows, batch_id)
         parsed.select("path", F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode("append").parquet(
@@ -131,18 +133,31 @@ class LandingSink:
         rows.unpersist()
         parsed.unpersist()
 
-    def _refresh_months(self, spark: SparkSession, name: str, keys: list[tuple[int, int]]) -> None:
-        touched = spark.createDataFrame(keys, "year int, month int")
-        current = tables.read_table(spark, name).join(F.broadcast(touched), ["year", "month"], "left_semi")
+    def _refresh_months(self, spark: SparkSession, rows: DataFrame, keys: list[tuple[int, int]]) -> None:
+        """Adds the batch's sums to the stored totals of the months it touched and rewrites only those months.
+
+        The cost follows the batch and the touched months' result rows, not
+        the touched months' stored data. The merged result is materialised
+        before it replaces the partitions it was read from.
+        """
+        touched = F.lit(False)
+        for y, m in keys:
+            touched = touched | ((F.col("year") == y) & (F.col("month") == m))
         if "trend" in self.outputs:
-            trend = monthly_trend_frame(current)
-            trend.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "year", "month"
-            ).parquet(self.trend_dir)
+            fresh = grouped_sums(rows, PERIOD, TREND_MEASURES)
+            merged = _merge_sums(self._read_or_none(spark, self.trend_dir, TREND_SCHEMA), touched, fresh, PERIOD,
+                                 list(TREND_MEASURES))
+            _replace_months(merged.select(*PERIOD, *TREND_MEASURES), self.trend_dir)
         if "kpi" in self.outputs:
-            kpi_frame(current).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "year", "month"
-            ).parquet(self.kpi_dir)
+            fresh = grouped_sums(rows, AIRPORT_MONTH, KPI_MEASURES)
+            merged = _merge_sums(self._read_or_none(spark, self.kpi_dir, KPI_SCHEMA), touched, fresh, AIRPORT_MONTH,
+                                 list(KPI_MEASURES))
+            result = merged.select(
+                *AIRPORT_MONTH, *KPI_MEASURES,
+                kpi_pct("total_delayed", "total_flights").alias("pct_delayed"),
+                per_unit("total_delay_minutes", "total_delayed").alias("avg_minutes_per_delayed_flight"),
+            )
+            _replace_months(result, self.kpi_dir)
 
     def _late_arrivals(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
         months = rows.where(F.col("month").between(1, 12)).select(*VERSION, "year", "month")
@@ -172,6 +187,44 @@ class LandingSink:
         per_month.unpersist()
 
 
+TREND_MEASURES = {"total_flights": "flights_total", "total_delays": "flights_delayed", "total_delay_minutes": "minutes_total"}
+TREND_SCHEMA = "total_flights bigint, total_delays bigint, total_delay_minutes bigint, year int, month int"
+KPI_SCHEMA = (
+    "airport_code string, airport_name string, total_flights bigint, total_delayed bigint, total_cancelled bigint, "
+    "total_delay_minutes bigint, pct_delayed double, avg_minutes_per_delayed_flight double, year int, month int"
+)
+
+
+def _plus(a, b):
+    """SUM-style addition: NULL only when both sides are NULL."""
+    return F.when(a.isNull() & b.isNull(), F.lit(None).cast("bigint")).otherwise(
+        F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
+    )
+
+
+def _merge_sums(stored: DataFrame | None, touched, fresh: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """Stored totals of the touched months plus the batch's sums, keyed NULL-safely."""
+    if stored is None:
+        return fresh
+    old = stored.where(touched).select(*[F.col(k).alias(f"_o_{k}") for k in keys],
+                                       *[F.col(m).alias(f"_o_{m}") for m in measures])
+    on = [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in keys]
+    joined = fresh.join(old, on, "full_outer")
+    # Stored rows always have a month, so a non-NULL month tells which side a key came from.
+    from_fresh = F.col(keys[-1]).isNotNull()
+    return joined.select(
+        *[F.when(from_fresh, F.col(k)).otherwise(F.col(f"_o_{k}")).alias(k) for k in keys],
+        *[_plus(F.col(m), F.col(f"_o_{m}")).cast("bigint").alias(m) for m in measures],
+    )
+
+
+def _replace_months(result: DataFrame, path: str) -> None:
+    """Materialises ``result`` and replaces exactly its months under ``path``."""
+    result.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "year", "month"
+    ).parquet(path)
+
+
 def start_landing_stream(
     source: DataFrame, sink: LandingSink, checkpoint_dir: str, available_now: bool = True,
     processing_time: str = "1 minute",
