@@ -8,6 +8,7 @@ the same.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,15 +26,19 @@ def dedupe(spark: SparkSession, name: str, root: str) -> list[tuple[int, int]]:
     """Keeps one copy of each distinct row, rewriting only months that held repeats; returns those months."""
     apply_job_conf(spark)
     current = tables.read_table(spark, name)
-    counts = current.groupBy(*FLAT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    # One shuffle of the table: distinct rows with their copies, kept for both uses below.
+    counts = current.groupBy(*FLAT_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     repeated = counts.where(F.col("copies") > 1).select("year", "month").distinct()
     keys = tables.partition_keys(repeated)
-    if not keys:
-        return []
-    affected = counts.join(repeated, ["year", "month"], "left_semi").select(*FLAT_COLUMNS)
-    # Materialise before the swap: the new files must not be computed from the files being replaced.
-    distinct_rows = affected.checkpoint()
-    tables.swap_partitions(spark, name, distinct_rows, keys, tables.new_directory(root))
+    if keys:
+        affected = counts.join(F.broadcast(spark.createDataFrame(keys, "year int, month int")),
+                               ["year", "month"], "left_semi").select(*FLAT_COLUMNS)
+        # Materialise before the swap: the new files must not be computed from the files being replaced.
+        distinct_rows = affected.checkpoint()
+        tables.swap_partitions(spark, name, distinct_rows, keys, tables.new_directory(root))
+    counts.unpersist()
     return keys
 
 
