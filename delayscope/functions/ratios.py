@@ -57,6 +57,17 @@ def kpi_pct(numerator: Column | str, denominator: Column | str) -> Column:
     )
 
 
+def sql_rounded_ratio(numerator: str, denominator: str, scale: int = 100) -> str:
+    """The same rounding as Spark SQL text, for catalog views defined by a statement."""
+    n, d = f"CAST({numerator} AS DECIMAL(38,0))", f"CAST({denominator} AS DECIMAL(38,0))"
+    a = f"(abs({n}) * {200 * scale} + abs({d}))"
+    b = f"(2 * abs({d}))"
+    return (
+        f"CASE WHEN {d} = 0 THEN NULL ELSE CAST(CAST(sign({n}) * sign({d}) AS BIGINT) * "
+        f"CAST(({a} - {a} % {b}) / {b} AS BIGINT) / 100.0 AS DOUBLE) END"
+    )
+
+
 def duckdb_rounded_ratio(numerator: str, denominator: str, scale: int = 100) -> str:
     """The same rounding as a DuckDB expression, for the SQL used to test queries."""
     n, d = f"CAST({numerator} AS HUGEINT)", f"CAST({denominator} AS HUGEINT)"

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delayscope.functions.ratios import duckdb_rounded_ratio, kpi_pct, pct, per_unit
+from delayscope.functions.ratios import duckdb_rounded_ratio, kpi_pct, pct, per_unit, sql_rounded_ratio
 from delayscope.operators.aggregate import AIRPORT_MONTH, grouped_sums
 from delayscope.sources.tables import read_delay_stats
 
@@ -64,6 +64,36 @@ def publish_views(flat: DataFrame, prefix: str = "") -> dict[str, str]:
     return names
 
 
+def create_catalog_views(spark: SparkSession, table: str, database: str) -> list[str]:
+    """Creates or replaces both views in the catalog, defined over ``table`` by SQL statements.
+
+    Unlike session views these persist in the catalog and are read by other
+    sessions; like them, every read sees the table's current rows.
+    """
+    pct_sql = sql_rounded_ratio("sum(flights_delayed)", "sum(flights_total)")
+    avg_sql = sql_rounded_ratio("sum(minutes_total)", "sum(flights_delayed)", 1)
+    sums = {**SUMMARY_MEASURES}
+    summary_cols = ", ".join(f"CAST(sum({c}) AS BIGINT) AS {alias}" for alias, c in sums.items())
+    kpi_cols = ", ".join(f"CAST(sum({KPI_MEASURES[a]}) AS BIGINT) AS {a}" for a in KPI_MEASURES)
+    keys = "airport_code, airport_name, year, month"
+    kpi_rate = (
+        "CASE WHEN sum(flights_total) IS NULL OR sum(flights_delayed) IS NULL THEN NULL "
+        f"WHEN sum(flights_total) = 0 THEN CAST(0 AS DOUBLE) ELSE {pct_sql} END"
+    )
+    statements = {
+        "airport_monthly_summary": f"SELECT {keys}, {summary_cols}, {pct_sql} AS pct_delayed, "
+        f"{avg_sql} AS avg_minutes_per_delayed_flight FROM {table} GROUP BY {keys}",
+        "airport_kpi": f"SELECT {keys}, {kpi_cols}, {kpi_rate} AS pct_delayed, "
+        f"{avg_sql} AS avg_minutes_per_delayed_flight FROM {table} GROUP BY {keys}",
+    }
+    names = []
+    for view, body in statements.items():
+        name = f"`{database}`.`{view}`"
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {body}")
+        names.append(name)
+    return names
+
+
 def airport_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly summary per airport, published as the view ``airport_monthly_summary``."""
     monthly_summary_frame(read_delay_stats(spark, folder)).createOrReplaceTempView("airport_monthly_summary")

@@ -16,3 +16,23 @@ def test_kpi_for_month_reads_one_partition(spark, odd):
     assert_same(df, odd, kpis.AIRPORT_KPI_FOR_MONTH_SQL)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "EqualTo(year,2003)" in plan
+
+
+def test_catalog_views_equal_dataframe_views(spark, odd):
+    import uuid
+
+    from delayscope.plans import ingest
+    from delayscope.session import fresh_dir
+    from delayscope.sources.tables import read_delay_stats
+
+    work = fresh_dir(spark, "views")
+    db = f"views_{uuid.uuid4().hex[:8]}"
+    name = ingest.load_existing(spark, read_delay_stats(spark, odd), db, "airport_delays", f"{work}/t")
+    summary, kpi = kpis.create_catalog_views(spark, name, db)
+    flat = read_delay_stats(spark, odd)
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+
+    assert rows(spark.table(summary)) == rows(kpis.monthly_summary_frame(flat))
+    assert rows(spark.table(kpi)) == rows(kpis.kpi_frame(flat))
