@@ -24,6 +24,7 @@ from delayscope.schema import FLAT_COLUMNS, FLAT_SCHEMA
 from delayscope.session import apply_job_conf, fresh_dir, fresh_name
 from delayscope.sources.events import event_elements, is_created
 from delayscope.sources.landed import enable_parsing, file_outcomes_frame, loaded_rows, parse_landed_files
+from delayscope.sources.lines import lines_of_files, lines_of_folder, load_lines
 from delayscope.sources.tables import read_delay_stats, read_landed_files, read_upload_events
 
 DATABASE = "airport_db"
@@ -106,11 +107,31 @@ def backfill_files(files: DataFrame) -> DataFrame:
 
 
 def backfill_ndjson(spark: SparkSession, folder: str) -> DataFrame:
-    """Bulk-loads line-per-record exports, reading each line as one record."""
+    """Bulk-loads line-per-record exports, each line parsed as one record on its own task slot."""
     work, table, root = _fresh_target(spark, "backfill_ndjson")
-    files = backfill_files(read_landed_files(spark, folder))
-    run = ingest(spark, files, DATABASE, table, root, layout="lines", outcome_dir=f"{work}/outcomes")
-    return _table_rows(spark, run)
+    enable_parsing(spark)
+    lines = lines_of_files(backfill_files(read_landed_files(spark, folder)))
+    return _load_line_rows(spark, lines, table, root, f"{work}/outcomes")
+
+
+def backfill_folder(spark: SparkSession, landing_dir: str, database: str, table: str, root: str,
+                    outcome_dir: str) -> DataFrame:
+    """Bulk-loads the .ndjson and .jsonl files of a folder, read with the splittable text source."""
+    enable_parsing(spark)
+    return _load_line_rows(spark, lines_of_folder(spark, landing_dir), table, root, outcome_dir, database)
+
+
+def _load_line_rows(spark: SparkSession, lines: DataFrame, table: str, root: str, outcome_dir: str,
+                    database: str = DATABASE) -> DataFrame:
+    apply_job_conf(spark)
+    outcomes, rows = load_lines(lines)
+    outcomes.write.mode("append").parquet(outcome_dir)
+    rows = rows.drop("path", "modification_time").persist(StorageLevel.MEMORY_AND_DISK)
+    result = tables.append_rows(spark, rows, database, table, root)
+    rows.unpersist()
+    if result is None:
+        return spark.createDataFrame([], FLAT_SCHEMA)
+    return tables.read_table(spark, result.name)
 
 
 def latest_versions(files: DataFrame) -> DataFrame:

@@ -217,3 +217,49 @@ def test_ingest_from_events(spark, folder):
                 want[(mid, path, *row)] += 1
     got = collections.Counter(tuple(r) for r in ingest.ingest_from_events(spark, folder).collect())
     assert got == want
+
+
+def test_line_outcomes_match_rules(spark, folder):
+    from delayscope.sources.lines import judge_lines, line_file_outcomes, lines_of_files
+    from delayscope.sources.tables import read_landed_files
+
+    got = {(r.path, r.modification_time): tuple(r)[2:]
+           for r in line_file_outcomes(judge_lines(lines_of_files(read_landed_files(spark, folder)))).collect()}
+    want = {(p, m): brute_force.outcome(c, layout="lines") for p, m, _n, c in _files(folder)}
+    assert got == want
+
+
+def test_folder_backfill_reads_lines_with_text_source(spark, sf001):
+    import os
+    import tempfile
+    import uuid
+
+    from delayscope.plans import ingest
+    from delayscope.session import fresh_dir
+
+    landing = tempfile.mkdtemp(prefix="backfill-")
+    chosen = {}
+    for p, _m, _n, c in _files(sf001):
+        if p.lower().endswith((".ndjson", ".jsonl", ".json")):
+            chosen[p] = c
+    # A made-up export with CR line ends, a blank line and an upper-case extension, plus one bad file.
+    chosen["raw/extra/upper.NDJSON"] = b'{"Time":{"Year":2004,"Month":2}}\r\r{"Time":{"Year":2004,"Month":3}}\r'
+    chosen["raw/extra/bad.jsonl"] = b'{"Time":{"Year":2004,"Month":2}}\n{oops\n'
+    for p, c in chosen.items():
+        target = os.path.join(landing, p)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as fh:
+            fh.write(c)
+    work = fresh_dir(spark, "backfill-folder")
+    got = collections.Counter(tuple(r) for r in ingest.backfill_folder(
+        spark, landing, "airport_db", f"b_{uuid.uuid4().hex[:8]}", f"{work}/t", f"{work}/outcomes").collect())
+    want = collections.Counter()
+    for p, c in chosen.items():
+        if not p.lower().endswith((".ndjson", ".jsonl")) or not c:
+            continue
+        try:
+            recs = brute_force.records_of(c, layout="lines")
+        except brute_force.Bad:
+            continue
+        want.update(r for r in map(brute_force.flatten, recs) if r[3] is not None and r[4] is not None)
+    assert got == want
