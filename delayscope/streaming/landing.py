@@ -47,6 +47,14 @@ VERSION = ["path", "modification_time"]
 LANDED_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
 
 
+TAKEN_BUCKETS = 256
+
+
+def path_bucket():
+    """Hash bucket of a path, the partition key of the taken-path table."""
+    return F.pmod(F.xxhash64("path"), F.lit(TAKEN_BUCKETS)).cast("int")
+
+
 def read_landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Landed files as a stream, oldest first, from a landing folder."""
     stream = (
@@ -103,13 +111,21 @@ class LandingSink:
             raise
 
     def new_files(self, batch: DataFrame) -> DataFrame:
-        """Earliest version of each path in the batch, minus paths taken by earlier batches."""
+        """Earliest version of each path in the batch, minus paths taken by earlier batches.
+
+        The taken-path table is partitioned by a hash bucket of the path. Only
+        the buckets of the batch's own paths are read (at most
+        ``TAKEN_BUCKETS`` numbers reach the driver), so the cost per batch does
+        not grow with the history of the folder.
+        """
         spark = batch.sparkSession
         first = batch.groupBy("path").agg(F.min("modification_time").alias("modification_time"))
         files = batch.join(first, VERSION, "left_semi")
-        seen = self._read_or_none(spark, self.seen_dir, "path string, batch_id bigint")
+        seen = self._read_or_none(spark, self.seen_dir, "path string, batch_id bigint, bucket int")
         if seen is not None:
-            files = files.join(seen.select("path"), "path", "left_anti")
+            buckets = [r[0] for r in first.select(path_bucket()).distinct().collect()]
+            taken = seen.where(F.col("bucket").isin(buckets)).select("path")
+            files = files.join(taken, "path", "left_anti")
         return files
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -127,9 +143,8 @@ class LandingSink:
             self._refresh_months(spark, rows.drop(*VERSION), result.keys)
         if "late" in self.outputs:
             self._late_arrivals(spark, rows, batch_id)
-        parsed.select("path", F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode("append").parquet(
-            self.seen_dir
-        )
+        taken = parsed.select("path", F.lit(batch_id).cast("bigint").alias("batch_id"), path_bucket().alias("bucket"))
+        taken.write.mode("append").partitionBy("bucket").parquet(self.seen_dir)
         rows.unpersist()
         parsed.unpersist()
 

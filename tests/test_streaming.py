@@ -101,3 +101,26 @@ def test_late_alerts_equal_batch(spark, streamed):
         (r.path.removeprefix("file:"), *tuple(r)[1:]) for r in stream.stream_late(spark, sink).collect()
     )
     assert [g[2:] for g in got] == [w[2:] for w in want]
+
+
+def test_taken_path_lookup_reads_only_batch_buckets(spark, streamed):
+    import datetime as dt
+
+    sink, versions, landing = streamed
+    batch = spark.createDataFrame(
+        [("file:" + os.path.join(landing, versions[0][0]), dt.datetime(2030, 1, 1), 1, bytearray(b"{}"))],
+        "path string, modification_time timestamp, length bigint, content binary",
+    )
+    fresh = sink.new_files(batch)
+    assert fresh.count() == 0
+    import contextlib
+    import io
+
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        fresh.explain("formatted")
+    plan = buffer.getvalue()
+    import re
+
+    # One bucket is read: the filter shows as an equality on the bucket partition column.
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ (= |IN \()", plan), plan
