@@ -17,7 +17,7 @@ from delayscope.sources.landed import (
     BLANK_LINE,
     BOM_HEX,
     LINE_BREAK,
-    _single_value,
+    single_json_value,
     enable_parsing,
     exploded_records,
     file_outcomes_frame,
@@ -102,7 +102,7 @@ def ndjson_line_errors(spark: SparkSession, folder: str) -> DataFrame:
     readable = F.coalesce(F.is_valid_utf8(text) & (F.hex(F.substring(content, 1, 3)) != BOM_HEX), F.lit(False))
     sentinel = F.sha2(content, 256)
     staged = files.select(*VERSION, text.alias("text"), sentinel.alias("sentinel"), readable.alias("readable"))
-    staged = staged.withColumn("doc", F.when(F.col("readable"), _single_value(F.col("text"), F.col("sentinel"))))
+    staged = staged.withColumn("doc", F.when(F.col("readable"), single_json_value(F.col("text"), F.col("sentinel"))))
     numbered = F.transform(
         F.split("text", LINE_BREAK, -1), lambda line, i: F.struct((i + 1).alias("line_number"), line.alias("line"))
     )
@@ -110,7 +110,7 @@ def ndjson_line_errors(spark: SparkSession, folder: str) -> DataFrame:
     lines_of = F.when(F.col("readable") & F.col("doc").isNull(), numbered)
     lines = staged.select(*VERSION, "sentinel", F.inline(lines_of))
     lines = lines.where(~F.regexp_like("line", F.lit(BLANK_LINE)))
-    value = _single_value(F.col("line"), F.col("sentinel"))
+    value = single_json_value(F.col("line"), F.col("sentinel"))
     judged = lines.select(
         *VERSION, "line_number", "line",
         F.when(value.isNull(), F.lit("not_json")).when(~is_object(value), F.lit("not_object")).alias("reason"),

@@ -75,6 +75,32 @@ def repair(spark: SparkSession, name: str, root: str, stored: DataFrame) -> Data
     return missing
 
 
+def file_stats(spark: SparkSession, name: str) -> DataFrame:
+    """Data files, bytes and rows of each registered partition of a table, to decide when to compact.
+
+    Counted from the scan's file metadata: no data column is read, and each
+    file is reduced to one row inside its task before the shuffle. A file
+    holding no rows is not seen by the scan and is not counted; a registered
+    month whose directory holds no rows shows zeros.
+    """
+    scanned = spark.table(name).select(
+        "year", "month", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size")
+    )
+    per_file = scanned.groupBy("year", "month", "path").agg(
+        F.max("size").alias("bytes"), F.count(F.lit(1)).alias("rows")
+    )
+    per_month = per_file.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("data_files"), F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows")
+    )
+    registered = tables.registered_keys(spark, name)
+    return registered.join(per_month, ["year", "month"], "left").select(
+        "year", "month",
+        F.coalesce("data_files", F.lit(0)).alias("data_files"),
+        F.coalesce("bytes", F.lit(0)).alias("bytes"),
+        F.coalesce("rows", F.lit(0)).alias("rows"),
+    )
+
+
 def _stored_table(spark: SparkSession, folder: str, job: str, files_per_partition: int | None = None):
     work = fresh_dir(spark, job)
     root = f"{work}/airport_delays"
@@ -99,6 +125,12 @@ def compact_partitions(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_table(spark, name)
 
 
+def partition_file_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, bytes and rows per registered month of the stored table, written by eight tasks."""
+    name, _ = _stored_table(spark, folder, "partition_file_stats", files_per_partition=8)
+    return file_stats(spark, name)
+
+
 def materialize_kpi(spark: SparkSession, folder: str) -> DataFrame:
     """The main KPI stored as a named Parquet table."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{DATABASE}`")

@@ -100,7 +100,7 @@ def has_period(record: Column) -> Column:
     return year.isNotNull() & month.isNotNull()
 
 
-def _single_value(text: Column, sentinel: Column) -> Column:
+def single_json_value(text: Column, sentinel: Column) -> Column:
     """Parsed ``[text, sentinel]``; NULL unless ``text`` is exactly one JSON value."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), sentinel, F.lit('"]')))
     items = F.try_variant_get(wrapped, "$", "array<variant>")
@@ -115,7 +115,7 @@ def content_lines(text: Column) -> Column:
 
 def _records_from_lines(text: Column, sentinel: Column) -> Column:
     """One record per non-blank line, or NULL when some line is not exactly one JSON value."""
-    parsed = F.transform(content_lines(text), lambda line: _single_value(line, sentinel))
+    parsed = F.transform(content_lines(text), lambda line: single_json_value(line, sentinel))
     return F.when(F.forall(parsed, lambda v: v.isNotNull()), parsed)
 
 
@@ -155,7 +155,7 @@ def parse_landed_files(files: DataFrame, layout: str = "auto", partitions: int |
     sentinel = F.sha2(content, 256)
     staged = files.withColumn("_readable", readable)
     if layout == "auto":
-        staged = staged.withColumn("_doc", F.when(F.col("_readable"), _single_value(text, sentinel)))
+        staged = staged.withColumn("_doc", F.when(F.col("_readable"), single_json_value(text, sentinel)))
         records = F.when(~F.col("_readable"), F.lit(None)).when(
             F.col("_doc").isNotNull(), _records_from_document(F.col("_doc"))
         ).otherwise(_records_from_lines(text, sentinel))

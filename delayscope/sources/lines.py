@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delayscope.schema import FLAT_COLUMNS
-from delayscope.sources.landed import BLANK_LINE, LINE_BREAK, _single_value, flatten_record, has_period, record_ok
+from delayscope.sources.landed import BLANK_LINE, LINE_BREAK, single_json_value, flatten_record, has_period, record_ok
 
 VERSION = ["path", "modification_time"]
 
@@ -52,7 +52,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     blank = F.regexp_like(line, F.lit(BLANK_LINE))
     readable = F.coalesce(F.is_valid_utf8(line), F.lit(False))
     staged = lines.withColumn("blank", readable & blank).withColumn(
-        "record", F.when(readable & ~F.col("blank"), _single_value(line, F.sha2(line.cast("binary"), 256)))
+        "record", F.when(readable & ~F.col("blank"), single_json_value(line, F.sha2(line.cast("binary"), 256)))
     )
     ok = F.col("blank") | (F.col("record").isNotNull() & record_ok(F.col("record")))
     return staged.withColumn("ok", F.coalesce(ok, F.lit(False)))

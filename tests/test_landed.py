@@ -23,7 +23,8 @@ RECORD = {
 R = json.dumps(RECORD, separators=(",", ":")).encode()
 P = json.dumps(RECORD, indent=2).encode()
 
-# File contents and the expected (status code, outcome, rows loaded).
+# File contents made up for the test, deliberately corrupted ones included, and the expected
+# (status code, outcome, rows loaded).
 CASES = {
     "compact_array": (b"[" + R + b"," + R + b"]", 200, "loaded", 2),
     "multiline_array": (b"[\n" + P + b",\n" + P + b"\n]", 200, "loaded", 2),

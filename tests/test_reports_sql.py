@@ -38,6 +38,7 @@ CASES = [
     ("carrier_airport_months", carriers.carrier_airport_months, carriers.CARRIER_AIRPORT_MONTHS_SQL, False),
     ("carrier_presence", carriers.carrier_presence, carriers.CARRIER_PRESENCE_SQL, False),
     ("carrier_monthly_airports", carriers.carrier_monthly_airports, carriers.CARRIER_MONTHLY_AIRPORTS_SQL, False),
+    ("carrier_airport_churn", carriers.carrier_airport_churn, carriers.CARRIER_AIRPORT_CHURN_SQL, False),
     ("duplicate_rows_audit", quality.duplicate_rows_audit, quality.DUPLICATE_ROWS_AUDIT_SQL, False),
     ("consistency_check", quality.consistency_check, quality.CONSISTENCY_CHECK_SQL, False),
     ("invalid_period_rows", quality.invalid_period_rows, quality.INVALID_PERIOD_ROWS_SQL, False),

@@ -130,6 +130,24 @@ def test_compact_reduces_files_and_keeps_registrations(spark, odd, target):
     assert sorted(r.partition for r in spark.sql(f"SHOW PARTITIONS {name}").collect()) == before_parts
 
 
+def test_file_stats_match_listing_and_compaction(spark, odd, target):
+    work, table, root = target
+    name = ingest.load_existing(spark, read_delay_stats(spark, odd).repartition(5), "airport_db", table, root)
+    files = tables.table_files(spark, name)
+    listed = collections.Counter((r.year, r.month) for r in tables.manifest_frame(spark, files).collect())
+    sizes = collections.Counter()
+    for r in tables.manifest_frame(spark, files).collect():
+        sizes[(r.year, r.month)] += os.path.getsize(r.path.removeprefix("file:"))
+    rows = collections.Counter((r.year, r.month) for r in spark.table(name).select("year", "month").collect())
+    stats = {(r.year, r.month): (r.data_files, r.bytes, r.rows) for r in maintenance.file_stats(spark, name).collect()}
+    registered = {(r.year, r.month) for r in tables.registered_keys(spark, name).collect()}
+    assert set(stats) == registered
+    assert stats == {k: (listed[k], sizes[k], rows[k]) for k in registered}
+    maintenance.compact(spark, name, root)
+    after = {(r.year, r.month): (r.data_files, r.rows) for r in maintenance.file_stats(spark, name).collect()}
+    assert after == {k: (1 if rows[k] else 0, rows[k]) for k in registered}
+
+
 def test_repair_registers_missing_months_once(spark, sf001):
     listed = maintenance.repair_partitions(spark, sf001).collect()
     assert listed and all(r.location == f"warehouse/airport_delays/year={r.year:04d}/month={r.month:02d}/"
