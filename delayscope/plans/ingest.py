@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delayscope.plans import tables
+from delayscope.plans.notifications import LANDING_BUCKET
 from delayscope.schema import FLAT_COLUMNS, FLAT_SCHEMA
 from delayscope.session import apply_job_conf, fresh_dir, fresh_name
 from delayscope.sources.events import event_elements, is_created
@@ -223,7 +224,7 @@ def matched_deliveries(deliveries: DataFrame, files: DataFrame, landing_bucket:
 
 
 def ingest_from_events(
-    spark: SparkSession, folder: str, landing_bucket: str = "delaystats-landing-q7"
+    spark: SparkSession, folder: str, landing_bucket: str = LANDING_BUCKET
 ) -> DataFrame:
     """Loads the files named by each delivered notification, once per matched element.
 
@@ -262,7 +263,7 @@ def statuses_of(deliveries: DataFrame, wanted: DataFrame, parsed: DataFrame) ->
     )
 
 
-def delivery_status(spark: SparkSession, folder: str, landing_bucket: str = "delaystats-landing-q7") -> DataFrame:
+def delivery_status(spark: SparkSession, folder: str, landing_bucket: str = LANDING_BUCKET) -> DataFrame:
     """The status code each delivered notification gets from the per-upload handler."""
     enable_parsing(spark)
     deliveries = read_upload_events(spark, folder)
