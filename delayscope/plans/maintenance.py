@@ -42,16 +42,22 @@ def dedupe(spark: SparkSession, name: str, root: str) -> list[tuple[int, int]]:
     return keys
 
 
-def compact(spark: SparkSession, name: str, root: str) -> list[tuple[int, int]]:
-    """Rewrites every partition that has more than one data file into one file per partition."""
+def compact(
+    spark: SparkSession, name: str, root: str, target_bytes: int = tables.TARGET_FILE_BYTES
+) -> list[tuple[int, int]]:
+    """Rewrites every partition holding more files than its size needs, one file per ``target_bytes``."""
     apply_job_conf(spark)
-    files = tables.manifest_frame(spark, tables.table_files(spark, name))
-    crowded = files.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    stats = tables.file_stats(spark, name)
+    targets = tables.file_targets(stats, target_bytes)
+    crowded = stats.join(targets, ["year", "month"]).where(F.col("data_files") > F.col("files"))
+    crowded = crowded.select("year", "month", "files").checkpoint()
     keys = tables.partition_keys(crowded)
     if not keys:
         return []
     rows = tables.read_table(spark, name).join(crowded.select("year", "month"), ["year", "month"], "left_semi")
-    tables.swap_partitions(spark, name, rows.select(*FLAT_COLUMNS).checkpoint(), keys, tables.new_directory(root))
+    tables.swap_partitions(
+        spark, name, rows.select(*FLAT_COLUMNS).checkpoint(), keys, tables.new_directory(root), crowded
+    )
     return keys
 
 
@@ -75,39 +81,20 @@ def repair(spark: SparkSession, name: str, root: str, stored: DataFrame) -> Data
     return missing
 
 
-def file_stats(spark: SparkSession, name: str) -> DataFrame:
-    """Data files, bytes and rows of each registered partition of a table, to decide when to compact.
+def _stored_table(spark: SparkSession, folder: str, job: str, appends: int = 1):
+    """A new table holding the stored rows, loaded by ``appends`` runs of one share of the rows each.
 
-    Counted from the scan's file metadata: no data column is read, and each
-    file is reduced to one row inside its task before the shuffle. A file
-    holding no rows is not seen by the scan and is not counted; a registered
-    month whose directory holds no rows shows zeros.
+    Every run adds its own files to the months it touches, as repeated loads do.
     """
-    scanned = spark.table(name).select(
-        "year", "month", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size")
-    )
-    per_file = scanned.groupBy("year", "month", "path").agg(
-        F.max("size").alias("bytes"), F.count(F.lit(1)).alias("rows")
-    )
-    per_month = per_file.groupBy("year", "month").agg(
-        F.count(F.lit(1)).alias("data_files"), F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows")
-    )
-    registered = tables.registered_keys(spark, name)
-    return registered.join(per_month, ["year", "month"], "left").select(
-        "year", "month",
-        F.coalesce("data_files", F.lit(0)).alias("data_files"),
-        F.coalesce("bytes", F.lit(0)).alias("bytes"),
-        F.coalesce("rows", F.lit(0)).alias("rows"),
-    )
-
-
-def _stored_table(spark: SparkSession, folder: str, job: str, files_per_partition: int | None = None):
     work = fresh_dir(spark, job)
     root = f"{work}/airport_delays"
     stored = read_delay_stats(spark, folder)
-    if files_per_partition:
-        stored = stored.repartition(files_per_partition)
-    name = load_existing(spark, stored, DATABASE, fresh_name(job), root)
+    table = fresh_name(job)
+    if appends == 1:
+        return load_existing(spark, stored, DATABASE, table, root), root
+    share = F.pmod(F.xxhash64(*FLAT_COLUMNS), F.lit(appends))
+    for i in range(appends):
+        name = load_existing(spark, stored.where(share == i), DATABASE, table, root)
     return name, root
 
 
@@ -120,15 +107,15 @@ def dedupe_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def compact_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """The stored table after rewriting each partition's files into one."""
-    name, root = _stored_table(spark, folder, "compact_partitions", files_per_partition=8)
+    name, root = _stored_table(spark, folder, "compact_partitions", appends=4)
     compact(spark, name, root)
     return tables.read_table(spark, name)
 
 
 def partition_file_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Files, bytes and rows per registered month of the stored table, written by eight tasks."""
-    name, _ = _stored_table(spark, folder, "partition_file_stats", files_per_partition=8)
-    return file_stats(spark, name)
+    """Files, bytes and rows per registered month of the stored table, loaded by four runs."""
+    name, _ = _stored_table(spark, folder, "partition_file_stats", appends=4)
+    return tables.file_stats(spark, name)
 
 
 def materialize_kpi(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,9 @@ directories a second time and must not be used on this table;
 Replacing rows (de-duplication, compaction) writes each new partition to a
 fresh directory and then points the partition at it with one ``ALTER TABLE``
 statement, so a reader sees either the old or the new files of a partition,
-never a mix. Old files are left in place.
+never a mix. Old files are left in place. A rewritten month gets one file
+per ``TARGET_FILE_BYTES`` of its data and never more files than it held, so a
+hot month is written by several tasks rather than one.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from delayscope.session import apply_job_conf
 
 TABLE_COMMENT = "Airport delays stored as Parquet partitioned by year/month"
 DDL_CHUNK = 500
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def qualified(database: str, table: str) -> str:
@@ -168,21 +171,59 @@ def new_directory(root: str) -> str:
     return f"{root.rstrip('/')}/_rewrite-{uuid.uuid4().hex[:12]}"
 
 
+def file_stats(spark: SparkSession, name: str) -> DataFrame:
+    """Data files, bytes and rows of each registered partition of a table.
+
+    Counted from the scan's file metadata: no data column is read, and each
+    file is reduced to one row inside its task before the shuffle. A file
+    holding no rows is not seen by the scan and is not counted; a registered
+    month whose directory holds no rows shows zeros.
+    """
+    scanned = spark.table(name).select(
+        "year", "month", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size")
+    )
+    per_file = scanned.groupBy("year", "month", "path").agg(
+        F.max("size").alias("bytes"), F.count(F.lit(1)).alias("rows")
+    )
+    per_month = per_file.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("data_files"), F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows")
+    )
+    return registered_keys(spark, name).join(per_month, ["year", "month"], "left").select(
+        "year", "month",
+        F.coalesce("data_files", F.lit(0)).alias("data_files"),
+        F.coalesce("bytes", F.lit(0)).alias("bytes"),
+        F.coalesce("rows", F.lit(0)).alias("rows"),
+    )
+
+
+def file_targets(stats: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Files each month should hold after a rewrite: one per ``target_bytes``, at least one, at most as now."""
+    wanted = F.ceil(F.col("bytes") / F.lit(target_bytes)).cast("int")
+    files = F.greatest(F.lit(1), F.least(F.col("data_files").cast("int"), wanted))
+    return stats.select("year", "month", files.alias("files"))
+
+
 def swap_partitions(
-    spark: SparkSession, name: str, rows: DataFrame, keys: list[tuple[int, int]], staging: str, files_per_partition: int = 1
+    spark: SparkSession, name: str, rows: DataFrame, keys: list[tuple[int, int]], staging: str,
+    targets: DataFrame | None = None,
 ) -> None:
     """Writes ``rows`` of the given months under ``staging`` and points each partition there.
 
     ``rows`` must not depend on the table's current files; materialise it
-    first (for example with ``checkpoint()``).
+    first (for example with ``checkpoint()``). ``targets`` gives the number
+    of files per month (``file_targets`` of the table by default): each row
+    is dealt to one of its month's files by a hash of the row and its
+    position, so repeated rows are spread too, and each file is one task.
     """
     if not keys:
         return
-    out = with_directory_keys(rows)
-    if files_per_partition == 1:
-        out = out.repartition("year", "month")
-    else:
-        out = out.hint("rebalance", "year", "month")
+    if targets is None:
+        targets = file_targets(file_stats(spark, name))
+    # One row per month: bounded by the calendar, so it is broadcast.
+    placed = rows.join(F.broadcast(targets), ["year", "month"], "left")
+    spread = F.pmod(F.xxhash64(*rows.columns, F.monotonically_increasing_id()), F.coalesce("files", F.lit(1)))
+    dealt = placed.withColumn("_file", spread).repartition("year", "month", "_file")
+    out = with_directory_keys(dealt)
     out.write.mode("overwrite").option("compression", "snappy").partitionBy(*PARTITION_COLUMNS).parquet(staging)
     for y, m in keys:
         spark.sql(

@@ -139,15 +139,31 @@ def test_file_stats_match_listing_and_compaction(spark, odd, target):
     for r in tables.manifest_frame(spark, files).collect():
         sizes[(r.year, r.month)] += os.path.getsize(r.path.removeprefix("file:"))
     rows = collections.Counter((r.year, r.month) for r in spark.table(name).select("year", "month").collect())
-    stats = {(r.year, r.month): (r.data_files, r.bytes, r.rows) for r in maintenance.file_stats(spark, name).collect()}
+    stats = {(r.year, r.month): (r.data_files, r.bytes, r.rows) for r in tables.file_stats(spark, name).collect()}
     registered = {(r.year, r.month) for r in tables.registered_keys(spark, name).collect()}
     assert set(stats) == registered
     assert stats == {k: (listed[k], sizes[k], rows[k]) for k in registered}
     maintenance.compact(spark, name, root)
-    after = {(r.year, r.month): (r.data_files, r.rows) for r in maintenance.file_stats(spark, name).collect()}
+    after = {(r.year, r.month): (r.data_files, r.rows) for r in tables.file_stats(spark, name).collect()}
     assert after == {k: (1 if rows[k] else 0, rows[k]) for k in registered}
 
 
+def test_compact_to_target_size_keeps_rows_and_never_adds_files(spark, sf001, target):
+    work, table, root = target
+    name = ingest.load_existing(spark, read_delay_stats(spark, sf001).repartition(6), "airport_db", table, root)
+    before = {(r.year, r.month): r for r in tables.file_stats(spark, name).collect()}
+    stored = _rows(tables.read_table(spark, name))
+    target_bytes = max(r.bytes for r in before.values()) // 3
+    rewritten = maintenance.compact(spark, name, root, target_bytes=target_bytes)
+    want = {k: max(1, min(r.data_files, -(-r.bytes // target_bytes))) for k, r in before.items()}
+    assert sorted(rewritten) == sorted(k for k, r in before.items() if r.data_files > want[k])
+    after = {(r.year, r.month): r for r in tables.file_stats(spark, name).collect()}
+    assert set(after) == set(before)
+    assert all(1 <= after[k].data_files <= want[k] for k in rewritten)
+    assert all(after[k].data_files == before[k].data_files for k in before if k not in rewritten)
+    assert _rows(tables.read_table(spark, name)) == stored
+
+
 def test_repair_registers_missing_months_once(spark, sf001):
     listed = maintenance.repair_partitions(spark, sf001).collect()
     assert listed and all(r.location == f"warehouse/airport_delays/year={r.year:04d}/month={r.month:02d}/"
