@@ -261,6 +261,44 @@ def period_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+
+def below_national_delay_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive calendar months in which an airport's delay rate was at or below the nation's.
+
+    Rates are sums of delayed over sums of flights for the month (months
+    1-12); the nationwide sums take every row of the month. A month counts
+    when both totals are positive and the delayed sums are known; the
+    comparison is exact, by cross-multiplying the sums in decimal(38,0).
+    Each maximal run is one row, so an airport may have several.
+    """
+    flat = month_range(read_delay_stats(spark, folder)).where(F.col("year").isNotNull())
+    measures = {"total": "flights_total", "delayed": "flights_delayed"}
+    airport = grouped_sums(flat.where(F.col("airport_code").isNotNull()), AIRPORT_MONTH, measures)
+    national = grouped_sums(flat, ["year", "month"], {"n_total": "flights_total", "n_delayed": "flights_delayed"})
+    # One row per month, bounded by the calendar.
+    both = airport.join(F.broadcast(national), ["year", "month"])
+
+    def exact(c: str):
+        return F.col(c).cast("decimal(38,0)")
+
+    at_or_below = (F.col("total") > 0) & (F.col("n_total") > 0) & (
+        exact("delayed") * exact("n_total") <= exact("n_delayed") * exact("total")
+    )
+    good = both.where(at_or_below).select(*AIRPORT, period_index().alias("period"))
+    # Consecutive periods share period minus their position within the airport.
+    order = Window.partitionBy(*AIRPORT).orderBy("period")
+    islands = good.withColumn("island", F.col("period") - F.row_number().over(order))
+    runs = islands.groupBy(*AIRPORT, "island").agg(
+        F.min("period").alias("first"), F.max("period").alias("last"), F.count(F.lit(1)).alias("months")
+    )
+    return runs.select(
+        *AIRPORT,
+        period_year(F.col("first")).alias("first_year"), period_month(F.col("first")).alias("first_month"),
+        period_year(F.col("last")).alias("last_year"), period_month(F.col("last")).alias("last_month"),
+        "months",
+    )
+
+
 # DuckDB statements computing the same results, used to test the queries.
 def _r(n: str, d: str, scale: int = 100) -> str:
     return duckdb_rounded_ratio(n, d, scale)
@@ -410,3 +448,18 @@ SELECT airport_code, airport_name, (period) // 12 AS gap_start_year, (period) %
   (next_period - period - 1)::INT AS missing_months
 FROM n WHERE next_period - period > 1
 """
+
+BELOW_NATIONAL_DELAY_STREAKS_SQL = """
+WITH flat AS (SELECT * FROM delay_stats WHERE month BETWEEN 1 AND 12 AND year IS NOT NULL),
+a AS (SELECT airport_code, airport_name, year, month, sum(flights_total) AS total, sum(flights_delayed) AS delayed
+      FROM flat WHERE airport_code IS NOT NULL GROUP BY ALL),
+n AS (SELECT year, month, sum(flights_total) AS n_total, sum(flights_delayed) AS n_delayed FROM flat GROUP BY ALL),
+good AS (SELECT a.airport_code, a.airport_name, a.year * 12 + a.month AS period, a.year, a.month
+         FROM a JOIN n USING (year, month)
+         WHERE a.total > 0 AND n.n_total > 0 AND a.delayed * n.n_total <= n.n_delayed * a.total),
+isl AS (SELECT *, period - row_number() OVER (PARTITION BY airport_code, airport_name ORDER BY period) AS island
+        FROM good)
+SELECT airport_code, airport_name, arg_min(year, period) AS first_year, arg_min(month, period) AS first_month,
+  arg_max(year, period) AS last_year, arg_max(month, period) AS last_month, count(*)::BIGINT AS months
+FROM isl GROUP BY airport_code, airport_name, island
+"""

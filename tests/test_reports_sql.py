@@ -34,6 +34,8 @@ CASES = [
     ("top_delay_rate_by_year", airports.top_delay_rate_by_year, airports.TOP_DELAY_RATE_BY_YEAR_SQL, False),
     ("airport_percentile_rank", airports.airport_percentile_rank, airports.AIRPORT_PERCENTILE_RANK_SQL, False),
     ("delay_rate_anomalies", airports.delay_rate_anomalies, airports.DELAY_RATE_ANOMALIES_SQL, False),
+    ("below_national_delay_streaks", airports.below_national_delay_streaks,
+     airports.BELOW_NATIONAL_DELAY_STREAKS_SQL, False),
     ("period_coverage_gaps", airports.period_coverage_gaps, airports.PERIOD_COVERAGE_GAPS_SQL, False),
     ("carrier_airport_months", carriers.carrier_airport_months, carriers.CARRIER_AIRPORT_MONTHS_SQL, False),
     ("carrier_presence", carriers.carrier_presence, carriers.CARRIER_PRESENCE_SQL, False),
