@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delayscope.functions.periods import period_index, period_month, period_year
-from delayscope.functions.ratios import duckdb_rounded_ratio, pct, per_unit
+from delayscope.functions.ratios import duckdb_rounded_ratio, pct, per_unit, rounded_ratio
 from delayscope.operators.aggregate import AIRPORT, AIRPORT_MONTH, grouped_sums, month_range
 from delayscope.operators.ranking import rank_within
 from delayscope.sources.tables import read_delay_stats
@@ -299,6 +299,34 @@ def below_national_delay_streaks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def traffic_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """How concentrated each month's flights are on a few airports.
+
+    ``hhi`` is the Herfindahl index of airport traffic shares on the 0-10000
+    scale (10000 when one airport has all flights), computed exactly as
+    ``10000 * sum(f^2) / (sum f)^2`` over per-airport flight sums.
+    ``top_share_pct`` is the busiest airport's share. Airports whose flight
+    sum is NULL add nothing; ``airports`` counts those with flights above 0.
+    Two aggregations: per airport-month (combined before the shuffle), then
+    per month on that small aggregate.
+    """
+    flat = read_delay_stats(spark, folder)
+    per_airport = grouped_sums(flat, AIRPORT_MONTH, {"f": "flights_total"})
+    wide = F.col("f").cast("decimal(38,0)")
+    months = per_airport.groupBy("year", "month").agg(
+        F.count(F.when(F.col("f") > 0, True)).alias("airports"),
+        F.sum("f").cast("bigint").alias("month_flights"),
+        F.sum(wide * wide).cast("decimal(38,0)").alias("sum_sq"),
+        F.max("f").alias("top_flights"),
+    )
+    squared_total = (F.col("month_flights").cast("decimal(38,0)") * F.col("month_flights").cast("decimal(38,0)"))
+    return months.select(
+        "year", "month", "airports", "month_flights",
+        rounded_ratio(F.col("sum_sq"), squared_total.cast("decimal(38,0)"), 10000).alias("hhi"),
+        pct("top_flights", "month_flights").alias("top_share_pct"),
+    )
+
+
 # DuckDB statements computing the same results, used to test the queries.
 def _r(n: str, d: str, scale: int = 100) -> str:
     return duckdb_rounded_ratio(n, d, scale)
@@ -463,3 +491,14 @@ SELECT airport_code, airport_name, arg_min(year, period) AS first_year, arg_min(
   arg_max(year, period) AS last_year, arg_max(month, period) AS last_month, count(*)::BIGINT AS months
 FROM isl GROUP BY airport_code, airport_name, island
 """
+
+TRAFFIC_CONCENTRATION_SQL = f"""
+WITH a AS (SELECT airport_code, airport_name, year, month, sum(flights_total)::HUGEINT AS f
+           FROM delay_stats GROUP BY ALL),
+m AS (SELECT year, month, count(*) FILTER (WHERE f > 0) AS airports, sum(f)::BIGINT AS month_flights,
+        sum(f * f)::HUGEINT AS sum_sq, max(f)::BIGINT AS top_flights FROM a GROUP BY ALL)
+SELECT year, month, airports, month_flights,
+  {_r("sum_sq", "(month_flights::HUGEINT * month_flights::HUGEINT)", 10000)} AS hhi,
+  {_r("top_flights", "month_flights")} AS top_share_pct
+FROM m
+"""

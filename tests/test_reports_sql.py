@@ -36,6 +36,7 @@ CASES = [
     ("delay_rate_anomalies", airports.delay_rate_anomalies, airports.DELAY_RATE_ANOMALIES_SQL, False),
     ("below_national_delay_streaks", airports.below_national_delay_streaks,
      airports.BELOW_NATIONAL_DELAY_STREAKS_SQL, False),
+    ("traffic_concentration", airports.traffic_concentration, airports.TRAFFIC_CONCENTRATION_SQL, False),
     ("period_coverage_gaps", airports.period_coverage_gaps, airports.PERIOD_COVERAGE_GAPS_SQL, False),
     ("carrier_airport_months", carriers.carrier_airport_months, carriers.CARRIER_AIRPORT_MONTHS_SQL, False),
     ("carrier_presence", carriers.carrier_presence, carriers.CARRIER_PRESENCE_SQL, False),
