@@ -327,6 +327,20 @@ def traffic_concentration(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def airport_diversion_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Diverted flights per airport and year, and their share of all flights.
+
+    Only valid months (1-12) count. ``pct_diverted`` is the exact, rounded
+    percentage of summed diverted over summed flights; NULL when the flight
+    sum is 0 or NULL. One aggregation, combined per task before the shuffle.
+    """
+    flat = month_range(read_delay_stats(spark, folder))
+    sums = grouped_sums(
+        flat, AIRPORT + ["year"], {"total_flights": "flights_total", "total_diverted": "flights_diverted"}
+    )
+    return sums.withColumn("pct_diverted", pct("total_diverted", "total_flights"))
+
+
 # DuckDB statements computing the same results, used to test the queries.
 def _r(n: str, d: str, scale: int = 100) -> str:
     return duckdb_rounded_ratio(n, d, scale)
@@ -502,3 +516,10 @@ SELECT year, month, airports, month_flights,
   {_r("top_flights", "month_flights")} AS top_share_pct
 FROM m
 """
+
+AIRPORT_DIVERSION_RATE_SQL = f"""
+SELECT airport_code, airport_name, year, sum(flights_total)::BIGINT AS total_flights,
+  sum(flights_diverted)::BIGINT AS total_diverted,
+  {_r("sum(flights_diverted)", "sum(flights_total)")} AS pct_diverted
+FROM delay_stats WHERE month BETWEEN 1 AND 12 GROUP BY airport_code, airport_name, year
+"""

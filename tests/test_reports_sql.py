@@ -37,6 +37,7 @@ CASES = [
     ("below_national_delay_streaks", airports.below_national_delay_streaks,
      airports.BELOW_NATIONAL_DELAY_STREAKS_SQL, False),
     ("traffic_concentration", airports.traffic_concentration, airports.TRAFFIC_CONCENTRATION_SQL, False),
+    ("airport_diversion_rate", airports.airport_diversion_rate, airports.AIRPORT_DIVERSION_RATE_SQL, False),
     ("period_coverage_gaps", airports.period_coverage_gaps, airports.PERIOD_COVERAGE_GAPS_SQL, False),
     ("carrier_airport_months", carriers.carrier_airport_months, carriers.CARRIER_AIRPORT_MONTHS_SQL, False),
     ("carrier_presence", carriers.carrier_presence, carriers.CARRIER_PRESENCE_SQL, False),
