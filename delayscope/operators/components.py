@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Returns ``(node, component)``: component is the smallest node name in the node's component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` and is
@@ -26,7 +26,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), F.col("label").alias("offer")
         )
@@ -40,6 +40,5 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         updated = jumped.checkpoint()
         changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
         labels = updated
-        if changed.limit(1).count() == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+        if changed.isEmpty():
+            return labels.select("node", F.col("label").alias("component"))
