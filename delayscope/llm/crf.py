@@ -142,8 +142,7 @@ def train(texts: list[str], labels: list[str], rounds: int = 30, span: int = 40,
         joint = alpha[follows - 1][:, :, None] * moves * (emission * beta)[follows][:, None, :]
         joint /= joint.sum(axis=(1, 2), keepdims=True)
         error = np.stack([np.bincount(which, (p - wanted)[:, k], minlength=len(n_features)) for k in range(n_labels)], axis=1)
-        spread = np.repeat(error, n_features, axis=0)
-        slope = np.stack([np.bincount(table.features, spread[:, k], minlength=FEATURES) for k in range(n_labels)], axis=1)
+        slope = np.stack([np.bincount(table.features, np.repeat(e, n_features), minlength=FEATURES) for e in error.T], axis=1)
         for value, grad, m, v in (
             (weights, slope / len(words) + 1e-6 * weights, moments[0], moments[1]),
             (transition, (joint.sum(axis=0) - pairs) / len(words) + 1e-4 * transition, moments[2], moments[3]),

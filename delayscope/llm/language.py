@@ -18,7 +18,7 @@ from delayscope.llm.crf import Model, train
 from delayscope.llm.words import pieces, saved
 
 #: Training documents per language, about; the sample on the driver has no more than twice that per language.
-PER_LANGUAGE = 250
+PER_LANGUAGE = 100
 UNKNOWN = "und"
 
 
