@@ -1,11 +1,11 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Labels start as each node's own name and repeatedly take the smallest label
-among neighbours (min-label propagation, with a pointer jump per round) until
-no label changes. Each round is a few joins and an aggregate over the edge
-list; the loop runs on the driver only over rounds, never over data. Lineage is cut each round with
-``checkpoint()`` into the session's checkpoint folder, so a long run neither
-grows its plan nor recomputes earlier rounds after a lost executor.
+Every node follows its smallest neighbour. Nodes that end up at the same place
+become one, and the edges left between different places form a smaller graph
+for the next round. A round at least halves the nodes that still have edges, so
+a few rounds do. The loop runs on the driver only over rounds, never over
+data. Lineage is cut with ``checkpoint()`` into the session's checkpoint folder,
+so a lost executor does not repeat earlier rounds.
 """
 
 from __future__ import annotations
@@ -18,27 +18,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Returns ``(node, component)``: component is the smallest node name in the node's component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` and is
-    read as undirected. Each round every node takes the smallest label among
-    itself and its neighbours, then jumps to its label's label, which halves
-    long chains and keeps the number of rounds near the logarithm of the
-    graph's diameter.
+    read as undirected.
     """
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    while True:
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("label").alias("offer")
+    labels = nodes.select("node", F.col("node").alias("component")).distinct()
+    edges = edges.select("src", "dst").where("src <> dst").distinct().checkpoint()
+    while not edges.isEmpty():
+        both = edges.union(edges.select("dst", "src"))
+        least = both.groupBy("src").agg(F.min("dst").alias("dst")).select("src", F.least("src", "dst").alias("up"))
+        beyond = least.select(F.col("src").alias("up"), F.col("up").alias("top"))
+        moved = least.join(beyond, "up").select(F.col("src").alias("old"), F.col("top").alias("new")).checkpoint()
+        labels = labels.join(moved, labels["component"] == moved["old"], "left").select(
+            "node", F.coalesce("new", "component").alias("component")
         )
-        best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        stepped = labels.join(best, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
-        )
-        jumped = stepped.join(
-            stepped.select(F.col("node").alias("label"), F.col("label").alias("jump")), "label", "left"
-        ).select("node", F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))).alias("label"))
-        updated = jumped.checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = updated
-        if changed.isEmpty():
-            return labels.select("node", F.col("label").alias("component"))
+        ends = moved.select(F.col("old").alias("src"), F.col("new").alias("a")), moved.select(F.col("old").alias("dst"), F.col("new").alias("b"))
+        edges = edges.join(ends[0], "src").join(ends[1], "dst").where("a <> b").select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct().checkpoint()
+    return labels
