@@ -3,9 +3,10 @@
 1. Every text becomes a set of hashed word shingles. Texts with equal sets form
    one class, so copies cost one row each from here on.
 2. Two sets with a similarity of at least the threshold differ in a bounded
-   number of shingles. The hash range is cut into more parts than that, so the
-   two sets agree on at least one whole part. Classes that agree on a part are
-   joined into blocks; every link lies inside a block.
+   number of shingles. The hash range is cut into so many parts that the two
+   sets differ at most once in one of them, and agree on three of its quarters.
+   Classes that agree on such a piece are joined into blocks; every link lies
+   inside a block.
 3. Each block is cut into tiles of similar set size and bounded row count, and
    only tiles whose sizes can reach the threshold meet. Within a pair of tiles,
    hashed bitmaps bound the overlap from above, and the pairs left are decided
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from delayscope.llm.words import SPACED, mix, owners, pieces, ranges, saved, split_words, spread
+from delayscope.llm.words import SPACED, hash_filter, mix, owners, pieces, ranges, saved, split_words, spread
 from delayscope.operators.components import connected_components
 
 TILE_ROWS = 1024
@@ -69,12 +70,14 @@ def size_bands(largest: int, num: int, den: int) -> np.ndarray:
 
 
 def part_keys(shingles: np.ndarray, bands: np.ndarray, num: int, den: int) -> np.ndarray:
-    """Hashes of the parts of one sorted set, for its own size band and the band below.
+    """Hashes of parts of one sorted set, for its own size band and the band below.
 
     Sets in a band of at most ``m`` shingles and their partners in it or one
-    band above differ in at most ``m * (den - num) / num`` shingles. There are
-    two parts more than that. Empty parts are left out when more parts than
-    possible differences remain, because one of those is still shared.
+    band above differ in at most ``d = m * (den - num) / num`` shingles. With
+    more than ``d / 2`` parts, some part has one difference at most. Each part
+    is cut into four quarters and hashed without each of them in turn, so one
+    of the four hashes is shared. Parts with an empty hash are left out when
+    more than ``d / 2`` others remain, because one of those is shared as well.
     """
     running = np.zeros(len(shingles) + 1, np.uint64)
     np.cumsum(mix(shingles + np.uint64(1)), out=running[1:])
@@ -84,13 +87,14 @@ def part_keys(shingles: np.ndarray, bands: np.ndarray, num: int, den: int) -> np
         differences = (int(bands[band + 1]) - 1) * (den - num) // num
         if not differences:
             continue
-        parts = differences + 2
-        edges = np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts)
+        parts = differences // 2 + 2 + differences // 32
+        edges = np.arange(1, 4 * parts, dtype=np.uint64) * np.uint64(2**64 // (4 * parts))
         at = np.concatenate([[0], np.searchsorted(shingles, edges), [len(shingles)]])
-        name = (np.arange(parts) + band * 2**32).astype(np.uint64) * _SALTS[40]
-        key = mix(running[at[1:]] - running[at[:-1]] + mix(name))
-        filled = at[1:] > at[:-1]
-        keys.append(key[filled] if filled.sum() > differences else key)
+        quarter, size = (running[at[1:]] - running[at[:-1]]).reshape(-1, 4), np.diff(at).reshape(-1, 4)
+        name = (np.arange(4 * parts) + band * 2**32).astype(np.uint64) * _SALTS[40]
+        key = mix(quarter.sum(axis=1, keepdims=True) - quarter + mix(name).reshape(-1, 4))
+        filled = (size.sum(axis=1, keepdims=True) > size).all(axis=1)
+        keys.append((key[filled] if filled.sum() > differences // 2 else key).ravel())
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
@@ -240,25 +244,27 @@ def one_per_group(documents: DataFrame, width: int, percent: int) -> DataFrame:
     Of repeated rows one stays. Texts without words are kept.
     """
     rows = _grouped(documents, width, percent)
-    stay = saved(rows.where("ref = group_ref").select("ref").distinct(), "group-firsts")
-    kept = documents.withColumn("ref", _reference()).join(stay, "ref", "left_semi")
-    return kept.dropDuplicates(["ref"]).select(*documents.columns)
+    same = rows.groupBy("ref").agg(F.count("*").alias("n"), F.min("group_ref").alias("group_ref"))
+    # Most documents are neither linked nor repeated and stay where they are.
+    unsure = saved(same.where("n > 1 or ref <> group_ref").select("ref", (F.col("ref") == F.col("group_ref")).alias("stays")), "group-copies")
+    keyed = documents.withColumn("ref", _reference()).withColumn("unsure", hash_filter(unsure, "ref")(F.col("ref")))
+    decided = keyed.where("unsure").join(unsure, "ref", "left").where("coalesce(stays, true)").dropDuplicates(["ref"])
+    return keyed.where("not unsure").select(*documents.columns).union(decided.select(*documents.columns))
 
 
 def _grouped(documents: DataFrame, width: int, percent: int) -> DataFrame:
     """All document rows with ``ref``, ``n_shingles``, ``component_id`` and ``group_ref``, the smallest ``ref`` of the group."""
     num, den = percent, 100
     texts = spread(documents, "doc_id", "text").withColumn("ref", _reference())
-    rows = saved(
-        texts.mapInArrow(
-            _summaries(width, num, den),
-            "doc_id bigint, ref bigint, n_shingles bigint, class_id bigint, keys array<bigint>",
-        ),
-        "shingle-classes",
+    summaries = texts.mapInArrow(
+        _summaries(width, num, den),
+        "doc_id bigint, ref bigint, n_shingles bigint, class_id bigint, keys array<bigint>",
     )
+    # The keys are several times as large as the rest, so they are made again rather than stored.
+    rows = saved(summaries.drop("keys"), "shingle-classes")
 
     # Classes that agree on a part, each tied to the smallest class with that part.
-    parts = rows.select("class_id", F.explode("keys").alias("key"))
+    parts = summaries.select("class_id", F.explode("keys").alias("key"))
     least = parts.withColumn("least", F.min("class_id").over(Window.partitionBy("key")))
     ties = saved(
         least.where("class_id <> least").select(F.col("class_id").alias("src"), F.col("least").alias("dst")).distinct(),
@@ -272,9 +278,10 @@ def _grouped(documents: DataFrame, width: int, percent: int) -> DataFrame:
     # One text stands for each class of a block.
     nonempty = rows.where("n_shingles > 0")
     firsts = saved(nonempty.groupBy("class_id").agg(F.min("doc_id").alias("first_id"), F.min("ref").alias("ref"), F.count("*").alias("n")), "class-firsts")
-    chosen = blocks.join(firsts, "class_id").select("ref", "block", "n_tiles")
+    chosen = saved(blocks.join(firsts, "class_id").select("ref", "block", "n_tiles"), "class-texts")
     sets = (
-        texts.join(chosen, "ref")
+        texts.where(hash_filter(chosen, "ref")(F.col("ref")))
+        .join(chosen, "ref")
         .select("text", "block", "n_tiles")
         .mapInArrow(_sets(width), "class_id bigint, block bigint, n_tiles bigint, size bigint, shingles binary")
     )

@@ -7,12 +7,13 @@ in Python. All separators are ASCII, so UTF-8 text needs no decoding.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delayscope.session import fresh_dir
@@ -134,6 +135,29 @@ def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def hash_filter(keys: DataFrame, column: str) -> Callable[[Column], Column]:
+    """A test for "may be one of the keys", which never misses a key.
+
+    It spares most rows of a large table the shuffle of an exact join. The keys
+    are held as one bit each in a bitmap of at most 16 MB; with more keys than
+    it can tell apart, more rows pass and the join after it still decides.
+    """
+    bits = 1 << min(27, max(16, (16 * keys.count()).bit_length()))
+    slots = keys.select(F.pmod(F.xxhash64(F.col(column)), F.lit(bits)).alias("slot"))
+    word = F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")
+    found = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(word).toPandas()
+    table = np.zeros(bits >> 6, np.int64)
+    table[found["word"].to_numpy(np.int64)] = found["bits"]
+    shared = keys.sparkSession.sparkContext.broadcast(table)
+
+    @F.pandas_udf("boolean")
+    def held(slot: pd.Series) -> pd.Series:
+        at = slot.to_numpy(np.int64)
+        return pd.Series(shared.value[at >> 6] >> (at & 63) & 1 == 1)
+
+    return lambda key: held(F.pmod(F.xxhash64(key), F.lit(bits)))
+
+
 def spread(documents: DataFrame, *columns: str) -> DataFrame:
     """The named columns of the documents, texts cast to string and ids to long."""
     kinds = {"text": "string", "doc_id": "bigint"}
