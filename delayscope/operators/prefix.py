@@ -12,11 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def month_bucket(ts: Column) -> Column:
-    """Months since 1970 of a timestamp, in UTC."""
-    days = F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")
-    d = F.date_from_unix_date(days)
-    return (F.year(d) - 1970) * 12 + F.month(d) - 1
+def hour_bucket(ts: Column) -> Column:
+    """Hours since 1970 of a timestamp: fine enough that a bulk upload spreads over many buckets."""
+    return F.floor(F.unix_micros(ts) / F.lit(3_600_000_000))
 
 
 def max_before(df: DataFrame, time_col: str, value_col: str, out_col: str, bucket: Column | None = None) -> DataFrame:
@@ -25,7 +23,7 @@ def max_before(df: DataFrame, time_col: str, value_col: str, out_col: str, bucke
     NULL when no earlier row exists. ``df`` should hold one row per time point
     or per item (for example one per file), not raw data rows.
     """
-    b = bucket if bucket is not None else month_bucket(F.col(time_col))
+    b = bucket if bucket is not None else hour_bucket(F.col(time_col))
     staged = df.withColumn("_bucket", b).withColumn("_t", F.unix_micros(F.col(time_col)))
     per_bucket = staged.groupBy("_bucket").agg(F.max(value_col).alias("_bmax"))
     # One row per bucket: a running maximum over earlier buckets is cheap here.

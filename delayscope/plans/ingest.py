@@ -187,8 +187,8 @@ def reset_and_reload(spark: SparkSession, folder: str) -> DataFrame:
 def reload_months(spark: SparkSession, name: str, root: str, files: DataFrame) -> DataFrame:
     """Replaces only the months present in ``files``; other months keep their files.
 
-    Spark's dynamic partition overwrite replaces exactly the directories the
-    new rows fall in; new months are then registered.
+    New months are registered first. Spark's dynamic partition overwrite then
+    replaces exactly the months the new rows fall in, wherever they are stored.
     """
     enable_parsing(spark)
     apply_job_conf(spark)
@@ -196,8 +196,8 @@ def reload_months(spark: SparkSession, name: str, root: str, files: DataFrame) -
     rows = loaded_rows(parsed)
     keys = tables.partition_keys(rows)
     if keys:
-        tables.write_partitioned(rows, root, mode="overwrite", overwrite="dynamic")
         tables.register_partitions(spark, name, root, keys)
+        tables.insert_rows(rows, name, overwrite=True)
     parsed.unpersist()
     return tables.read_table(spark, name)
 

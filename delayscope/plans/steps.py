@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delayscope.plans import tables
-from delayscope.plans.ingest import DATABASE, ingest
+from delayscope.plans import kpis, tables
+from delayscope.plans.ingest import DATABASE, ingest, load_existing
 from delayscope.plans.landing import VERSION, parsed_landing
 from delayscope.schema import RECORD_GROUPS, json_path
 from delayscope.session import fresh_dir, fresh_name
@@ -43,22 +43,32 @@ def read_json_auto(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored table read by name through the session catalog."""
-    read_delay_stats(spark, folder).createOrReplaceTempView("airport_delays_parquet")
-    return spark.table("airport_delays_parquet")
+    """The partitioned table read by name: the rows of the months its catalog entry lists."""
+    root = f"{fresh_dir(spark, 'scan_table')}/airport_delays"
+    name = load_existing(spark, read_delay_stats(spark, folder), DATABASE, fresh_name("scan_table"), root)
+    return tables.read_table(spark, name)
+
+
+def publish_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes both KPI views over the stored table and reads them: each summary row with its KPI rate."""
+    names = kpis.publish_views(read_delay_stats(spark, folder))
+    keys = " AND ".join(f"s.{c} <=> k.{c}" for c in ("airport_code", "airport_name", "year", "month"))
+    return spark.sql(
+        f"SELECT s.*, k.pct_delayed AS kpi_pct_delayed FROM {names['airport_monthly_summary']} s JOIN {names['airport_kpi']} k ON {keys}"
+    )
 
 
 def _empty_group(record, keys) -> F.Column:
     g = F.try_variant_get(record, json_path(keys), "variant")
     k = F.schema_of_variant(g)
-    return g.isNull() | F.is_variant_null(g) | ~k.startswith("OBJECT")
+    # An object without keys has the schema OBJECT<>.
+    return g.isNull() | F.is_variant_null(g) | ~k.startswith("OBJECT") | (k == "OBJECT<>")
 
 
 def flatten_missing_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Flattened records of loading files where some group is missing, null or empty, with those groups named."""
     rows = exploded_records(parsed_landing(spark, folder), *VERSION)
-    top = [keys for keys in RECORD_GROUPS if len(keys) == 1]
-    names = F.array(*[F.when(_empty_group(F.col("record"), keys), F.lit(keys[0])) for keys in top])
+    names = F.array(*[F.when(_empty_group(F.col("record"), keys), F.lit(".".join(keys))) for keys in RECORD_GROUPS])
     flagged = rows.select(
         *VERSION, "record_index", F.array_compact(names).alias("empty_groups"), *flatten_record(F.col("record"))
     )

@@ -84,7 +84,12 @@ def directory_of(root: str, year: int, month: int) -> str:
 def register_partitions(
     spark: SparkSession, name: str, root: str, keys: list[tuple[int, int]], locations: dict | None = None
 ) -> None:
-    """Adds each (year, month) with integer values and its directory, unless registered already."""
+    """Adds each (year, month) with integer values and its directory.
+
+    Months registered already keep their location, which a rewrite may have moved.
+    """
+    held = {(r.year, r.month) for r in registered_keys(spark, name).collect()}
+    keys = [key for key in keys if key not in held]
     for i in range(0, len(keys), DDL_CHUNK):
         specs = " ".join(
             f"PARTITION (year={y}, month={m}) LOCATION '{(locations or {}).get((y, m), directory_of(root, y, m))}'"
@@ -159,13 +164,20 @@ def append_rows(spark: SparkSession, rows: DataFrame, database: str, table: str,
     if not keys:
         return None
     name = ensure_table(spark, database, table, root)
-    before = set(table_files(spark, name, keys))
-    write_partitioned(rows, root)
     register_partitions(spark, name, root, keys)
+    before = set(table_files(spark, name, keys))
+    insert_rows(rows, name)
     written = [p for p in table_files(spark, name, keys) if p not in before]
     return AppendResult(name, keys, manifest_frame(spark, written))
 
 
+def insert_rows(rows: DataFrame, name: str, overwrite: bool = False) -> None:
+    """Writes rows to where each of their months is registered; with ``overwrite`` they replace those months."""
+    out = rows.select(*TABLE_DATA_COLUMNS, *PARTITION_COLUMNS).hint("rebalance", *PARTITION_COLUMNS)
+    out.write.insertInto(name, overwrite=overwrite)
+    rows.sparkSession.catalog.refreshTable(name)
+
+
 def new_directory(root: str) -> str:
     """A fresh directory beside the table's partitions, for rewritten files."""
     return f"{root.rstrip('/')}/_rewrite-{uuid.uuid4().hex[:12]}"

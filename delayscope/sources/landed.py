@@ -119,58 +119,68 @@ def _records_from_lines(text: Column, sentinel: Column) -> Column:
     return F.when(F.forall(parsed, lambda v: v.isNotNull()), parsed)
 
 
-def _records_from_document(doc: Column) -> Column:
-    k = kind(doc)
-    return (
-        F.when(k.startswith("ARRAY"), F.try_variant_get(doc, "$", "array<variant>"))
-        .when(k.startswith("OBJECT"), F.array(doc))
+def json_array(text: Column, sentinel: Column) -> Column:
+    """Elements of a text that is exactly one JSON array, each parsed on its own; NULL for any other text.
+
+    A variant value has a size limit, which so applies to each element and not
+    to the file. The sentinel takes the place of the closing bracket's end: it
+    is the last element only if that bracket closes the array.
+    """
+    body = F.btrim(text, F.lit(" \t\r\n"))
+    closed = F.concat(F.substring(body, F.lit(1), F.length(body) - 1), F.lit(',"'), sentinel, F.lit('"]'))
+    items = F.from_json(closed, "array<variant>", {"allowNonNumericNumbers": "false"})
+    exact = F.try_variant_get(F.element_at(items, -1), "$", "string") == sentinel
+    elements = F.transform(F.slice(items, 1, F.size(items) - 1), lambda v: F.coalesce(v, F.parse_json(F.lit("null"))))
+    bracketed = body.startswith("[") & body.endswith("]") & (F.length(body) > 1)
+    return F.when(F.regexp_like(body, F.lit(r"^\[[ \t\r\n]*\]$")), F.slice(F.array(F.parse_json(F.lit("null"))), 1, 0)).when(
+        bracketed & F.coalesce(exact, F.lit(False)), elements
     )
 
 
-def spread_files(files: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spreads file rows over tasks by a hash of (path, modification_time) when they sit in too few.
+def spread_files(files: DataFrame) -> DataFrame:
+    """Spreads file rows over tasks by a hash of (path, modification_time).
 
     A listing stored as few large Parquet row groups would otherwise be parsed
     by one task per row group, and parsing costs far more than moving the
-    bytes. Input already split over at least ``partitions`` tasks (a listing
-    of many files) is left as it is, avoiding a shuffle of the contents.
+    bytes. Adaptive execution chooses the number of tasks.
     """
-    n = max(1, partitions or files.sparkSession.sparkContext.defaultParallelism)
-    if files.rdd.getNumPartitions() >= n:
-        return files
-    return files.repartition(n, "path", "modification_time")
+    return files.repartition("path", "modification_time")
 
 
-def parse_landed_files(files: DataFrame, layout: str = "auto", partitions: int | None = None) -> DataFrame:
+def parse_landed_files(files: DataFrame, layout: str = "auto") -> DataFrame:
     """Adds ``records`` (array<variant>, NULL when the file can't be parsed) and the file's outcome.
 
     ``layout="auto"`` tries the whole text as one JSON value first, then lines;
     ``layout="lines"`` reads every file line by line. Files are first spread
-    over ``partitions`` tasks (default: the cluster's parallelism).
+    over the tasks.
     """
-    files = spread_files(files, partitions)
+    files = spread_files(files)
     content = F.col("content")
     text = content.cast("string")
     readable = F.coalesce(F.is_valid_utf8(text) & (F.hex(F.substring(content, 1, 3)) != BOM_HEX), F.lit(False))
     sentinel = F.sha2(content, 256)
     staged = files.withColumn("_readable", readable)
     if layout == "auto":
-        staged = staged.withColumn("_doc", F.when(F.col("_readable"), single_json_value(text, sentinel)))
-        records = F.when(~F.col("_readable"), F.lit(None)).when(
-            F.col("_doc").isNotNull(), _records_from_document(F.col("_doc"))
-        ).otherwise(_records_from_lines(text, sentinel))
+        staged = staged.withColumn("_array", F.when(F.col("_readable"), json_array(text, sentinel)))
+        alone = F.when(F.col("_readable") & F.col("_array").isNull(), single_json_value(text, sentinel))
+        staged = staged.withColumn("_doc", alone)
+        records = (
+            F.when(~F.col("_readable"), F.lit(None))
+            .when(F.col("_array").isNotNull(), F.col("_array"))
+            .when(F.col("_doc").isNull(), _records_from_lines(text, sentinel))
+            .when(is_object(F.col("_doc")), F.array("_doc"))
+        )
     elif layout == "lines":
         records = F.when(F.col("_readable"), _records_from_lines(text, sentinel))
     else:
         raise ValueError(f"unknown layout {layout!r}")
     staged = staged.withColumn("_parsed", records)
     if layout == "auto":
-        doc_kind = kind(F.col("_doc"))
         found = (
             F.when(~F.col("_readable"), F.lit(None))
+            .when(F.col("_array").isNotNull(), F.lit("array"))
             .when(F.col("_doc").isNull(), F.lit("lines"))
-            .when(doc_kind.startswith("ARRAY"), F.lit("array"))
-            .when(doc_kind.startswith("OBJECT"), F.lit("object"))
+            .when(is_object(F.col("_doc")), F.lit("object"))
             .otherwise(F.lit("scalar"))
         )
     else:
@@ -196,7 +206,7 @@ def parse_landed_files(files: DataFrame, layout: str = "auto", partitions: int |
         .withColumn("rows_loaded", F.when(F.col("outcome") == "loaded", F.col("period_count")).otherwise(F.lit(0)))
     )
     # The raw bytes are not needed once parsed; dropping them keeps a persisted batch small.
-    return out.drop("_readable", "_doc", "_parsed", "_valid", "period_count", "content")
+    return out.drop("_readable", "_array", "_doc", "_parsed", "_valid", "period_count", "content")
 
 
 def file_outcomes_frame(parsed: DataFrame) -> DataFrame:

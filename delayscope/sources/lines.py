@@ -25,13 +25,17 @@ from delayscope.sources.landed import BLANK_LINE, LINE_BREAK, single_json_value,
 VERSION = ["path", "modification_time"]
 
 
-def lines_of_files(files: DataFrame, partitions: int | None = None) -> DataFrame:
-    """``(path, modification_time, line)`` for every line of every file, blank lines included."""
-    n = max(1, partitions or files.sparkSession.sparkContext.defaultParallelism)
-    split = F.split(F.col("content").cast("string"), LINE_BREAK, -1)
+def lines_of_files(files: DataFrame) -> DataFrame:
+    """``(path, modification_time, line)`` for every line of every file, blank lines included.
+
+    A file that is not UTF-8 has one NULL line, which fails it. The bytes are
+    checked before the split, because splitting replaces bad ones.
+    """
+    text = F.col("content").cast("string")
+    split = F.when(F.is_valid_utf8(text), F.split(text, LINE_BREAK, -1)).otherwise(F.array(F.lit(None).cast("string")))
     numbered = F.transform(split, lambda line, i: F.struct(i.alias("line_number"), line.alias("line")))
     lines = files.select(*VERSION, F.inline(numbered))
-    return lines.repartition(n, "path", "modification_time", "line_number").drop("line_number")
+    return lines.repartition("path", "modification_time", "line_number").drop("line_number")
 
 
 def lines_of_folder(spark: SparkSession, folder: str, extensions: tuple[str, ...] = ("ndjson", "jsonl")) -> DataFrame:
@@ -51,7 +55,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     blank = F.regexp_like(line, F.lit(BLANK_LINE))
     readable = F.coalesce(F.is_valid_utf8(line), F.lit(False))
-    staged = lines.withColumn("blank", readable & blank).withColumn(
+    staged = lines.withColumn("blank", readable & F.coalesce(blank, F.lit(False))).withColumn(
         "record", F.when(readable & ~F.col("blank"), single_json_value(line, F.sha2(line.cast("binary"), 256)))
     )
     ok = F.col("blank") | (F.col("record").isNotNull() & record_ok(F.col("record")))
