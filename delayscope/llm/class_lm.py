@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delayscope.llm.words import SPACED, owners, pieces, saved, segment_hashes, split_words, spread
+from delayscope.llm.words import SPACED, bounded_batches, owners, pieces, saved, segment_hashes, split_words, spread
 
 #: Words with a symbol of their own, symbols for the endings of all other words, and classes.
 OWN_SYMBOLS = 1000
@@ -25,7 +25,7 @@ CLASSES = 48
 SYMBOLS = 1 + OWN_SYMBOLS + ENDINGS  # symbol 0 is the end of a text
 #: Counts that every task holds, most frequent words first; those of all other words are joined.
 HELD_COUNTS = 1 << 18
-PIECE = 8 << 20
+PIECE = 4 << 20
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -192,6 +192,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     is empty and has only its end. Without training rows every token is unseen.
     """
     spark = documents.sparkSession
+    bounded_batches(spark)
     texts = training.select(F.col("text").cast("string").alias("text"))
     counted = texts.mapInArrow(_count, "word bigint, ending int, n bigint")
     vocabulary = saved(counted.groupBy("word", "ending").agg(F.sum("n").alias("n")), "word-counts")

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delayscope.llm.fm_index import FmIndex
-from delayscope.llm.words import ALPHANUMERIC, owners, pieces, ranges, split_words, text_bytes
+from delayscope.llm.words import ALPHANUMERIC, bounded_batches, owners, pieces, ranges, split_words, text_bytes
 
-SHARD_BYTES = 3 << 20
+SHARD_BYTES = 1 << 20
 BLOCK_BYTES = 32 << 20
 
 RESULT = "n_words bigint, n_hit bigint, item_ids array<bigint>, spans array<struct<start:bigint,end:bigint>>"
@@ -153,6 +153,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, width: int, keep:
     have no words. An empty benchmark hits nothing. A benchmark item without an
     id counts as hit words but is not listed.
     """
+    bounded_batches(documents.sparkSession)
     blocks = benchmark_blocks(benchmark, width)
     row = F.struct(*[F.col(f"`{c}`") for c in keep or ["doc_id"]])
     rows = documents.select(row.alias("row"), F.col("text").cast("string").alias("text"))

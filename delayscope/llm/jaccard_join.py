@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from delayscope.llm.words import SPACED, hash_filter, mix, owners, pieces, ranges, saved, split_words, spread
+from delayscope.llm.words import SPACED, bounded_batches, hash_filter, mix, owners, pieces, ranges, saved, split_words, spread
 from delayscope.operators.components import connected_components
 
 TILE_ROWS = 1024
@@ -254,6 +254,7 @@ def one_per_group(documents: DataFrame, width: int, percent: int) -> DataFrame:
 
 def _grouped(documents: DataFrame, width: int, percent: int) -> DataFrame:
     """All document rows with ``ref``, ``n_shingles``, ``component_id`` and ``group_ref``, the smallest ``ref`` of the group."""
+    bounded_batches(documents.sparkSession)
     num, den = percent, 100
     texts = spread(documents, "doc_id", "text").withColumn("ref", _reference())
     summaries = texts.mapInArrow(

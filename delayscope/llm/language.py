@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delayscope.llm.crf import Model, train
-from delayscope.llm.words import pieces, saved
+from delayscope.llm.words import bounded_batches, pieces, saved
 
 #: Training documents per language, about; the sample on the driver has no more than twice that per language.
 PER_LANGUAGE = 100
@@ -78,6 +78,7 @@ def predict(documents: DataFrame, model: Model, keep: list[str] | None = None) -
     order. A text that is null or has no letter gets ``und`` and a score of 0,
     as does every text when the training rows named no language.
     """
+    bounded_batches(documents.sparkSession)
     keep = keep or ["doc_id"]
     text = F.col("text").cast("string")
     rows = documents.select(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from delayscope.llm.huffman import CHECKPOINT, Code, code_lengths
 from delayscope.llm.token_ids import PieceEncoder
-from delayscope.llm.words import pieces, saved, spread
+from delayscope.llm.words import bounded_batches, pieces, saved, spread
 
 BLOCK_IDS = 1 << 20
 _encoders: dict[int, PieceEncoder] = {}
@@ -141,6 +141,7 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, path: str, end_
     empty store.
     """
     spark = documents.sparkSession
+    bounded_batches(spark)
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer = spark.sparkContext.broadcast(f.read())
     with_ids = spread(documents, "doc_id", "text").mapInArrow(_tokenize(tokenizer, end_id), "doc_id bigint, n_tokens bigint, ids binary")

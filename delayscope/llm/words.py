@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delayscope.session import fresh_dir
@@ -123,6 +123,11 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(starts - before, counts)
 
 
+def bounded_batches(spark: SparkSession) -> None:
+    """Sends a thousand texts at a time to Python, so that long ones do not add up in a worker's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """The rows written to a new table in the cluster's shared folder and read back.
 
