@@ -210,8 +210,8 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
             break
         held_steps.append(s)
     lowest = held_steps[-1] if held_steps else 10**6
-    held = vocabulary.where(step >= lowest).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    endings = vocabulary.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("k")).toPandas()
+    held = vocabulary.where(step >= lowest).toArrow().to_pandas().sort_values(["n", "word"], ascending=[False, True])
+    endings = vocabulary.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("k")).toArrow().to_pandas()
 
     own = held.head(OWN_SYMBOLS)
     own_words = np.sort(own["word"].to_numpy(np.int64))
@@ -221,7 +221,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     np.subtract.at(k_in, own["ending"].to_numpy(np.int64), 1)
 
     shared = spark.sparkContext.broadcast(own_words)
-    found = texts.mapInArrow(_pairs(shared), "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    found = texts.mapInArrow(_pairs(shared), "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     pairs = np.zeros(SYMBOLS * SYMBOLS, np.int64)
     pairs[found["pair"].to_numpy(np.int64)] = found["n"]
     pairs = pairs.reshape(SYMBOLS, SYMBOLS)

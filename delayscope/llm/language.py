@@ -34,7 +34,7 @@ def fit(documents: DataFrame, per_language: int = PER_LANGUAGE) -> Model:
         .groupBy("lang", "text")
         .agg(F.lit(1))
         .select("lang", "text")
-        .toPandas()
+        .toArrow().to_pandas()
         .sort_values(["lang", "text"])
     )
     rows = rows.groupby("lang").head(2 * per_language)

@@ -147,7 +147,7 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, path: str, end_
     with_ids = spread(documents, "doc_id", "text").mapInArrow(_tokenize(tokenizer, end_id), "doc_id bigint, n_tokens bigint, ids binary")
     rows = saved(with_ids, "token-ids", compression="zstd")
     # One row per id of the vocabulary at most.
-    counts = rows.select("n_tokens", "ids").mapInArrow(_count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counts = rows.select("n_tokens", "ids").mapInArrow(_count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     lengths = code_lengths(counts["n"].to_numpy())
     codes = [(int(i), int(n)) for i, n in zip(counts["id"], lengths)]
     spark.createDataFrame(codes, "id bigint, n_bits int").coalesce(1).write.parquet(f"{path}/codes")
@@ -187,7 +187,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ``ids`` holds the token ids, the end id included, as little-endian unsigned
     32-bit integers.
     """
-    codes = spark.read.parquet(f"{path}/codes").toPandas()
+    codes = spark.read.parquet(f"{path}/codes").toArrow().to_pandas()
     blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
     sizes = blocks.select("part", "block", F.aggregate("n_tokens", F.lit(0).cast("bigint"), lambda a, b: a + b).alias("n"))
     before = lambda *keys: Window.partitionBy(*keys[:-1]).orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, -1)

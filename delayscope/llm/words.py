@@ -150,7 +150,7 @@ def hash_filter(keys: DataFrame, column: str) -> Callable[[Column], Column]:
     bits = 1 << min(27, max(16, (16 * keys.count()).bit_length()))
     slots = keys.select(F.pmod(F.xxhash64(F.col(column)), F.lit(bits)).alias("slot"))
     word = F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")
-    found = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(word).toPandas()
+    found = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(word).toArrow().to_pandas()
     table = np.zeros(bits >> 6, np.int64)
     table[found["word"].to_numpy(np.int64)] = found["bits"]
     shared = keys.sparkSession.sparkContext.broadcast(table)
