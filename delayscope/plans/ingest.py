@@ -158,11 +158,11 @@ def load_existing(spark: SparkSession, stored: DataFrame, database: str, table:
 
 
 def reset_table(spark: SparkSession, name: str, root: str, files: DataFrame) -> DataFrame:
-    """Drops every partition, replaces all data files and loads ``files`` once each.
+    """Drops every partition and loads ``files`` once each into a fresh directory.
 
-    The overwrite is Spark's own static overwrite of the table root, which
-    removes the previous data files; the catalog then lists exactly the
-    months loaded.
+    The catalog then lists exactly the months loaded. Previous data files stay
+    in storage, where no reader of the table sees them. A stream that fed the
+    table has to go on with a new checkpoint and ``LandingSink.after_reset``.
     """
     enable_parsing(spark)
     apply_job_conf(spark)
@@ -171,8 +171,9 @@ def reset_table(spark: SparkSession, name: str, root: str, files: DataFrame) ->
     keys = tables.partition_keys(rows)
     old = [(int(r.year), int(r.month)) for r in tables.registered_keys(spark, name).collect()]
     tables.drop_partitions(spark, name, old)
-    tables.write_partitioned(rows, root, mode="overwrite", overwrite="static")
-    tables.register_partitions(spark, name, root, keys)
+    fresh = tables.new_directory(root)
+    tables.write_partitioned(rows, fresh)
+    tables.register_partitions(spark, name, fresh, keys)
     parsed.unpersist()
     return tables.read_table(spark, name)
 

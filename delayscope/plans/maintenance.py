@@ -8,7 +8,6 @@ the same.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,19 +25,13 @@ def dedupe(spark: SparkSession, name: str, root: str) -> list[tuple[int, int]]:
     """Keeps one copy of each distinct row, rewriting only months that held repeats; returns those months."""
     apply_job_conf(spark)
     current = tables.read_table(spark, name)
-    # One shuffle of the table: distinct rows with their copies, kept for both uses below.
-    counts = current.groupBy(*FLAT_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    repeated = counts.where(F.col("copies") > 1).select("year", "month").distinct()
+    # Only the month and a hash of each row are shuffled to find the months with repeats.
+    hashed = current.select("year", "month", F.xxhash64(*FLAT_COLUMNS).alias("row_hash"))
+    repeated = hashed.groupBy("year", "month", "row_hash").count().where("count > 1")
     keys = tables.partition_keys(repeated)
     if keys:
-        affected = counts.join(F.broadcast(spark.createDataFrame(keys, "year int, month int")),
-                               ["year", "month"], "left_semi").select(*FLAT_COLUMNS)
-        # Materialise before the swap: the new files must not be computed from the files being replaced.
-        distinct_rows = affected.checkpoint()
-        tables.swap_partitions(spark, name, distinct_rows, keys, tables.new_directory(root))
-    counts.unpersist()
+        affected = current.join(spark.createDataFrame(keys, "year int, month int"), ["year", "month"], "left_semi")
+        tables.swap_partitions(spark, name, affected.select(*FLAT_COLUMNS).distinct(), keys, tables.new_directory(root))
     return keys
 
 
@@ -54,10 +47,12 @@ def compact(
     keys = tables.partition_keys(crowded)
     if not keys:
         return []
-    rows = tables.read_table(spark, name).join(crowded.select("year", "month"), ["year", "month"], "left_semi")
-    tables.swap_partitions(
-        spark, name, rows.select(*FLAT_COLUMNS).checkpoint(), keys, tables.new_directory(root), crowded
+    # The place of a row in its old file spreads repeated rows over the new files.
+    placed = spark.table(name).select(
+        *FLAT_COLUMNS, F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_row")
     )
+    rows = placed.join(crowded.select("year", "month"), ["year", "month"], "left_semi")
+    tables.swap_partitions(spark, name, rows, keys, tables.new_directory(root), crowded)
     return keys
 
 

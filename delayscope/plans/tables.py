@@ -215,30 +215,72 @@ def file_targets(stats: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> Dat
     return stats.select("year", "month", files.alias("files"))
 
 
-def swap_partitions(
-    spark: SparkSession, name: str, rows: DataFrame, keys: list[tuple[int, int]], staging: str,
-    targets: DataFrame | None = None,
-) -> None:
-    """Writes ``rows`` of the given months under ``staging`` and points each partition there.
+def stage_partitions(spark: SparkSession, name: str, rows: DataFrame, staging: str, targets: DataFrame | None = None) -> None:
+    """Writes ``rows`` under ``staging``, dealt over as many files a month as ``targets`` says.
 
-    ``rows`` must not depend on the table's current files; materialise it
-    first (for example with ``checkpoint()``). ``targets`` gives the number
-    of files per month (``file_targets`` of the table by default): each row
-    is dealt to one of its month's files by a hash of the row and its
-    position, so repeated rows are spread too, and each file is one task.
+    ``file_targets`` of the table is the default. Each row goes to one of its
+    month's files by a hash of all its columns, so a retried task places it
+    alike; columns that the table does not have take part in the hash only.
     """
-    if not keys:
-        return
     if targets is None:
         targets = file_targets(file_stats(spark, name))
-    # One row per month: bounded by the calendar, so it is broadcast.
-    placed = rows.join(F.broadcast(targets), ["year", "month"], "left")
-    spread = F.pmod(F.xxhash64(*rows.columns, F.monotonically_increasing_id()), F.coalesce("files", F.lit(1)))
-    dealt = placed.withColumn("_file", spread).repartition("year", "month", "_file")
-    out = with_directory_keys(dealt)
-    out.write.mode("overwrite").option("compression", "snappy").partitionBy(*PARTITION_COLUMNS).parquet(staging)
+    placed = rows.join(targets, ["year", "month"], "left")
+    spread = F.pmod(F.xxhash64(*rows.columns), F.coalesce("files", F.lit(1)))
+    out = with_directory_keys(placed.withColumn("_file", spread).repartition("year", "month", "_file"))
+    out.write.option("compression", "snappy").partitionBy(*PARTITION_COLUMNS).parquet(staging)
+
+
+def point_partitions(spark: SparkSession, name: str, keys: list[tuple[int, int]], staging: str) -> None:
+    """Makes readers of the given months read the files under ``staging``."""
     for y, m in keys:
         spark.sql(
             f"ALTER TABLE {name} PARTITION (year={y}, month={m}) SET LOCATION '{directory_of(staging, y, m)}'"
         )
     spark.catalog.refreshTable(name)
+
+
+def swap_partitions(
+    spark: SparkSession, name: str, rows: DataFrame, keys: list[tuple[int, int]], staging: str,
+    targets: DataFrame | None = None,
+) -> None:
+    """Writes ``rows`` of the given months under ``staging``, then points each partition there.
+
+    ``rows`` may be read from the months themselves: their present files stay
+    in place.
+    """
+    if keys:
+        stage_partitions(spark, name, rows, staging, targets)
+        point_partitions(spark, name, keys, staging)
+
+
+def months_of(spark: SparkSession, name: str, keys: list[tuple[int, int]]) -> DataFrame:
+    """The rows of the given months, with the data file of each as ``file``."""
+    months = spark.createDataFrame(keys, "year int, month int")
+    stored = spark.table(name).select(*FLAT_COLUMNS, F.col("_metadata.file_path").alias("file"))
+    return stored.join(months, ["year", "month"], "left_semi").select(*FLAT_COLUMNS, "file")
+
+
+def undo_append(
+    spark: SparkSession, name: str, root: str, keys: list[tuple[int, int]], rows: DataFrame, known_dir: str
+) -> None:
+    """Takes out of the given months what an interrupted append of ``rows`` left in them.
+
+    ``known_dir`` lists the data files (``file``) from before that append. A
+    file not listed there was left by it if it holds nothing but its rows, so
+    files of other loads stay. The other rows of such a month are written to a
+    fresh directory, whose files are listed before readers are pointed there.
+    """
+    known = spark.read.schema("file string").parquet(known_dir)
+    row_hash = F.xxhash64(*FLAT_COLUMNS).alias("row_hash")
+    stored = months_of(spark, name, keys)
+    added = stored.join(known, "file", "left_anti").select("file", "year", "month", row_hash)
+    others = added.join(rows.select(row_hash), "row_hash", "left_anti").select("file")
+    left = added.select("file", "year", "month").distinct().join(others, "file", "left_anti").checkpoint()
+    months = partition_keys(left)
+    if not months:
+        return
+    staging = new_directory(root)
+    stage_partitions(spark, name, months_of(spark, name, months).join(left, "file", "left_anti").select(*FLAT_COLUMNS), staging)
+    written = spark.read.schema(spark.table(name).schema).parquet(staging)
+    written.select(F.col("_metadata.file_path").alias("file")).distinct().write.mode("append").parquet(known_dir)
+    point_partitions(spark, name, months, staging)

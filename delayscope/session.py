@@ -46,6 +46,8 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not sc.master.startswith("local") and warehouse.startswith(("/", "file:")):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = warehouse.rstrip("/") + "/_delayscope_checkpoints"
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")

@@ -5,28 +5,24 @@ The stream reads landed file rows ``(path, modification_time, length, content)``
 source) and hands each micro-batch to ``LandingSink``, which:
 
 1. keeps, per path, only its earliest version and drops paths already taken
-   by an earlier micro-batch (the set of taken paths is a table in the sink
-   folder, so a restart neither repeats nor skips a file);
+   by an earlier micro-batch;
 2. parses and classifies the files once, appends the loaded rows to the
    partitioned table and registers the months they touch;
-3. appends one outcome row per path to the outcome table;
-4. adds the batch's sums to the stored monthly-trend and KPI totals of
-   exactly the months the batch touched and replaces those months in the
-   result tables with a dynamic partition overwrite, so a late file for an
-   old month updates that month and nothing is dropped for lateness;
-5. raises late-arrival alerts: files carrying months older than the newest
-   month loaded from strictly earlier files, where the newest month seen so
-   far is kept in a small state table beside the checkpoint.
-
-Progress is committed by the stream's checkpoint after the batch returns. If
-the driver dies after a batch's table append but before its paths are
-recorded, that batch's files are appended again on restart (at-least-once
-for that window); ``dedupe`` removes such repeats.
+3. writes one outcome row per path, the batch's sums for the monthly trend and
+   the KPI, and late-arrival alerts: files carrying months older than the
+   newest month loaded from strictly earlier files;
+4. records the paths it took.
+
+A batch that fails runs again from the start, so every step can be repeated.
+What a batch writes beside the table has a folder of its own, which a repeated
+batch overwrites; readers add up the sums of all batches. Before it appends
+rows, a batch notes the data files of the months it touches, and a repeated
+batch takes out of them what its failed attempt left.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +47,7 @@ TAKEN_BUCKETS = 256
 
 
 def path_bucket():
-    """Hash bucket of a path, the partition key of the taken-path table."""
+    """Hash bucket of a path, the first partition key of the taken-path table."""
     return F.pmod(F.xxhash64("path"), F.lit(TAKEN_BUCKETS)).cast("int")
 
 
@@ -110,22 +106,31 @@ class LandingSink:
                 return None
             raise
 
-    def new_files(self, batch: DataFrame) -> DataFrame:
+    def after_reset(self, state_dir: str) -> LandingSink:
+        """The sink to go on with after the table was reset: the same table, with nothing taken or summed yet."""
+        return replace(self, state_dir=state_dir)
+
+    def _write(self, rows: DataFrame, folder: str, batch_id: int) -> None:
+        """Writes a batch's rows into its own folder, in place of those of a failed attempt."""
+        rows.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+
+    def new_files(self, batch: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Earliest version of each path in the batch, minus paths taken by earlier batches.
 
-        The taken-path table is partitioned by a hash bucket of the path. Only
-        the buckets of the batch's own paths are read (at most
-        ``TAKEN_BUCKETS`` numbers reach the driver), so the cost per batch does
-        not grow with the history of the folder.
+        The taken-path table is partitioned by a hash bucket of the path, and
+        only the buckets of the batch's own paths are read (at most
+        ``TAKEN_BUCKETS`` numbers reach the driver).
         """
         spark = batch.sparkSession
         first = batch.groupBy("path").agg(F.min("modification_time").alias("modification_time"))
         files = batch.join(first, VERSION, "left_semi")
-        seen = self._read_or_none(spark, self.seen_dir, "path string, batch_id bigint, bucket int")
+        seen = self._read_or_none(spark, self.seen_dir, "path string, bucket int, batch_id bigint")
         if seen is not None:
             buckets = [r[0] for r in first.select(path_bucket()).distinct().collect()]
-            taken = seen.where(F.col("bucket").isin(buckets)).select("path")
-            files = files.join(taken, "path", "left_anti")
+            taken = seen.where(F.col("bucket").isin(buckets))
+            if batch_id is not None:
+                taken = taken.where(F.col("batch_id") < batch_id)
+            files = files.join(taken.select("path"), "path", "left_anti")
         return files
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -133,111 +138,70 @@ class LandingSink:
         enable_parsing(spark)
         apply_job_conf(spark)
         shared_root(spark)
-        files = self.new_files(batch)
-        parsed = parse_landed_files(files).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = parse_landed_files(self.new_files(batch, batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
         rows = loaded_rows(parsed, *VERSION).persist(StorageLevel.MEMORY_AND_DISK)
-        result = tables.append_rows(spark, rows.drop(*VERSION), self.database, self.table, self.root)
+        self._load(spark, rows.drop(*VERSION), batch_id)
         if "outcomes" in self.outputs:
-            file_outcomes_frame(parsed).write.mode("append").parquet(self.outcomes_dir)
-        if result is not None and ("trend" in self.outputs or "kpi" in self.outputs):
-            self._refresh_months(spark, rows.drop(*VERSION), result.keys)
+            self._write(file_outcomes_frame(parsed), self.outcomes_dir, batch_id)
+        if "trend" in self.outputs:
+            self._write(grouped_sums(rows, PERIOD, TREND_MEASURES), self.trend_dir, batch_id)
+        if "kpi" in self.outputs:
+            self._write(grouped_sums(rows, AIRPORT_MONTH, KPI_MEASURES), self.kpi_dir, batch_id)
         if "late" in self.outputs:
             self._late_arrivals(spark, rows, batch_id)
-        taken = parsed.select("path", F.lit(batch_id).cast("bigint").alias("batch_id"), path_bucket().alias("bucket"))
-        taken.write.mode("append").partitionBy("bucket").parquet(self.seen_dir)
+        taken = parsed.select("path", path_bucket().alias("bucket"), F.lit(batch_id).cast("bigint").alias("batch_id"))
+        taken.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "bucket", "batch_id"
+        ).parquet(self.seen_dir)
         rows.unpersist()
         parsed.unpersist()
 
-    def _refresh_months(self, spark: SparkSession, rows: DataFrame, keys: list[tuple[int, int]]) -> None:
-        """Adds the batch's sums to the stored totals of the months it touched and rewrites only those months.
-
-        The cost follows the batch and the touched months' result rows, not
-        the touched months' stored data. The merged result is materialised
-        before it replaces the partitions it was read from.
-        """
-        touched = F.lit(False)
-        for y, m in keys:
-            touched = touched | ((F.col("year") == y) & (F.col("month") == m))
-        if "trend" in self.outputs:
-            fresh = grouped_sums(rows, PERIOD, TREND_MEASURES)
-            merged = _merge_sums(self._read_or_none(spark, self.trend_dir, TREND_SCHEMA), touched, fresh, PERIOD,
-                                 list(TREND_MEASURES))
-            _replace_months(merged.select(*PERIOD, *TREND_MEASURES), self.trend_dir)
-        if "kpi" in self.outputs:
-            fresh = grouped_sums(rows, AIRPORT_MONTH, KPI_MEASURES)
-            merged = _merge_sums(self._read_or_none(spark, self.kpi_dir, KPI_SCHEMA), touched, fresh, AIRPORT_MONTH,
-                                 list(KPI_MEASURES))
-            result = merged.select(
-                *AIRPORT_MONTH, *KPI_MEASURES,
-                kpi_pct("total_delayed", "total_flights").alias("pct_delayed"),
-                per_unit("total_delay_minutes", "total_delayed").alias("avg_minutes_per_delayed_flight"),
-            )
-            _replace_months(result, self.kpi_dir)
+    def _load(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
+        """Appends the batch's rows to the table, once however often the batch is repeated."""
+        keys = tables.partition_keys(rows)
+        if not keys:
+            return
+        name = tables.ensure_table(spark, self.database, self.table, self.root)
+        tables.register_partitions(spark, name, self.root, keys)
+        known_dir = f"{self.state_dir}/files_before/batch_id={batch_id}"
+        known = self._read_or_none(spark, known_dir, "file string")
+        if known is None or known.isEmpty():
+            # The empty name tells a finished list without files from one that was never finished.
+            files = tables.months_of(spark, name, keys).select("file").distinct()
+            files.union(spark.createDataFrame([("",)], "file string")).coalesce(1).write.mode("overwrite").parquet(known_dir)
+        else:
+            tables.undo_append(spark, name, self.root, keys, rows, known_dir)
+        tables.insert_rows(rows, name)
 
     def _late_arrivals(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
         months = rows.where(F.col("month").between(1, 12)).select(*VERSION, "year", "month")
         per_month = months.groupBy(*VERSION, "year", "month").agg(F.count(F.lit(1)).alias("late_rows"))
         per_month = per_month.withColumn("period", period_index()).persist(StorageLevel.MEMORY_AND_DISK)
-        per_file = per_month.groupBy(*VERSION).agg(F.max("period").alias("file_max"))
-        horizon = max_before(per_file, "modification_time", "file_max", "local")
-        earlier = self._read_or_none(spark, self.horizon_dir, "batch_id bigint, horizon int")
-        # The newest month loaded by earlier batches: one value, kept beside the checkpoint.
-        carried = (
-            earlier.where(F.col("batch_id") < batch_id).agg(F.max("horizon")).first()[0]
-            if earlier is not None
-            else None
-        )
-        horizon = horizon.select(
-            *VERSION, F.greatest(F.col("local"), F.lit(carried).cast("int")).alias("horizon")
+        loaded = per_month.groupBy(*VERSION).agg(F.max("period").alias("newest"))
+        earlier = self._read_or_none(
+            spark, self.horizon_dir, "period int, modification_time timestamp, batch_id bigint"
         )
+        if earlier is not None:
+            # When each month was first loaded by earlier batches: one row a month.
+            firsts = earlier.where(F.col("batch_id") < batch_id).groupBy("period").agg(
+                F.min("modification_time").alias("modification_time")
+            )
+            loaded = loaded.union(firsts.select(F.lit(None).cast("string"), "modification_time", "period"))
+        horizon = max_before(loaded, "modification_time", "newest", "horizon").select(*VERSION, "horizon")
         late = per_month.join(horizon, VERSION).where(F.col("period") < F.col("horizon"))
-        late.select(
+        alerts = late.select(
             *VERSION, "year", "month", F.col("late_rows").cast("bigint"),
             (F.col("horizon") - F.col("period")).cast("int").alias("months_behind"),
-        ).write.mode("append").parquet(self.late_dir)
-        newest = per_file.agg(F.max("file_max").cast("int").alias("horizon")).select(
-            F.lit(batch_id).cast("bigint").alias("batch_id"), "horizon"
         )
-        newest.write.mode("append").parquet(self.horizon_dir)
+        self._write(alerts, self.late_dir, batch_id)
+        firsts = per_month.groupBy(F.col("period").cast("int").alias("period")).agg(
+            F.min("modification_time").alias("modification_time")
+        )
+        self._write(firsts, self.horizon_dir, batch_id)
         per_month.unpersist()
 
 
 TREND_MEASURES = {"total_flights": "flights_total", "total_delays": "flights_delayed", "total_delay_minutes": "minutes_total"}
-TREND_SCHEMA = "total_flights bigint, total_delays bigint, total_delay_minutes bigint, year int, month int"
-KPI_SCHEMA = (
-    "airport_code string, airport_name string, total_flights bigint, total_delayed bigint, total_cancelled bigint, "
-    "total_delay_minutes bigint, pct_delayed double, avg_minutes_per_delayed_flight double, year int, month int"
-)
-
-
-def _plus(a, b):
-    """SUM-style addition: NULL only when both sides are NULL."""
-    return F.when(a.isNull() & b.isNull(), F.lit(None).cast("bigint")).otherwise(
-        F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
-    )
-
-
-def _merge_sums(stored: DataFrame | None, touched, fresh: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
-    """Stored totals of the touched months plus the batch's sums, keyed NULL-safely."""
-    if stored is None:
-        return fresh
-    old = stored.where(touched).select(*[F.col(k).alias(f"_o_{k}") for k in keys],
-                                       *[F.col(m).alias(f"_o_{m}") for m in measures])
-    on = [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in keys]
-    joined = fresh.join(old, on, "full_outer")
-    # Stored rows always have a month, so a non-NULL month tells which side a key came from.
-    from_fresh = F.col(keys[-1]).isNotNull()
-    return joined.select(
-        *[F.when(from_fresh, F.col(k)).otherwise(F.col(f"_o_{k}")).alias(k) for k in keys],
-        *[_plus(F.col(m), F.col(f"_o_{m}")).cast("bigint").alias(m) for m in measures],
-    )
-
-
-def _replace_months(result: DataFrame, path: str) -> None:
-    """Materialises ``result`` and replaces exactly its months under ``path``."""
-    result.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "year", "month"
-    ).parquet(path)
 
 
 def start_landing_stream(
@@ -257,22 +221,23 @@ def stream_outcomes(spark: SparkSession, sink: LandingSink) -> DataFrame:
 
 
 def stream_trend(spark: SparkSession, sink: LandingSink) -> DataFrame:
-    return spark.read.parquet(sink.trend_dir).select(
-        "year", "month", "total_flights", "total_delays", "total_delay_minutes"
-    )
+    sums = grouped_sums(spark.read.parquet(sink.trend_dir), PERIOD, {m: m for m in TREND_MEASURES})
+    return sums.select("year", "month", "total_flights", "total_delays", "total_delay_minutes")
 
 
 def stream_kpi(spark: SparkSession, sink: LandingSink) -> DataFrame:
-    return spark.read.parquet(sink.kpi_dir).select(
+    sums = grouped_sums(spark.read.parquet(sink.kpi_dir), AIRPORT_MONTH, {m: m for m in KPI_MEASURES})
+    return sums.select(
         "airport_code", "airport_name", "year", "month", "total_flights", "total_delayed", "total_cancelled",
-        "total_delay_minutes", "pct_delayed", "avg_minutes_per_delayed_flight",
+        "total_delay_minutes", kpi_pct("total_delayed", "total_flights").alias("pct_delayed"),
+        per_unit("total_delay_minutes", "total_delayed").alias("avg_minutes_per_delayed_flight"),
     )
 
 
 def stream_late(spark: SparkSession, sink: LandingSink) -> DataFrame:
     schema = "path string, modification_time timestamp, year int, month int, late_rows bigint, months_behind int"
     try:
-        return spark.read.schema(schema).parquet(sink.late_dir)
+        return spark.read.schema(f"{schema}, batch_id bigint").parquet(sink.late_dir).drop("batch_id")
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err):
             return spark.createDataFrame([], schema)
