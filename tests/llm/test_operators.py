@@ -145,11 +145,25 @@ def test_quality_of_held_out_texts(spark):
     assert all((scores[i] >= 0.5) == (i % 2 == 0) for i in range(80, 120))
 
 
-def test_page_text_leaves_the_template():
+def texts_of_pages(spark, pages):
+    rows = [(i, f"http://one.example/{i}", page) for i, page in enumerate(pages)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3))
+    return [r.text for r in sorted(found.collect(), key=lambda r: r.page_id)]
+
+
+def test_page_text_leaves_the_template(spark):
     page = (
         '<html><head><title>T</title></head><body><nav><a href=/>Home</a></nav><div class="cookie-notice">We use cookies</div>'
         "<div id=content><h1>Title {0}</h1><p>Body &amp; <b>more</b> {0}<p>Second\n {0}</div><div>Read on</div>"
         '<section class="comments"><p>nice {0}</p></section><footer>f {0}</footer><script>var t="</p>";</script></body></html>'
     )
-    found = page_text.main_texts([page.format(i) for i in range(4)] + [None, ""])
+    found = texts_of_pages(spark, [page.format(i) for i in range(4)] + [None, ""])
     assert found == [f"Title {i}\nBody & more {i}\nSecond {i}" for i in range(4)] + ["", ""]
+
+
+def test_page_slots_are_judged_by_what_they_hold(spark):
+    body = "<p>" + "</p><p>".join(f"long paragraph {k} of article {{0}}" for k in range(9)) + "</p>"
+    page = f'<body><div class="c12">aside {{0}}</div><div class="c7"><h1>Title {{0}}</h1>{body}<section id="notice-period">Two months {{0}}</section></div></body>'
+    paragraphs = [f"long paragraph {k} of article {{0}}" for k in range(9)]
+    expected = "\n".join(["Title {0}", *paragraphs, "Two months {0}"])
+    assert texts_of_pages(spark, [page.format(i) for i in range(5)]) == [expected.format(i) for i in range(5)]
