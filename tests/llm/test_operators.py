@@ -167,3 +167,9 @@ def test_page_slots_are_judged_by_what_they_hold(spark):
     paragraphs = [f"long paragraph {k} of article {{0}}" for k in range(9)]
     expected = "\n".join(["Title {0}", *paragraphs, "Two months {0}"])
     assert texts_of_pages(spark, [page.format(i) for i in range(5)]) == [expected.format(i) for i in range(5)]
+
+
+def test_page_notice_on_few_pages_of_a_large_host(spark):
+    notice = '<div class="c3">We are closed on all public holidays of the year</div>'
+    pages = [f"<body>{notice if i % 50 == 0 else ''}<article><p>Text {i}</p><p>More {i}</p></article></body>" for i in range(400)]
+    assert texts_of_pages(spark, pages) == [f"Text {i}\nMore {i}" for i in range(400)]
