@@ -1,4 +1,7 @@
-"""Secrets in documents: a pattern finds candidates, a random forest removes false positives.
+"""Secrets in documents: patterns find candidates, a random forest removes false positives.
+
+Candidates are all values after a credential-like name, of any length and with
+any characters, and long runs of key characters anywhere.
 
 The forest learns from labelled findings. It looks at a candidate's length,
 the changes between its character kinds, how much of it dictionary words
@@ -20,8 +23,14 @@ from pyspark.sql import functions as F
 
 from delayscope.llm.words import pieces, saved, spread
 
-#: Unbroken runs of key characters with at least one digit.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*[0-9])[A-Za-z0-9+/_.=-]{16,}")
+#: A credential-like name, an assignment sign, and the value: quoted, or up to white space, a closing sign or the next assignment.
+NAMED = re.compile(
+    r"(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|auth|(?:api|access|private|secret)[_ -]?key)[\w.-]{0,64}+[\"']?\s{0,8}(?:=>|:=|[=:])\s{0,8}"
+    r"(?:\"(?P<double>[^\"\r\n]+)\"|'(?P<single>[^'\r\n]+)'|(?P<bare>(?:(?![;&,][\w.-]{1,64}=)[^\s\"'])*[^\s\"';,)\]}>]))",
+    re.I,
+)
+#: Unbroken runs of key characters with a digit or a capital after a small letter. ``=`` only ends a run, so names before it stay out.
+RUN = re.compile(r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*?(?:[0-9]|[a-z][A-Z]))[A-Za-z0-9+/_.-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_.=\"'-]))?(?!=)")
 #: Characters read on each side, neighbour buckets per side, and dictionary words.
 AROUND, NEIGHBOURS, DICTIONARY = 48, 48, 2000
 #: Labelled findings the forest is fitted on, at most.
@@ -29,6 +38,18 @@ TRAINING_ROWS = 8000
 _WORD = re.compile(r"[^\W\d_]+|=|:")
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate in a text, in order; a run inside a named value is not reported again."""
+    named = [m.span(m.lastgroup) for m in NAMED.finditer(text)]
+    found, k = list(named), 0
+    for m in RUN.finditer(text):
+        while k < len(named) and named[k][1] <= m.start():
+            k += 1
+        if k == len(named) or named[k][0] >= m.end():
+            found.append(m.span())
+    return sorted(found)
+
+
 def features(before: str, candidate: str, after: str, dictionary: frozenset[str]) -> list[float]:
     """The forest's view of one candidate and the text around it."""
     kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "s" for c in candidate]
@@ -60,10 +81,9 @@ def _scan(dictionary):
         for batch in pieces(batches, "text"):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                for m in CANDIDATE.finditer(text or ""):
-                    a, b = m.span()
-                    around = text[max(0, a - AROUND) : a], m[0], text[b : b + AROUND]
-                    rows.append((doc_id, a, b, m[0], features(*around, dictionary.value)))
+                for a, b in candidates(text or ""):
+                    around = text[max(0, a - AROUND) : a], text[a:b], text[b : b + AROUND]
+                    rows.append((doc_id, a, b, text[a:b], features(*around, dictionary.value)))
             columns = list(zip(*rows)) or [[]] * 5
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.float64())]
             yield pa.RecordBatch.from_arrays(

@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from delayscope.llm import class_lm, decontaminate, fingerprints, jaccard_join, language, mixture, page_text, quality, token_files
+from delayscope.llm import class_lm, decontaminate, fingerprints, jaccard_join, language, mixture, page_text, quality, secrets, token_files
 from delayscope.llm.fm_index import suffix_order
 from delayscope.llm.huffman import code_lengths
 from delayscope.session import fresh_dir
@@ -173,3 +173,17 @@ def test_page_notice_on_few_pages_of_a_large_host(spark):
     notice = '<div class="c3">We are closed on all public holidays of the year</div>'
     pages = [f"<body>{notice if i % 50 == 0 else ''}<article><p>Text {i}</p><p>More {i}</p></article></body>" for i in range(400)]
     assert texts_of_pages(spark, pages) == [f"Text {i}\nMore {i}" for i in range(400)]
+
+
+def test_secret_candidates_are_whole_values():
+    # All credentials are made up for this test.
+    for text, expected in {
+        "password=Ab3dEf6hIj9lMn2pQr5t; next": ["Ab3dEf6hIj9lMn2pQr5t"],
+        "DB_PASSWORD: P@ssw0rd!2024, and": ["P@ssw0rd!2024"],
+        "{'client_secret': 'correct horse'}": ["correct horse"],
+        "pwd=abc;user=joe": ["abc"],
+        "x_application_2=QWxhZGRpbjpvcGVuIHNlc2FtZQ== end": ["QWxhZGRpbjpvcGVuIHNlc2FtZQ=="],
+        "key AbCdEfGhIjKlMnOpQrSt here": ["AbCdEfGhIjKlMnOpQrSt"],
+        "no candidates in extraordinarily plain words": [],
+    }.items():
+        assert [text[a:b] for a, b in secrets.candidates(text)] == expected
