@@ -18,15 +18,16 @@ from delayscope.llm.crf import Model, train
 from delayscope.llm.words import bounded_batches, pieces, saved
 
 #: Training documents per language, about; the sample on the driver has no more than twice that per language.
-PER_LANGUAGE = 100
+PER_LANGUAGE = 250
 UNKNOWN = "und"
 
 
 def fit(documents: DataFrame, per_language: int = PER_LANGUAGE) -> Model:
-    """A model from the ``text`` and ``lang`` of a hash sample of the rows; rows without either are left out."""
+    """A model from the ``text`` and ``lang`` of a hash sample of the distinct texts; rows without either are left out."""
     known = documents.select("text", F.col("lang").cast("string").alias("lang")).where(r"lang is not null and text rlike '\\p{L}'")
     # Written, so that its size is known when the join is planned.
-    counts = saved(known.groupBy("lang").count(), "language-counts")
+    # Copies count once, as they are one text of the sample.
+    counts = saved(known.groupBy("lang").agg(F.countDistinct(F.xxhash64("text")).alias("count")), "language-counts")
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     rows = (
         known.join(counts, "lang")

@@ -107,6 +107,11 @@ def test_languages_of_held_out_texts(documents):
             assert (r.lang_pred, r.score) == ("und", 0)
 
 
+def test_language_of_few_texts_with_many_copies_is_learnt(spark):
+    rows = [(f"ba do {i} ki", "aa") for i in range(40)] + [(f"zé xo {i % 4} wu", "bb") for i in range(4000)]
+    assert set(language.fit(spark.createDataFrame(rows, "text string, lang string"), per_language=10).labels) == {"aa", "bb"}
+
+
 def test_mix_meets_its_targets(documents):
     rows = mixture.mix_sources(documents).collect()
     assert len(rows) == len(made_up_rows())
