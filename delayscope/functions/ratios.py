@@ -48,13 +48,8 @@ def per_unit(numerator: Column | str, denominator: Column | str) -> Column:
 
 
 def kpi_pct(numerator: Column | str, denominator: Column | str) -> Column:
-    """The main KPI's rate: 0 when the denominator is 0, NULL when either side is NULL."""
-    n, d = _col(numerator), _col(denominator)
-    return (
-        F.when(n.isNull() | d.isNull(), F.lit(None).cast("double"))
-        .when(d == 0, F.lit(0.0))
-        .otherwise(pct(n, d))
-    )
+    """The main KPI's rate: 0 when the denominator is 0, whatever the numerator; else NULL when either side is NULL."""
+    return F.when(_col(denominator) == 0, F.lit(0.0)).otherwise(pct(numerator, denominator))
 
 
 def sql_rounded_ratio(numerator: str, denominator: str, scale: int = 100) -> str:

@@ -19,9 +19,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delayscope.plans import tables
+from delayscope.plans import cleanup, tables
 from delayscope.plans.notifications import LANDING_BUCKET
-from delayscope.schema import FLAT_COLUMNS, FLAT_SCHEMA
+from delayscope.schema import FLAT_COLUMNS, FLAT_SCHEMA, ORIGIN_COLUMNS
 from delayscope.session import apply_job_conf, fresh_dir, fresh_name
 from delayscope.sources.events import event_elements, is_created
 from delayscope.sources.landed import enable_parsing, file_outcomes_frame, loaded_rows, parse_landed_files
@@ -50,11 +50,16 @@ def ingest(
     root: str,
     layout: str = "auto",
     outcome_dir: str | None = None,
+    manifest_dir: str | None = None,
+    keep_origin: bool = False,
 ) -> IngestRun:
     """Loads landed file rows ``(path, modification_time, length, content)`` into the table at ``root``.
 
     Failed files load nothing and don't affect other files. The parsed batch
     is persisted because outcomes, partition keys and the write all read it.
+    ``outcome_dir`` and ``manifest_dir`` are folders to which the run adds its
+    file outcomes and its list of written data files. With ``keep_origin`` a new
+    table stores which file version each row came from.
     """
     enable_parsing(spark)
     apply_job_conf(spark)
@@ -63,14 +68,21 @@ def ingest(
     if outcome_dir:
         outcomes.write.mode("append").parquet(outcome_dir)
         outcomes = spark.read.parquet(outcome_dir)
-    rows = loaded_rows(parsed)
+    rows = rows_with_origin(parsed) if keep_origin else loaded_rows(parsed)
     result = tables.append_rows(spark, rows, database, table, root)
     parsed.unpersist()
     if result is None:
         return IngestRun(None, outcomes, rows, None)
+    if manifest_dir:
+        result.manifest.write.mode("append").parquet(manifest_dir)
     return IngestRun(result.name, outcomes, rows, result.manifest)
 
 
+def rows_with_origin(parsed: DataFrame) -> DataFrame:
+    """The rows a load appends, each with the file version it came from."""
+    return loaded_rows(parsed, *VERSION).withColumnsRenamed(dict(zip(VERSION, ORIGIN_COLUMNS)))
+
+
 def _fresh_target(spark: SparkSession, job: str) -> tuple[str, str, str]:
     work = fresh_dir(spark, job)
     return work, fresh_name(job), f"{work}/airport_delays"
@@ -85,7 +97,10 @@ def _table_rows(spark: SparkSession, run: IngestRun) -> DataFrame:
 def ingest_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Loads every landed file version into a new table; returns the table's rows."""
     work, table, root = _fresh_target(spark, "ingest_batch")
-    run = ingest(spark, read_landed_files(spark, folder), DATABASE, table, root, outcome_dir=f"{work}/outcomes")
+    run = ingest(
+        spark, read_landed_files(spark, folder), DATABASE, table, root,
+        outcome_dir=f"{work}/outcomes", manifest_dir=f"{work}/manifest",
+    )
     return _table_rows(spark, run)
 
 
@@ -158,23 +173,32 @@ def load_existing(spark: SparkSession, stored: DataFrame, database: str, table:
 
 
 def reset_table(spark: SparkSession, name: str, root: str, files: DataFrame) -> DataFrame:
-    """Drops every partition and loads ``files`` once each into a fresh directory.
-
-    The catalog then lists exactly the months loaded. Previous data files stay
-    in storage, where no reader of the table sees them. A stream that fed the
-    table has to go on with a new checkpoint and ``LandingSink.after_reset``.
+    """Rebuilds the table from ``files``, each loaded once, and discards the files it held.
+
+    The new rows are written to a fresh directory first, so a load that fails
+    leaves the table as it was. Readers are then pointed there month by month,
+    and months that no file holds are dropped last. Old data files that this
+    process wrote are deleted (see ``cleanup.remove_replaced``); those of
+    earlier runs stay in storage, where no reader of the table sees them. A
+    stream that fed the table has to go on with a new checkpoint and
+    ``LandingSink.after_reset``.
     """
     enable_parsing(spark)
     apply_job_conf(spark)
     parsed = parse_landed_files(files).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = loaded_rows(parsed)
+    keeps_origin = len(tables.stored_columns(spark, name)) > len(FLAT_COLUMNS)
+    rows = rows_with_origin(parsed) if keeps_origin else loaded_rows(parsed)
     keys = tables.partition_keys(rows)
-    old = [(int(r.year), int(r.month)) for r in tables.registered_keys(spark, name).collect()]
-    tables.drop_partitions(spark, name, old)
     fresh = tables.new_directory(root)
     tables.write_partitioned(rows, fresh)
+    held = {(int(r.year), int(r.month)) for r in tables.registered_keys(spark, name).collect()}
+    tables.point_partitions(spark, name, [key for key in keys if key in held], fresh)
     tables.register_partitions(spark, name, fresh, keys)
+    gone = sorted(held - set(keys))
+    tables.note_replaced(spark, name, gone, root)
+    tables.drop_partitions(spark, name, gone)
     parsed.unpersist()
+    cleanup.remove_replaced(spark, name, root, retention_hours=0)
     return tables.read_table(spark, name)
 
 

@@ -76,10 +76,7 @@ def create_catalog_views(spark: SparkSession, table: str, database: str) -> list
     summary_cols = ", ".join(f"CAST(sum({c}) AS BIGINT) AS {alias}" for alias, c in sums.items())
     kpi_cols = ", ".join(f"CAST(sum({KPI_MEASURES[a]}) AS BIGINT) AS {a}" for a in KPI_MEASURES)
     keys = "airport_code, airport_name, year, month"
-    kpi_rate = (
-        "CASE WHEN sum(flights_total) IS NULL OR sum(flights_delayed) IS NULL THEN NULL "
-        f"WHEN sum(flights_total) = 0 THEN CAST(0 AS DOUBLE) ELSE {pct_sql} END"
-    )
+    kpi_rate = f"CASE WHEN sum(flights_total) = 0 THEN CAST(0 AS DOUBLE) ELSE {pct_sql} END"
     statements = {
         "airport_monthly_summary": f"SELECT {keys}, {summary_cols}, {pct_sql} AS pct_delayed, "
         f"{avg_sql} AS avg_minutes_per_delayed_flight FROM {table} GROUP BY {keys}",
@@ -138,9 +135,7 @@ SELECT airport_code, airport_name, year, month,
   sum(flights_delayed)::BIGINT AS total_delayed,
   sum(flights_cancelled)::BIGINT AS total_cancelled,
   sum(minutes_total)::BIGINT AS total_delay_minutes,
-  CASE WHEN sum(flights_total) IS NULL OR sum(flights_delayed) IS NULL THEN NULL
-       WHEN sum(flights_total) = 0 THEN 0.0
-       ELSE {_PCT} END AS pct_delayed,
+  CASE WHEN sum(flights_total) = 0 THEN 0.0 ELSE {_PCT} END AS pct_delayed,
   {_AVG} AS avg_minutes_per_delayed_flight
 FROM delay_stats
 GROUP BY airport_code, airport_name, year, month

@@ -7,10 +7,12 @@ shuffles are those of each report's own aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delayscope.functions.periods import month_start_utc, period_index, utc_date
+from delayscope.functions.ratios import pct
+from delayscope.operators.aggregate import grouped_sums
 from delayscope.operators.prefix import max_before
 from delayscope.schema import FLAT_FIELDS, json_path
 from delayscope.sources.landed import (
@@ -194,3 +196,26 @@ def publication_lag(spark: SparkSession, folder: str, accuracy: int = 10000) ->
         F.max("lag").alias("max_lag_days"),
         F.percentile_approx("lag", 0.5, accuracy).alias("median_lag_days"),
     )
+
+
+def figure_revisions(rows: DataFrame) -> DataFrame:
+    """Nationwide figures of each month as known at the end of every month in which rows for it arrived.
+
+    ``rows`` are loaded rows with ``modification_time``. They are added up per
+    month of arrival first, so the running sums go over a few rows each.
+    """
+    sums = grouped_sums(
+        rows.where(F.col("month").between(1, 12)).withColumn("as_of", F.trunc(utc_date("modification_time"), "month")),
+        ["year", "month", "as_of"], {"total_flights": "flights_total", "total_delayed": "flights_delayed"},
+        F.count(F.lit(1)).alias("new_rows"),
+    )
+    so_far = Window.partitionBy("year", "month").orderBy("as_of").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = sums.select(
+        "year", "month", "as_of", "new_rows", *[F.sum(c).over(so_far).alias(c) for c in ("total_flights", "total_delayed")]
+    )
+    return known.withColumn("pct_delayed", pct("total_delayed", "total_flights"))
+
+
+def monthly_figure_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """How each month's nationwide delay rate changed as further files for it arrived."""
+    return figure_revisions(loaded_rows(parsed_landing(spark, folder), "modification_time"))

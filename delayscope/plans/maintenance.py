@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delayscope.plans import tables
+from delayscope.plans import cleanup, tables
 from delayscope.plans.catalog import missing_partitions
 from delayscope.plans.ingest import DATABASE, load_existing
 from delayscope.plans.kpis import kpi_frame
@@ -22,16 +22,20 @@ from delayscope.sources.tables import read_delay_stats, read_registered_partitio
 
 
 def dedupe(spark: SparkSession, name: str, root: str) -> list[tuple[int, int]]:
-    """Keeps one copy of each distinct row, rewriting only months that held repeats; returns those months."""
+    """Keeps one copy of each distinct row, rewriting only months that held repeats; returns those months.
+
+    A table that keeps origins keeps one copy per file version, so that each file can still be retracted.
+    """
     apply_job_conf(spark)
-    current = tables.read_table(spark, name)
+    columns = tables.stored_columns(spark, name)
+    current = spark.table(name).select(*columns)
     # Only the month and a hash of each row are shuffled to find the months with repeats.
-    hashed = current.select("year", "month", F.xxhash64(*FLAT_COLUMNS).alias("row_hash"))
+    hashed = current.select("year", "month", F.xxhash64(*columns).alias("row_hash"))
     repeated = hashed.groupBy("year", "month", "row_hash").count().where("count > 1")
     keys = tables.partition_keys(repeated)
     if keys:
         affected = current.join(spark.createDataFrame(keys, "year int, month int"), ["year", "month"], "left_semi")
-        tables.swap_partitions(spark, name, affected.select(*FLAT_COLUMNS).distinct(), keys, tables.new_directory(root))
+        tables.swap_partitions(spark, name, affected.select(*columns).distinct(), keys, tables.new_directory(root))
     return keys
 
 
@@ -49,7 +53,7 @@ def compact(
         return []
     # The place of a row in its old file spreads repeated rows over the new files.
     placed = spark.table(name).select(
-        *FLAT_COLUMNS, F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_row")
+        *tables.stored_columns(spark, name), F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_row")
     )
     rows = placed.join(crowded.select("year", "month"), ["year", "month"], "left_semi")
     tables.swap_partitions(spark, name, rows, keys, tables.new_directory(root), crowded)
@@ -107,6 +111,22 @@ def compact_partitions(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_table(spark, name)
 
 
+def remove_replaced_files(spark: SparkSession, folder: str, retention_hours: float = 0) -> DataFrame:
+    """Per month of the stored table: rows before and after the files that de-duplication replaced were deleted."""
+    name, root = _stored_table(spark, folder, "remove_replaced_files")
+    dedupe(spark, name, root)
+    month = ["year", "month"]
+    before = spark.table(name).groupBy(*month).agg(F.count(F.lit(1)).alias("rows_before")).checkpoint()
+    removed = cleanup.remove_replaced(spark, name, root, retention_hours).groupBy(*month).agg(
+        F.count(F.lit(1)).alias("files_removed"), F.sum("bytes").alias("bytes_removed")
+    )
+    spark.catalog.refreshTable(name)
+    after = spark.table(name).groupBy(*month).agg(F.count(F.lit(1)).alias("rows_after"))
+    return before.join(after, month, "left").join(removed, month, "left").select(
+        *month, "rows_before", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rows_after", "files_removed", "bytes_removed")]
+    )
+
+
 def partition_file_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Files, bytes and rows per registered month of the stored table, loaded by four runs."""
     name, _ = _stored_table(spark, folder, "partition_file_stats", appends=4)

@@ -12,23 +12,24 @@ directories a second time and must not be used on this table;
 Replacing rows (de-duplication, compaction) writes each new partition to a
 fresh directory and then points the partition at it with one ``ALTER TABLE``
 statement, so a reader sees either the old or the new files of a partition,
-never a mix. Old files are left in place. A rewritten month gets one file
+never a mix. Old files stay until ``plans.cleanup`` removes them; the folder
+``_replaced`` beside the months notes when each was replaced. A rewritten month gets one file
 per ``TARGET_FILE_BYTES`` of its data and never more files than it held, so a
 hot month is written by several tasks rather than one.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delayscope.schema import FLAT_COLUMNS, PARTITION_COLUMNS, TABLE_DATA_COLUMNS, table_ddl_columns
-from delayscope.session import apply_job_conf
+from delayscope.schema import FLAT_COLUMNS, ORIGIN_COLUMNS, PARTITION_COLUMNS, TABLE_DATA_COLUMNS, table_ddl_columns
+from delayscope.session import apply_job_conf, own_dir
 
-TABLE_COMMENT = "Airport delays stored as Parquet partitioned by year/month"
+TABLE_COMMENT = "Monthly delay statistics of airports, one directory of Parquet files a month"
+REPLACED_DIR = "_replaced"
 DDL_CHUNK = 500
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -37,12 +38,15 @@ def qualified(database: str, table: str) -> str:
     return f"`{database}`.`{table}`"
 
 
-def ensure_table(spark: SparkSession, database: str, table: str, location: str) -> str:
-    """Creates the database and the external partitioned table unless they exist; returns its name."""
+def ensure_table(spark: SparkSession, database: str, table: str, location: str, origin: bool = False) -> str:
+    """Creates the database and the external partitioned table unless they exist; returns its name.
+
+    With ``origin`` a new table also stores which file version each row came from.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     name = qualified(database, table)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({table_ddl_columns()}) USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {name} ({table_ddl_columns(origin)}) USING parquet "
         f"PARTITIONED BY (year, month) LOCATION '{location}' "
         f"COMMENT '{TABLE_COMMENT}' TBLPROPERTIES ('classification' = 'parquet')"
     )
@@ -50,9 +54,10 @@ def ensure_table(spark: SparkSession, database: str, table: str, location: str)
 
 
 def with_directory_keys(rows: DataFrame) -> DataFrame:
-    """Data columns plus the partition keys as zero-padded text, as the directories name them."""
+    """Data columns (and the origin, if given) plus the partition keys as zero-padded text, as the directories name them."""
     return rows.select(
         *TABLE_DATA_COLUMNS,
+        *[c for c in ORIGIN_COLUMNS if c in rows.columns],
         F.format_string("%04d", "year").alias("year"),
         F.format_string("%02d", "month").alias("month"),
     )
@@ -157,13 +162,14 @@ class AppendResult:
 def append_rows(spark: SparkSession, rows: DataFrame, database: str, table: str, root: str) -> AppendResult | None:
     """Ensures the table, appends rows, registers touched partitions and lists the new files.
 
-    Returns None when there is nothing to append; the table is then not created.
+    A new table keeps the rows' origin if they have one. Returns None when there
+    is nothing to append; the table is then not created.
     """
     apply_job_conf(spark)
     keys = partition_keys(rows)
     if not keys:
         return None
-    name = ensure_table(spark, database, table, root)
+    name = ensure_table(spark, database, table, root, origin=set(ORIGIN_COLUMNS) <= set(rows.columns))
     register_partitions(spark, name, root, keys)
     before = set(table_files(spark, name, keys))
     insert_rows(rows, name)
@@ -172,15 +178,25 @@ def append_rows(spark: SparkSession, rows: DataFrame, database: str, table: str,
 
 
 def insert_rows(rows: DataFrame, name: str, overwrite: bool = False) -> None:
-    """Writes rows to where each of their months is registered; with ``overwrite`` they replace those months."""
-    out = rows.select(*TABLE_DATA_COLUMNS, *PARTITION_COLUMNS).hint("rebalance", *PARTITION_COLUMNS)
+    """Writes rows to where each of their months is registered; with ``overwrite`` they replace those months.
+
+    A table that keeps origins stores NULL for rows without one.
+    """
+    kinds = rows.sparkSession.table(name).dtypes
+    out = rows.select(*[c if c in rows.columns else F.lit(None).cast(kind).alias(c) for c, kind in kinds])
+    out = out.hint("rebalance", *PARTITION_COLUMNS)
     out.write.insertInto(name, overwrite=overwrite)
     rows.sparkSession.catalog.refreshTable(name)
 
 
+def stored_columns(spark: SparkSession, name: str) -> list[str]:
+    """The flat columns, and those of the rows' origin if the table keeps it."""
+    return [*FLAT_COLUMNS, *[c for c in ORIGIN_COLUMNS if c in spark.table(name).columns]]
+
+
 def new_directory(root: str) -> str:
     """A fresh directory beside the table's partitions, for rewritten files."""
-    return f"{root.rstrip('/')}/_rewrite-{uuid.uuid4().hex[:12]}"
+    return own_dir(root, "_rewrite")
 
 
 def file_stats(spark: SparkSession, name: str) -> DataFrame:
@@ -230,8 +246,25 @@ def stage_partitions(spark: SparkSession, name: str, rows: DataFrame, staging: s
     out.write.option("compression", "snappy").partitionBy(*PARTITION_COLUMNS).parquet(staging)
 
 
+def note_replaced(spark: SparkSession, name: str, keys: list[tuple[int, int]], root: str) -> None:
+    """Notes that the directories which the given months now read are about to be replaced."""
+    directories = sorted({file_key(p).rsplit("/", 1)[0] for p in table_files(spark, name, keys)})
+    if directories:
+        noted = spark.createDataFrame([(d,) for d in directories], "directory string")
+        noted.coalesce(1).withColumn("replaced_at", F.current_timestamp()).write.mode("append").parquet(
+            f"{root.rstrip('/')}/{REPLACED_DIR}"
+        )
+
+
+def file_key(path: str) -> str:
+    """What tells a data file of a table from its others: its rewrite folder if any, month directories and name."""
+    parts = path.split("/")
+    return "/".join(parts[-4:] if parts[-4:-3] and parts[-4].startswith("_rewrite-") else parts[-3:])
+
+
 def point_partitions(spark: SparkSession, name: str, keys: list[tuple[int, int]], staging: str) -> None:
-    """Makes readers of the given months read the files under ``staging``."""
+    """Makes readers of the given months read the files under ``staging``, a folder of ``new_directory``."""
+    note_replaced(spark, name, keys, staging.rsplit("/", 1)[0])
     for y, m in keys:
         spark.sql(
             f"ALTER TABLE {name} PARTITION (year={y}, month={m}) SET LOCATION '{directory_of(staging, y, m)}'"

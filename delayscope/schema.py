@@ -62,6 +62,10 @@ PARTITION_COLUMNS = ["year", "month"]
 # Data columns in catalog order: partition keys move to the end.
 TABLE_DATA_COLUMNS: list[str] = [c for c in FLAT_COLUMNS if c not in PARTITION_COLUMNS]
 
+# Where a stored row came from. A table has these columns if it was created to keep them; its
+# readers see the 24 flat columns either way.
+ORIGIN_COLUMNS = {"source_file": "string", "source_time": "timestamp"}
+
 _TYPES = {"string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType()}
 
 FLAT_SCHEMA = T.StructType([T.StructField(name, _TYPES[kind], True) for name, _, kind in FLAT_FIELDS])
@@ -72,10 +76,10 @@ def flat_ddl() -> str:
     return ", ".join(f"`{name}` {kind}" for name, _, kind in FLAT_FIELDS)
 
 
-def table_ddl_columns() -> str:
-    """Column list for CREATE TABLE: data columns first, partition keys last."""
-    kinds = {name: kind for name, _, kind in FLAT_FIELDS}
-    return ", ".join(f"`{c}` {kinds[c]}" for c in TABLE_DATA_COLUMNS + PARTITION_COLUMNS)
+def table_ddl_columns(origin: bool = False) -> str:
+    """Column list for CREATE TABLE: data columns first, then the row's origin if kept, partition keys last."""
+    kinds = {name: kind for name, _, kind in FLAT_FIELDS} | ORIGIN_COLUMNS
+    return ", ".join(f"`{c}` {kinds[c]}" for c in [*TABLE_DATA_COLUMNS, *(ORIGIN_COLUMNS if origin else []), *PARTITION_COLUMNS])
 
 
 def json_path(keys: tuple[str, ...]) -> str:

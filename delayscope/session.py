@@ -53,9 +53,24 @@ def shared_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+_own_dirs: set[str] = set()
+
+
+def own_dir(parent: str, name: str) -> str:
+    """A new, unique folder name under ``parent``; this process is the only one to write there."""
+    path = f"{parent.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    _own_dirs.add(path.rsplit("/", 1)[1])
+    return path
+
+
+def is_own(path: str) -> bool:
+    """Whether a file lies in a folder that this process made. Only such files may be deleted."""
+    return not _own_dirs.isdisjoint(path.split("/")[:-1])
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared root for one run of a job."""
-    return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    return own_dir(shared_root(spark), name)
 
 
 def fresh_name(prefix: str) -> str:

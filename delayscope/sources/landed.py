@@ -147,12 +147,13 @@ def spread_files(files: DataFrame) -> DataFrame:
     return files.repartition("path", "modification_time")
 
 
-def parse_landed_files(files: DataFrame, layout: str = "auto") -> DataFrame:
-    """Adds ``records`` (array<variant>, NULL when the file can't be parsed) and the file's outcome.
+def read_records(files: DataFrame, layout: str = "auto") -> DataFrame:
+    """Adds ``parsed`` (array<variant>, NULL when the text can't be parsed) and the ``layout`` found.
 
-    ``layout="auto"`` tries the whole text as one JSON value first, then lines;
-    ``layout="lines"`` reads every file line by line. Files are first spread
-    over the tasks.
+    Records are not judged yet, so ``parsed`` also holds those for which a load
+    rejects the file. ``layout="auto"`` tries the whole text as one JSON value
+    first, then lines; ``layout="lines"`` reads every file line by line. Files
+    are first spread over the tasks.
     """
     files = spread_files(files)
     content = F.col("content")
@@ -170,12 +171,6 @@ def parse_landed_files(files: DataFrame, layout: str = "auto") -> DataFrame:
             .when(F.col("_doc").isNull(), _records_from_lines(text, sentinel))
             .when(is_object(F.col("_doc")), F.array("_doc"))
         )
-    elif layout == "lines":
-        records = F.when(F.col("_readable"), _records_from_lines(text, sentinel))
-    else:
-        raise ValueError(f"unknown layout {layout!r}")
-    staged = staged.withColumn("_parsed", records)
-    if layout == "auto":
         found = (
             F.when(~F.col("_readable"), F.lit(None))
             .when(F.col("_array").isNotNull(), F.lit("array"))
@@ -183,12 +178,21 @@ def parse_landed_files(files: DataFrame, layout: str = "auto") -> DataFrame:
             .when(is_object(F.col("_doc")), F.lit("object"))
             .otherwise(F.lit("scalar"))
         )
-    else:
+    elif layout == "lines":
+        records = F.when(F.col("_readable"), _records_from_lines(text, sentinel))
         found = F.when(F.col("_readable"), F.lit("lines"))
-    staged = staged.withColumn("layout", found)
-    valid = F.col("_parsed").isNotNull() & F.forall("_parsed", record_ok)
+    else:
+        raise ValueError(f"unknown layout {layout!r}")
+    # The raw bytes are not needed once parsed; dropping them keeps a persisted batch small.
+    return staged.withColumn("parsed", records).withColumn("layout", found).drop("_readable", "_array", "_doc", "content")
+
+
+def parse_landed_files(files: DataFrame, layout: str = "auto") -> DataFrame:
+    """Adds ``records`` (array<variant>, NULL when the file fails) and the file's outcome."""
+    staged = read_records(files, layout)
+    valid = F.col("parsed").isNotNull() & F.forall("parsed", record_ok)
     staged = staged.withColumn("_valid", F.coalesce(valid, F.lit(False)))
-    staged = staged.withColumn("records", F.when(F.col("_valid"), F.col("_parsed")))
+    staged = staged.withColumn("records", F.when(F.col("_valid"), F.col("parsed")))
     n_records = F.coalesce(F.size("records"), F.lit(0)).cast("bigint")
     n_periods = F.coalesce(F.size(F.filter("records", has_period)), F.lit(0)).cast("bigint")
     outcome = (
@@ -205,8 +209,7 @@ def parse_landed_files(files: DataFrame, layout: str = "auto") -> DataFrame:
         .withColumn("status_code", code.cast("int"))
         .withColumn("rows_loaded", F.when(F.col("outcome") == "loaded", F.col("period_count")).otherwise(F.lit(0)))
     )
-    # The raw bytes are not needed once parsed; dropping them keeps a persisted batch small.
-    return out.drop("_readable", "_array", "_doc", "_parsed", "_valid", "period_count", "content")
+    return out.drop("parsed", "_valid", "period_count")
 
 
 def file_outcomes_frame(parsed: DataFrame) -> DataFrame:
