@@ -10,7 +10,7 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delayscope.llm import class_lm, decontaminate, fingerprints, jaccard_join, language, mixture, page_text, quality, token_files
+from delayscope.llm import class_lm, decontaminate, divergence, fingerprints, jaccard_join, language, mixture, page_text, quality, token_files
 from delayscope.llm.words import saved
 from delayscope.session import fresh_dir
 from delayscope.sources.tables import table_path
@@ -101,3 +101,8 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(names, 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def source_term_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the word use of each source differs from the other sources of its language, and by which words."""
+    return divergence.source_divergence(read(spark, folder, "documents"))

@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,27 +141,40 @@ def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def hash_filter(keys: DataFrame, column: str) -> Callable[[Column], Column]:
-    """A test for "may be one of the keys", which never misses a key.
+def key_bits(keys: DataFrame, key: Column) -> Broadcast:
+    """One bit for each 64-bit key, by its last bits, in a shared bitmap of at most 16 MB.
 
-    It spares most rows of a large table the shuffle of an exact join. The keys
-    are held as one bit each in a bitmap of at most 16 MB; with more keys than
-    it can tell apart, more rows pass and the join after it still decides.
+    A key that is in ``keys`` is always found. With more keys than the bitmap can
+    tell apart, more others are found too.
     """
     bits = 1 << min(27, max(16, (16 * keys.count()).bit_length()))
-    slots = keys.select(F.pmod(F.xxhash64(F.col(column)), F.lit(bits)).alias("slot"))
+    slots = keys.select(key.bitwiseAND(bits - 1).alias("slot"))
     word = F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")
     found = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(word).toArrow().to_pandas()
     table = np.zeros(bits >> 6, np.int64)
     table[found["word"].to_numpy(np.int64)] = found["bits"]
-    shared = keys.sparkSession.sparkContext.broadcast(table)
+    return keys.sparkSession.sparkContext.broadcast(table)
+
+
+def has_bit(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which keys have their bit in a bitmap of ``key_bits``."""
+    slot = keys.astype(np.int64) & (64 * len(table) - 1)
+    return table[slot >> 6] >> (slot & 63) & 1 == 1
+
+
+def hash_filter(keys: DataFrame, column: str) -> Callable[[Column], Column]:
+    """A test for "may be one of the keys", which never misses a key.
+
+    It spares most rows of a large table the shuffle of an exact join, which
+    still decides.
+    """
+    shared = key_bits(keys, F.xxhash64(F.col(column)))
 
     @F.pandas_udf("boolean")
-    def held(slot: pd.Series) -> pd.Series:
-        at = slot.to_numpy(np.int64)
-        return pd.Series(shared.value[at >> 6] >> (at & 63) & 1 == 1)
+    def held(hashed: pd.Series) -> pd.Series:
+        return pd.Series(has_bit(shared.value, hashed.to_numpy(np.int64)))
 
-    return lambda key: held(F.pmod(F.xxhash64(key), F.lit(bits)))
+    return lambda key: held(F.xxhash64(key))
 
 
 def spread(documents: DataFrame, *columns: str) -> DataFrame:
