@@ -8,16 +8,17 @@ import numpy as np
 SAMPLE = 16
 
 
-def suffix_order(symbols: np.ndarray) -> np.ndarray:
+def suffix_order(symbols: np.ndarray, span: int = 1) -> np.ndarray:
     """Start positions of all suffixes in sorted order, by prefix doubling.
 
     After each round suffixes are ordered by twice as many symbols, and only
-    those that still tie are sorted again.
+    those that still tie are sorted again. Each item of ``symbols`` may stand for
+    the next ``span`` symbols of the text.
     """
     n = len(symbols)
     rank = np.zeros(n + 1, np.int64)  # the end of the text sorts first
     order = np.argsort(symbols, kind="stable")
-    pending, key, span = order, symbols[order].astype(np.int64), 1
+    pending, key = order, symbols[order].astype(np.int64)
     base = np.zeros(n, np.int64)  # where each pending group begins in the order
     while True:
         new = np.ones(len(pending), bool)

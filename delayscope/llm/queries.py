@@ -10,7 +10,7 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delayscope.llm import class_lm, decontaminate, divergence, fingerprints, jaccard_join, language, mixture, page_text, quality, token_files
+from delayscope.llm import class_lm, decontaminate, divergence, fingerprints, jaccard_join, language, mixture, page_text, quality, repeats, token_files
 from delayscope.llm.words import saved
 from delayscope.session import fresh_dir
 from delayscope.sources.tables import table_path
@@ -106,3 +106,15 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def source_term_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How the word use of each source differs from the other sources of its language, and by which words."""
     return divergence.source_divergence(read(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of all documents without strings of 200 bytes that occur more than once."""
+    cut = repeats.remove_repeats(read(spark, folder, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
