@@ -10,7 +10,7 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delayscope.llm import class_lm, decontaminate, divergence, fingerprints, jaccard_join, language, mixture, page_text, quality, repeats, token_files
+from delayscope.llm import class_lm, decontaminate, divergence, fingerprints, jaccard_join, language, mixture, page_text, quality, repeats, token_files, whitening
 from delayscope.llm.words import saved
 from delayscope.session import fresh_dir
 from delayscope.sources.tables import table_path
@@ -118,3 +118,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings along the 32 directions of largest variance, each scaled to variance one."""
+    return whitening.whiten(read(spark, folder, "embeddings"), most=32)
