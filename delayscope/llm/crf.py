@@ -11,6 +11,8 @@ from delayscope.llm.words import fold_table, mix, owners, ranges, segment_hashes
 LETTERS = fold_table(bytes([*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]))
 FEATURES = 1 << 16
 SEGMENT = 64
+#: Words whose messages are held at once in training, about.
+SLICE_WORDS = 1 << 14
 
 
 def word_features(folded: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,24 +130,31 @@ def train(texts: list[str], labels: list[str], rounds: int = 30, span: int = 40,
     n_labels = len(names)
     weights, transition = np.zeros((FEATURES, n_labels)), np.zeros((n_labels, n_labels))
     moments = [np.zeros_like(weights), np.zeros_like(weights), np.zeros_like(transition), np.zeros_like(transition)]
-    wanted = np.eye(n_labels)[truth]
     starts_text = np.zeros(len(words), bool)
     starts_text[at[:-1][at[:-1] < len(words)]] = True
     follows = np.flatnonzero(~starts_text)
     pairs = np.bincount(truth[follows - 1] * n_labels + truth[follows], minlength=n_labels**2).reshape(n_labels, n_labels)
+    # Sequences are taken a slice at a time, so the memory needed does not grow with the texts' length.
+    slices = np.unique(np.searchsorted(at, np.append(np.arange(0, at[-1], SLICE_WORDS), at[-1])))
     for step in range(1, rounds + 1 if n_labels > 1 and len(words) else 1):
-        per_word = np.add.reduceat(weights[table.features], table.feature_at[:-1])
-        emission, moves = _exponentials(per_word[which]), np.exp(transition)
-        alpha, beta = forward_backward(emission, at, moves)
-        p = alpha * beta
-        p /= p.sum(axis=1, keepdims=True)
-        joint = alpha[follows - 1][:, :, None] * moves * (emission * beta)[follows][:, None, :]
-        joint /= joint.sum(axis=(1, 2), keepdims=True)
-        error = np.stack([np.bincount(which, (p - wanted)[:, k], minlength=len(n_features)) for k in range(n_labels)], axis=1)
+        per_word, moves = np.add.reduceat(weights[table.features], table.feature_at[:-1]), np.exp(transition)
+        error, joined = np.zeros_like(per_word), np.zeros((n_labels, n_labels))
+        for first, last in zip(slices[:-1], slices[1:]):
+            own = slice(at[first], at[last])
+            emission = _exponentials(per_word[which[own]])
+            alpha, beta = forward_backward(emission, at[first : last + 1] - at[first], moves)
+            p = alpha * beta
+            p /= p.sum(axis=1, keepdims=True)
+            follow = np.flatnonzero(~starts_text[own])
+            joint = alpha[follow - 1][:, :, None] * moves * (emission * beta)[follow][:, None, :]
+            joined += (joint / joint.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+            p[np.arange(len(p)), truth[own]] -= 1
+            for k in range(n_labels):
+                error[:, k] += np.bincount(which[own], p[:, k], minlength=len(error))
         slope = np.stack([np.bincount(table.features, np.repeat(e, n_features), minlength=FEATURES) for e in error.T], axis=1)
         for value, grad, m, v in (
             (weights, slope / len(words) + 1e-6 * weights, moments[0], moments[1]),
-            (transition, (joint.sum(axis=0) - pairs) / len(words) + 1e-4 * transition, moments[2], moments[3]),
+            (transition, (joined - pairs) / len(words) + 1e-4 * transition, moments[2], moments[3]),
         ):
             m += 0.1 * (grad - m)
             v += 0.01 * (grad * grad - v)

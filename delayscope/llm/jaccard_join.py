@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delayscope.llm.words import SPACED, bounded_batches, hash_filter, mix, owners, pieces, ranges, saved, split_words, spread
@@ -221,8 +221,13 @@ def _tile_pairs(members: DataFrame, num: int, den: int) -> DataFrame:
 
 
 def _reference() -> Column:
-    """A key for every row: its id, or its text's hash where the id is null."""
-    return F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64(F.col("text").cast("string")))
+    """A key for every row, from its id and text; only repeated rows share it."""
+    return F.xxhash64(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+
+
+def _first(id_column: str) -> Column:
+    """The reference of the row with the smallest id; of rows without ids that of the smallest reference."""
+    return F.min_by("ref", F.struct(F.col(id_column).isNull(), F.col(id_column), F.col("ref")))
 
 
 def link_groups(documents: DataFrame, width: int, percent: int) -> DataFrame:
@@ -241,19 +246,22 @@ def link_groups(documents: DataFrame, width: int, percent: int) -> DataFrame:
 def one_per_group(documents: DataFrame, width: int, percent: int) -> DataFrame:
     """The documents with all but one of each linked group removed; the smallest ``doc_id`` stays.
 
-    Of repeated rows one stays. Texts without words are kept.
+    Of repeated rows one stays, and different texts under one id are judged each
+    on its own. Texts without words are kept.
     """
-    rows = _grouped(documents, width, percent)
-    same = rows.groupBy("ref").agg(F.count("*").alias("n"), F.min("group_ref").alias("group_ref"))
+    rows = _grouped(documents, width, percent).withColumn("id", F.coalesce("doc_id", F.lit(0)))
+    same = rows.groupBy("id", "ref").agg(F.count("*").alias("n"), F.min("group_ref").alias("group_ref"))
     # Most documents are neither linked nor repeated and stay where they are.
-    unsure = saved(same.where("n > 1 or ref <> group_ref").select("ref", (F.col("ref") == F.col("group_ref")).alias("stays")), "group-copies")
-    keyed = documents.withColumn("ref", _reference()).withColumn("unsure", hash_filter(unsure, "ref")(F.col("ref")))
-    decided = keyed.where("unsure").join(unsure, "ref", "left").where("coalesce(stays, true)").dropDuplicates(["ref"])
-    return keyed.where("not unsure").select(*documents.columns).union(decided.select(*documents.columns))
+    unsure = saved(same.where("n > 1 or ref <> group_ref").select("id", "ref", (F.col("ref") == F.col("group_ref")).alias("stays")), "group-copies")
+    keyed = documents.select(
+        F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)).alias("id"), _reference().alias("ref")
+    ).withColumn("unsure", hash_filter(unsure, "ref")(F.col("ref")))
+    decided = keyed.where("unsure").join(unsure, ["id", "ref"], "left").where("coalesce(stays, true)").dropDuplicates(["id", "ref"])
+    return keyed.where("not unsure").select("row.*").union(decided.select("row.*"))
 
 
 def _grouped(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """All document rows with ``ref``, ``n_shingles``, ``component_id`` and ``group_ref``, the smallest ``ref`` of the group."""
+    """All document rows with ``ref``, ``n_shingles``, ``component_id`` and ``group_ref``, the ``ref`` of the group's row with the smallest id."""
     bounded_batches(documents.sparkSession)
     num, den = percent, 100
     texts = spread(documents, "doc_id", "text").withColumn("ref", _reference())
@@ -265,12 +273,12 @@ def _grouped(documents: DataFrame, width: int, percent: int) -> DataFrame:
     rows = saved(summaries.drop("keys"), "shingle-classes")
 
     # Classes that agree on a part, each tied to the smallest class with that part.
+    # The smallest is found by an aggregation, which combines a frequent part's classes before the shuffle.
     parts = summaries.select("class_id", F.explode("keys").alias("key"))
-    least = parts.withColumn("least", F.min("class_id").over(Window.partitionBy("key")))
-    ties = saved(
-        least.where("class_id <> least").select(F.col("class_id").alias("src"), F.col("least").alias("dst")).distinct(),
-        "shingle-ties",
-    )
+    ends = parts.groupBy("key").agg(F.min("class_id").alias("least"), F.max("class_id").alias("greatest"))
+    shared = saved(ends.where("least < greatest").select("key", "least"), "shared-parts")
+    tied = parts.where(hash_filter(shared, "key")(F.col("key"))).join(shared, "key").where("class_id <> least")
+    ties = saved(tied.select(F.col("class_id").alias("src"), F.col("least").alias("dst")).distinct(), "shingle-ties")
     ends = ties.select(F.col("src").alias("node")).union(ties.select(F.col("dst").alias("node")))
     blocks = connected_components(ends, ties)
     sizes = blocks.groupBy("component").agg(F.ceil(F.count("*") / TILE_ROWS).alias("n_tiles"))
@@ -278,7 +286,7 @@ def _grouped(documents: DataFrame, width: int, percent: int) -> DataFrame:
 
     # One text stands for each class of a block.
     nonempty = rows.where("n_shingles > 0")
-    firsts = saved(nonempty.groupBy("class_id").agg(F.min("doc_id").alias("first_id"), F.min("ref").alias("ref"), F.count("*").alias("n")), "class-firsts")
+    firsts = saved(nonempty.groupBy("class_id").agg(F.min("doc_id").alias("first_id"), _first("doc_id").alias("ref"), F.count("*").alias("n")), "class-firsts")
     chosen = saved(blocks.join(firsts, "class_id").select("ref", "block", "n_tiles"), "class-texts")
     sets = (
         texts.where(hash_filter(chosen, "ref")(F.col("ref")))
@@ -293,7 +301,7 @@ def _grouped(documents: DataFrame, width: int, percent: int) -> DataFrame:
     ends = links.select(F.col("src").alias("node")).union(links.select(F.col("dst").alias("node")))
     joined = connected_components(ends, links).withColumnRenamed("node", "class_id")
     named = joined.join(firsts, "class_id")
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"), F.min("ref").alias("group_ref"))
+    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"), _first("first_id").alias("group_ref"))
     linked = named.join(smallest, "component").select("class_id", "component_id", "group_ref")
     # Classes of one document without links need no lookup.
     copies = firsts.where("n > 1").join(linked, "class_id", "left_anti").select("class_id", F.col("first_id").alias("component_id"), F.col("ref").alias("group_ref"))

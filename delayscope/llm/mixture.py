@@ -57,26 +57,29 @@ def repeating_weights() -> Column:
     return (F.row_number().over(Window.partitionBy().orderBy(F.col("source").asc_nulls_last())) - 1) % 3 + 1.0
 
 
-def mix_sources(documents: DataFrame, seed: int = 0, whole: bool = False) -> DataFrame:
-    """All columns of ``documents`` plus ``size``, ``source_size``, ``target`` and ``taken``.
+def mix_sources(documents: DataFrame, seed: int = 0, whole: bool = False, keep: list[str] | None = None, quality: Column | None = None) -> DataFrame:
+    """The columns ``keep`` (``doc_id`` and ``source`` if not given) of every row, with ``size``, ``source_size``, ``target`` and ``taken``.
 
     Needs ``doc_id``, ``text`` and ``source``. ``taken`` counts the words that
     the mix takes from the document, repeats included. The document at which a
     source reaches its target gives as many words as are missing, or with
-    ``whole`` all or none, whichever comes nearer. Keys come from a hash of id,
-    text and ``seed``, so reruns agree, and repeated rows stand next to each
-    other. Null sources form one source. Empty texts have no words to take.
+    ``whole`` all or none, whichever comes nearer. ``quality`` is a positive
+    weight per document; ``clean_share`` of the text if not given. Keys come
+    from a hash of id, text and ``seed``, so reruns agree, and repeated rows
+    stand next to each other. Null sources form one source. Empty texts have no
+    words to take.
     """
-    own = ["size", "source_size", "target", "taken"]
-    kept = [F.col(f"d.`{c}`") for c in documents.columns if c.lower() not in own]
-    uniform = (F.shiftrightunsigned(F.xxhash64("d.doc_id", "d.text", F.lit(seed)), 11) + F.lit(0.5)) / F.lit(float(2**53))
-    keyed = documents.alias("d").select(
-        F.struct(*kept).alias("row"),
-        F.col("d.source").cast("string").alias("source"),
-        word_count(F.col("d.text")).alias("size"),
-        (-F.log(uniform) / clean_share(F.col("d.text"))).alias("key"),
+    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) + F.lit(0.5)) / F.lit(float(2**53))
+    keyed = documents.select(
+        F.struct(*[F.col(f"`{c}`") for c in keep or ["doc_id", "source"]]).alias("row"),
+        F.col("source").cast("string").alias("source"),
+        word_count(F.col("text")).alias("size"),
+        (-F.log(uniform) / (clean_share(F.col("text")) if quality is None else quality)).alias("key"),
+        F.col("doc_id").alias("id"),
+        F.xxhash64("text").alias("digest"),
     )
-    keyed = keyed.withColumn("bucket", F.floor(F.log("key") * BUCKETS))
+    # Texts are measured once; all that follows reads these few columns.
+    keyed = saved(keyed.withColumn("bucket", F.floor(F.log("key") * BUCKETS)), "mix-keys")
 
     sums = saved(keyed.groupBy("source", "bucket").agg(F.sum("size").alias("size")), "mix-buckets")
     plan = targets(sums.groupBy("source").agg(F.sum("size").alias("source_size")), repeating_weights())
@@ -94,7 +97,7 @@ def mix_sources(documents: DataFrame, seed: int = 0, whole: bool = False) -> Dat
     edge = F.col("k.bucket") == F.col("c.bucket")
     columns = ["row", "k.size", "source_size", "target", "epochs", "rest"]
     sure = joined.where(~edge).select(*columns, F.when(F.col("k.bucket") < F.col("c.bucket"), F.col("size")).otherwise(0).alias("part"))
-    order = Window.partitionBy("c.source").orderBy("k.key", "row.doc_id", F.xxhash64("row.text"))
+    order = Window.partitionBy("c.source").orderBy("k.key", "k.id", "k.digest")
     before = F.col("c.before") + F.sum("k.size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("k.size")
     missing = F.greatest(F.lit(0), F.least(F.col("k.size"), F.col("rest") - before))
     if whole:
