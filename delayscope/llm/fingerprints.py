@@ -1,24 +1,29 @@
 """I-Match fingerprints of documents, as plain DataFrame expressions.
 
 A lexicon keeps the terms that neither nearly every document nor almost none
-has. A text's distinct lexicon terms are sorted and dealt over many randomised
-parts of the lexicon, and each part's terms get one hash. An edit changes only
-the hashes of the parts it touches, so the share of equal hashes tells how much
-two texts have in common. Long texts use finer parts, so that a part holds about one term.
+has. A text's distinct lexicon terms are sorted and dealt over randomised parts
+of the lexicon, and each part's terms get one hash. A few parts together hold
+every term, so any change of the lexicon terms shows. Many finer parts hold
+about one term each, more finely cut for long texts; an edit changes only those
+it touches, so the share of equal ones tells how much two texts have in common.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Share of all documents that a lexicon term occurs in.
 BAND = (0.002, 0.1)
-#: Terms are counted by hash slot, so the lexicon has a fixed size at any scale.
-SLOT_BITS = 18
+#: The lexicon is held in so many slots, to find a term quickly.
+SLOT_BITS = 16
 PARTS = 32
+#: Parts that together hold all terms, and their share in the likeness.
+WHOLE_PARTS, WHOLE_SHARE = 4, 0.1
 #: Documents per ordered bucket, and the most buckets.
-BUCKET_ROWS, MOST_BUCKETS = 2000, 4096
+BUCKET_ROWS, MOST_BUCKETS = 2000, 1 << 16
 
 
 def terms(text: Column) -> Column:
@@ -29,78 +34,85 @@ def terms(text: Column) -> Column:
 
 
 def _slot(term: Column) -> Column:
-    return F.shiftrightunsigned(term, 64 - SLOT_BITS)
+    return F.shiftrightunsigned(term, 64 - SLOT_BITS).cast("int")
 
 
-def lexicon(documents: DataFrame, band: tuple[float, float] = BAND) -> list[int]:
-    """The hash slots whose terms occur in a share of the documents within ``band``, as bits of 64-bit integers.
+def lexicon(documents: DataFrame, band: tuple[float, float] = BAND) -> list[list[int]]:
+    """The terms that occur in a share of the documents within ``band``, by slot.
 
-    Every document counts. At most ``2 ** SLOT_BITS`` bits reach the driver.
+    Every document counts. A term of the lexicon is in ``band[0]`` of the
+    documents at least, so there are at most ``1 / band[0]`` times as many as an
+    average document has distinct terms, however many documents there are.
     """
     n = documents.count()
-    slots = documents.select(F.explode(F.array_distinct(F.transform(terms(F.col("text")), _slot))).alias("slot"))
-    kept = slots.groupBy("slot").count().where(F.col("count").between(band[0] * n, band[1] * n))
-    words = kept.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits"))
-    out = [0] * (1 << (SLOT_BITS - 6))
-    for row in words.collect():
-        out[row.word] = row.bits
+    found = documents.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").count()
+    kept = found.where(F.col("count").between(band[0] * n, band[1] * n))
+    out: list[list[int]] = [[] for _ in range(1 << SLOT_BITS)]
+    for row in kept.groupBy(_slot(F.col("term")).alias("slot")).agg(F.sort_array(F.collect_list("term")).alias("terms")).collect():
+        out[row.slot] = row.terms
     return out
 
 
-def fingerprint(found: Column, bits: Column) -> Column:
-    """``(level, fine, coarse)`` of a text's terms: hashes of ``PARTS`` lexicon parts at two neighbouring levels.
+def fingerprint(found: Column, lexicon_terms: Column) -> Column:
+    """``(level, fine, coarse, whole)`` of a text's terms; 0 stands for a part without terms.
 
-    0 stands for a part without terms. ``coarse`` belongs to ``level``, ``fine`` to the next one.
+    ``coarse`` has ``PARTS`` parts at ``level``, and ``fine`` as many at the next
+    one. ``whole`` covers all terms. A text without lexicon terms uses all it has.
     """
 
     def in_lexicon(term):
-        slot = _slot(term)
-        word = F.element_at(bits, (F.shiftright(slot, 6) + 1).cast("int"))
-        return F.call_function("shiftright", word, slot.bitwiseAND(63).cast("int")).bitwiseAND(1) == 1
+        return F.array_contains(F.element_at(lexicon_terms, _slot(term) + 1), term)
+
+    return F.transform(F.array(F.filter(found, in_lexicon)), lambda kept: _parts(F.array_sort(F.when(F.size(kept) > 0, kept).otherwise(found))))[0]
 
-    return F.transform(F.array(F.filter(found, in_lexicon)), lambda kept: _parts(F.when(F.size(kept) > 0, kept).otherwise(found)))[0]
+
+def _hashes(sorted_terms: Column, parts: int, part_of) -> Column:
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(parts - 1)),
+        lambda part: F.aggregate(F.filter(sorted_terms, lambda t: part_of(t) == part), F.lit(0).cast("bigint"), lambda seed, t: F.xxhash64(seed, t)),
+    )
 
 
 def _parts(kept: Column) -> Column:
     level = F.greatest(F.lit(0), F.floor(F.log2(F.greatest(F.size(kept), F.lit(1)) / (PARTS / 2)))).cast("int")
 
-    def hashes(sorted_terms, step):
-        n_parts = F.lit(PARTS) * F.pow(F.lit(2.0), step).cast("bigint")
-        return F.transform(
-            F.sequence(F.lit(0), F.lit(PARTS - 1)),
-            lambda part: F.aggregate(
-                F.filter(sorted_terms, lambda t: F.pmod(t, n_parts) == part),
-                F.lit(0).cast("bigint"),
-                lambda seed, t: F.xxhash64(seed, t),
-            ),
-        )
-
-    chosen = F.array_sort(F.filter(kept, lambda t: F.pmod(t, F.lit(PARTS) * F.pow(F.lit(2.0), level).cast("bigint")) < PARTS))
+    def at_level(step):
+        return F.lit(PARTS) * F.pow(F.lit(2.0), step).cast("bigint")
+
     return F.transform(
-        F.array(F.struct(level.alias("level"), chosen.alias("chosen"))),
-        lambda x: F.struct(x["level"].alias("level"), hashes(x["chosen"], x["level"]).alias("coarse"), hashes(x["chosen"], x["level"] + 1).alias("fine")),
+        F.array(F.struct(level.alias("level"), kept.alias("all"), F.filter(kept, lambda t: F.pmod(t, at_level(level)) < PARTS).alias("chosen"))),
+        lambda x: F.struct(
+            x["level"].alias("level"),
+            _hashes(x["chosen"], PARTS, lambda t: F.pmod(t, at_level(x["level"]))).alias("coarse"),
+            _hashes(x["chosen"], PARTS, lambda t: F.pmod(t, at_level(x["level"] + 1))).alias("fine"),
+            _hashes(x["all"], WHOLE_PARTS, lambda t: F.pmod(F.shiftrightunsigned(t, 40), F.lit(WHOLE_PARTS))).alias("whole"),
+        ),
     )[0]
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of equal part hashes among those with terms, at a level both fingerprints have; 1 for two empty texts."""
+    """Share of equal part hashes among those with terms, at a level both fingerprints have; 1 for two empty texts.
+
+    The parts that hold all terms count for ``WHOLE_SHARE`` of it.
+    """
 
     def share(x, y):
         same = F.size(F.filter(F.zip_with(x, y, lambda p, q: (p == q) & (p != 0)), lambda e: e))
         filled = F.size(F.filter(x, lambda p: p != 0)) + F.size(F.filter(y, lambda q: q != 0))
         return F.when(filled == 0, F.lit(1.0)).otherwise(2.0 * same / filled)
 
-    return (
+    finer = (
         F.when(a["level"] == b["level"], share(F.concat(a["coarse"], a["fine"]), F.concat(b["coarse"], b["fine"])))
         .when(a["level"] == b["level"] + 1, share(a["coarse"], b["fine"]))
         .when(b["level"] == a["level"] + 1, share(a["fine"], b["coarse"]))
         .otherwise(F.lit(0.0))
     )
+    return (1 - WHOLE_SHARE) * finer + WHOLE_SHARE * share(a["whole"], b["whole"])
 
 
 def as_text(fp: Column) -> Column:
     """The fingerprint as one string: the level and 16 bits of each part hash."""
-    digits = F.transform(F.concat(fp["coarse"], fp["fine"]), lambda h: F.lpad(F.lower(F.hex(h.bitwiseAND(0xFFFF))), 4, "0"))
+    digits = F.transform(F.concat(fp["coarse"], fp["fine"], fp["whole"]), lambda h: F.lpad(F.lower(F.hex(h.bitwiseAND(0xFFFF))), 4, "0"))
     return F.concat(F.lpad(fp["level"].cast("string"), 2, "0"), F.lit(":"), F.array_join(digits, ""))
 
 
@@ -116,18 +128,22 @@ def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:
     found = documents.agg(F.percentile_approx("doc_id", [k / buckets for k in range(buckets)], 20 * buckets + 1000)).first()[0]
     least = documents.agg(F.min("doc_id")).first()[0]
     bounds = sorted({*(found or []), least if least is not None else 0})
-    edges = F.array(*[F.lit(b).cast("bigint") for b in bounds])
-    bucket = F.greatest(F.size(F.filter(edges, lambda b: b <= F.col("doc_id"))) - 1, F.lit(0))
+    # Looked up in two steps: the group of bounds, then the bound.
+    width = math.isqrt(len(bounds) - 1) + 1
+    groups = [bounds[k : k + width] for k in range(0, len(bounds), width)]
+    edges = F.from_json(F.lit(str(groups)), "array<array<bigint>>")
+    group = F.greatest(F.size(F.filter(F.array(*[F.lit(g[0]).cast("bigint") for g in groups]), lambda b: b <= F.col("doc_id"))), F.lit(1))
+    near = F.element_at(edges, F.col("group"))
+    own = (F.col("group") - 1) * width + F.greatest(F.size(F.filter(near, lambda b: b <= F.col("doc_id"))) - 1, F.lit(0))
     place = lambda b, copy: F.struct(b.cast("int").alias("bucket"), F.lit(copy).alias("copy"))
-    before = F.pmod(F.col("own") - 1, F.lit(len(bounds)))
-    head = F.array_contains(edges, F.col("doc_id"))
-    dealt = documents.withColumn("own", bucket).withColumn(
-        "at", F.explode(F.when(head, F.array(place(F.col("own"), False), place(before, True))).otherwise(F.array(place(F.col("own"), False))))
+    places = F.when(F.array_contains(near, F.col("doc_id")), F.array(place(F.col("own"), False), place(F.pmod(F.col("own") - 1, F.lit(len(bounds))), True)))
+    dealt = (
+        documents.withColumn("group", group).withColumn("own", own).withColumn("digest", F.xxhash64("text"))
+        .select(*documents.columns, "digest", F.inline(F.coalesce(places, F.array(place(F.col("own"), False)))))
     )
-    order = Window.partitionBy("at.bucket").orderBy("at.copy", "doc_id", F.xxhash64("text"))
-    for c in columns:
-        dealt = dealt.withColumn(f"next_{c}", F.lead(c).over(order))
-    return dealt.where("not at.copy").drop("own", "at")
+    # Plain columns, so that one shuffle serves all next values.
+    order = Window.partitionBy("bucket").orderBy("copy", "doc_id", "digest")
+    return dealt.withColumns({f"next_{c}": F.lead(c).over(order) for c in columns}).where("not copy").drop("bucket", "copy", "digest")
 
 
 def fingerprint_edits(documents: DataFrame) -> DataFrame:
@@ -139,14 +155,14 @@ def fingerprint_edits(documents: DataFrame) -> DataFrame:
     A null text is empty; an empty table gives no rows.
     """
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    bits = F.from_json(F.lit(str(lexicon(texts))), "array<bigint>")
-    own = texts.withColumn("terms", terms(F.col("text"))).withColumn("own", F.lit(0)).withColumn("print", fingerprint(F.col("terms"), bits)).drop("terms", "own")
+    by_slot = F.from_json(F.lit(str(lexicon(texts))), "array<array<bigint>>")
+    own = texts.withColumn("terms", terms(F.col("text"))).withColumn("own", F.lit(0)).withColumn("print", fingerprint(F.col("terms"), by_slot)).drop("terms", "own")
     both = with_next(own, ["text", "print"])
     both = both.withColumn("n_chars", F.length("text").cast("bigint"))
     quarter = F.floor(F.col("n_chars") / 4).cast("int")
     kept = F.substring(F.col("text"), F.lit(1), F.col("n_chars").cast("int") - quarter)
     both = both.withColumn("edited", F.concat(kept, F.substring(F.col("next_text"), F.lit(1), quarter)))
-    both = both.withColumn("edited_terms", terms(F.col("edited"))).withColumn("edited_print", fingerprint(F.col("edited_terms"), bits))
+    both = both.withColumn("edited_terms", terms(F.col("edited"))).withColumn("edited_print", fingerprint(F.col("edited_terms"), by_slot))
     return both.select(
         "doc_id",
         "n_chars",
