@@ -63,7 +63,12 @@ def fingerprint(found: Column, lexicon_terms: Column) -> Column:
     def in_lexicon(term):
         return F.array_contains(F.element_at(lexicon_terms, _slot(term) + 1), term)
 
-    return F.transform(F.array(F.filter(found, in_lexicon)), lambda kept: _parts(F.array_sort(F.when(F.size(kept) > 0, kept).otherwise(found))))[0]
+    return _let(F.filter(found, in_lexicon), lambda kept: _let(F.array_sort(F.when(F.size(kept) > 0, kept).otherwise(found)), _parts))
+
+
+def _let(value: Column, body) -> Column:
+    """``body`` of a value that is computed once, however often the body names it."""
+    return F.transform(F.array(value), body)[0]
 
 
 def _hashes(sorted_terms: Column, parts: int, part_of) -> Column:
@@ -76,18 +81,19 @@ def _hashes(sorted_terms: Column, parts: int, part_of) -> Column:
 def _parts(kept: Column) -> Column:
     level = F.greatest(F.lit(0), F.floor(F.log2(F.greatest(F.size(kept), F.lit(1)) / (PARTS / 2)))).cast("int")
 
-    def at_level(step):
-        return F.lit(PARTS) * F.pow(F.lit(2.0), step).cast("bigint")
-
-    return F.transform(
-        F.array(F.struct(level.alias("level"), kept.alias("all"), F.filter(kept, lambda t: F.pmod(t, at_level(level)) < PARTS).alias("chosen"))),
-        lambda x: F.struct(
-            x["level"].alias("level"),
-            _hashes(x["chosen"], PARTS, lambda t: F.pmod(t, at_level(x["level"]))).alias("coarse"),
-            _hashes(x["chosen"], PARTS, lambda t: F.pmod(t, at_level(x["level"] + 1))).alias("fine"),
-            _hashes(x["all"], WHOLE_PARTS, lambda t: F.pmod(F.shiftrightunsigned(t, 40), F.lit(WHOLE_PARTS))).alias("whole"),
-        ),
-    )[0]
+    def hashed(x):
+        chosen = F.filter(kept, lambda t: F.pmod(t, x["parts"]) < PARTS)
+        return _let(
+            chosen,
+            lambda terms: F.struct(
+                x["level"].alias("level"),
+                _hashes(terms, PARTS, lambda t: F.pmod(t, x["parts"])).alias("coarse"),
+                _hashes(terms, PARTS, lambda t: F.pmod(t, x["parts"] * 2)).alias("fine"),
+                _hashes(kept, WHOLE_PARTS, lambda t: F.pmod(F.shiftrightunsigned(t, 40), F.lit(WHOLE_PARTS))).alias("whole"),
+            ),
+        )
+
+    return _let(_let(level, lambda n: F.struct(n.alias("level"), (F.lit(PARTS) * F.pow(F.lit(2.0), n).cast("bigint")).alias("parts"))), hashed)
 
 
 def likeness(a: Column, b: Column) -> Column:

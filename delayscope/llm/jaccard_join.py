@@ -20,10 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delayscope.llm.words import SPACED, bounded_batches, hash_filter, mix, owners, pieces, ranges, saved, split_words, spread
+from delayscope.llm.words import SPACED, bounded_batches, has_bit, hash_filter, key_bits, mix, owners, pieces, ranges, saved, split_words, spread
 from delayscope.operators.components import connected_components
 
 TILE_ROWS = 1024
@@ -104,7 +105,23 @@ def _class_ids(at: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     return mix(running[at[1:]] - running[at[:-1]] + np.diff(at).astype(np.uint64)).view(np.int64)
 
 
-def _summaries(width: int, num: int, den: int):
+def _classes(width: int):
+    """Each row's set size and class; rows with equal sets are of one class."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            at, shingles = shingle_sets(batch.column("text"), width)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("ref"), pa.array(np.diff(at)), pa.array(_class_ids(at, shingles))],
+                names=["doc_id", "ref", "n_shingles", "class_id"],
+            )
+
+    return run
+
+
+def _part_keys(width: int, num: int, den: int, shared: Broadcast | None = None):
+    """The part keys of each class that a task meets, or only those that may be ``shared``."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in pieces(batches, "text"):
@@ -117,12 +134,12 @@ def _summaries(width: int, num: int, den: int):
                 fresh = sizes[i] > 0 and name not in seen
                 keys.append(part_keys(shingles[at[i] : at[i + 1]], bands, num, den) if fresh else np.zeros(0, np.uint64))
                 seen.add(name)
-            bounds = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
-            flat = pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("ref"), pa.array(sizes), pa.array(ids), pa.ListArray.from_arrays(pa.array(bounds), flat)],
-                names=["doc_id", "ref", "n_shingles", "class_id", "keys"],
-            )
+            owner = np.repeat(ids, [len(k) for k in keys])
+            flat = np.concatenate([np.zeros(0, np.uint64), *keys])
+            if shared is not None:
+                kept = has_bit(shared.value, flat)
+                owner, flat = owner[kept], flat[kept]
+            yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(flat.view(np.int64))], names=["class_id", "key"])
 
     return run
 
@@ -265,19 +282,16 @@ def _grouped(documents: DataFrame, width: int, percent: int) -> DataFrame:
     bounded_batches(documents.sparkSession)
     num, den = percent, 100
     texts = spread(documents, "doc_id", "text").withColumn("ref", _reference())
-    summaries = texts.mapInArrow(
-        _summaries(width, num, den),
-        "doc_id bigint, ref bigint, n_shingles bigint, class_id bigint, keys array<bigint>",
-    )
-    # The keys are several times as large as the rest, so they are made again rather than stored.
-    rows = saved(summaries.drop("keys"), "shingle-classes")
+    rows = saved(texts.mapInArrow(_classes(width), "doc_id bigint, ref bigint, n_shingles bigint, class_id bigint"), "shingle-classes")
 
     # Classes that agree on a part, each tied to the smallest class with that part.
     # The smallest is found by an aggregation, which combines a frequent part's classes before the shuffle.
-    parts = summaries.select("class_id", F.explode("keys").alias("key"))
+    # The parts are several times as large as the rest, so they are made again rather than stored.
+    parts = texts.select("text").mapInArrow(_part_keys(width, num, den), "class_id bigint, key bigint")
     ends = parts.groupBy("key").agg(F.min("class_id").alias("least"), F.max("class_id").alias("greatest"))
     shared = saved(ends.where("least < greatest").select("key", "least"), "shared-parts")
-    tied = parts.where(hash_filter(shared, "key")(F.col("key"))).join(shared, "key").where("class_id <> least")
+    again = texts.select("text").mapInArrow(_part_keys(width, num, den, key_bits(shared, F.col("key"))), "class_id bigint, key bigint")
+    tied = again.join(shared, "key").where("class_id <> least")
     ties = saved(tied.select(F.col("class_id").alias("src"), F.col("least").alias("dst")).distinct(), "shingle-ties")
     ends = ties.select(F.col("src").alias("node")).union(ties.select(F.col("dst").alias("node")))
     blocks = connected_components(ends, ties)

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from delayscope.session import fresh_dir
 
 #: Text bytes handled at once; a longer single text is handled alone.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 5
@@ -170,9 +169,9 @@ def hash_filter(keys: DataFrame, column: str) -> Callable[[Column], Column]:
     """
     shared = key_bits(keys, F.xxhash64(F.col(column)))
 
-    @F.pandas_udf("boolean")
-    def held(hashed: pd.Series) -> pd.Series:
-        return pd.Series(has_bit(shared.value, hashed.to_numpy(np.int64)))
+    @F.arrow_udf("boolean")
+    def held(hashed: pa.Array) -> pa.Array:
+        return pa.array(has_bit(shared.value, hashed.to_numpy()))
 
     return lambda key: held(F.xxhash64(key))
 
