@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from delayscope.llm.words import ranges, segment_hashes, text_bytes
 
 #: Distinct pieces kept by a task before it starts over, which bounds its memory.
-CACHED_PIECES = 2_000_000
+CACHED_PIECES = 500_000
 
 # No cut before white space, or before a byte that may begin non-ASCII white space.
 _SAFE = np.ones(256, bool)

@@ -80,6 +80,8 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, size: int = PIECE_BYT
             last = max(first + 1, int(np.searchsorted(at, at[first] + size, side="right")) - 1)
             yield batch.slice(first, last - first)
             first = last
+    # A worker process serves later tasks too; what this one no longer needs goes back.
+    pa.default_memory_pool().release_unused()
 
 
 def segment_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
