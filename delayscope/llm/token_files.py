@@ -66,6 +66,8 @@ def _joined(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # All texts are encoded by now, and workers live on into later jobs.
+    _encoders.clear()
     total = np.zeros(0, np.int64)
     for batch in pieces_of_ids(batches):
         n = np.bincount(_joined(batch)[1], minlength=len(total))
