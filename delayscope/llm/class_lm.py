@@ -2,9 +2,15 @@
 
 Words are grouped into classes so that a class predicts the next one well. The
 probability of a word is that of its class after the class before it, times
-that of the word within its class. The most frequent words are clustered one
-by one; all others are clustered by a hash of their ending and share what is
-left by their counts, which come from all training texts.
+that of the word within its class.
+
+1. The most frequent words, and groups of all others with the same ending, are
+   exchanged between classes one at a time. This gives every word a first class.
+2. Every training word is counted with the classes before it, and exchange
+   sweeps over these counts move each word to the class that suits it best. The
+   counts are then taken anew with the classes found.
+
+Only words that training never saw keep the class of their ending.
 """
 
 from __future__ import annotations
@@ -12,19 +18,25 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delayscope.llm.words import SPACED, bounded_batches, owners, pieces, saved, segment_hashes, split_words, spread
 
-#: Words with a symbol of their own, symbols for the endings of all other words, and classes.
+#: Words with a symbol of their own in the first step, symbols for the endings of all other words, and classes.
 OWN_SYMBOLS = 1000
 ENDINGS = 500
 CLASSES = 48
 SYMBOLS = 1 + OWN_SYMBOLS + ENDINGS  # symbol 0 is the end of a text
-#: Counts that every task holds, most frequent words first; those of all other words are joined.
+#: Words whose count and class every task holds, most frequent first; those of all other words are joined.
+#: As the word before, one of the others counts with the class of its ending.
 HELD_COUNTS = 1 << 18
+#: Times the words are counted with the classes before them, and sweeps after each count. A sweep moves every other word.
+COUNTS, SWEEPS = 2, 4
+#: Stands for the end of a text among hashed words.
+END = 0
 PIECE = 4 << 20
 
 
@@ -136,45 +148,169 @@ def exchange_classes(pairs: np.ndarray, n_classes: int = CLASSES, sweeps: int =
     return of
 
 
-def symbol_scores(pairs: np.ndarray, of: np.ndarray, n_classes: int = CLASSES) -> np.ndarray:
-    """``scores[a, b]``: log10 probability of symbol ``b`` after a symbol of class ``a``."""
-    member = np.eye(n_classes)[of]
-    table, counts = member.T @ pairs @ member, pairs.sum(axis=0).astype(np.float64)
-    used = member.sum(axis=0) > 0
-    prior = (table.sum(axis=0) + 0.5) * used
-    prior /= prior.sum()
-    move = (table + prior) / (table.sum(axis=1, keepdims=True) + 1)
-    within = (counts + 0.5) / (member.T @ (counts + 0.5))[of]
-    return np.log10(move[:, of]) + np.log10(within)
+class Lookup:
+    """Count and class of the words that every task holds, and the class of every ending."""
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray, classes: np.ndarray, ending_classes: np.ndarray, ahead: np.ndarray | None = None):
+        """``words`` are sorted. ``ahead`` are their classes as the word before another, if they differ."""
+        self.words, self.counts, self.classes, self.ending_classes = words, counts, classes, ending_classes
+        self.ahead = classes if ahead is None else ahead
+
+    def find(self, words: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, ...]:
+        """``(held, counts, classes, ahead)`` of words; one that is not held has a count of 0 and its ending's class."""
+        near = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        held, other = self.words[near] == words, self.ending_classes[endings]
+        return held, np.where(held, self.counts[near], 0), np.where(held, self.classes[near], other), np.where(held, self.ahead[near], other)
+
+    def line(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """``(at, words, held, counts, classes, before)`` of all tokens, ends included; ``before`` is the class ahead of each."""
+        at, words, endings = _words(texts)
+        words, endings = _with_ends(at, words), _with_ends(at, endings)
+        held, counts, classes, ahead = self.find(words, endings)
+        before = np.append(self.find(np.array([END]), np.array([0]))[3], ahead[:-1])
+        return at + np.arange(len(at)), words, held, counts, classes, before
+
+
+def _contexts(lookup):
+    """How often each word follows each class, summed within a task as far as memory allows."""
+
+    def summed(parts):
+        words, classes, before, n = (np.concatenate(x) for x in zip(*parts))
+        distinct, first, which = np.unique(words, return_index=True, return_inverse=True)
+        pair, at = np.unique(which * CLASSES + before, return_inverse=True)
+        word = pair // CLASSES
+        return distinct[word], classes[first][word], pair % CLASSES, np.bincount(at, n, len(pair)).astype(np.int64)
+
+    def batch_of(parts):
+        word, own, before, n = summed(parts)
+        columns = [pa.array(word), pa.array(own.astype(np.int32)), pa.array(before.astype(np.int32)), pa.array(n)]
+        return pa.RecordBatch.from_arrays(columns, names=["word", "class", "before", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for batch in pieces(batches, "text", PIECE):
+            _, words, _, _, classes, before = lookup.value.line(batch.column("text"))
+            parts.append(summed([(words, classes, before.astype(np.int64), np.ones(len(words)))]))
+            if sum(len(p[0]) for p in parts) > 2_000_000:
+                yield batch_of(parts)
+                parts = []
+        if parts:
+            yield batch_of(parts)
+
+    return run
 
 
-def _score(model):
+def better_classes(
+    owner: np.ndarray, before: np.ndarray, n: np.ndarray, classes: np.ndarray, table: np.ndarray
+) -> np.ndarray:
+    """The class of each word that raises the likelihood most, all other words staying where they are.
+
+    Word ``owner[i]`` follows class ``before[i]`` ``n[i]`` times, and
+    ``table[a, b]`` counts words of class ``b`` after class ``a``.
+    """
+    n_classes = table.shape[1]
+    rows = np.arange(len(classes))
+    own = classes[owner]
+    total = np.bincount(owner, n, len(classes))
+    # The word leaves its class before it is tried in each.
+    left = table[before]
+    left[np.arange(len(owner)), own] -= n
+    change = _h(left + n[:, None]) - _h(left)
+    starts = np.searchsorted(owner, rows)
+    gain = np.add.reduceat(change, starts, axis=0)
+    sizes = np.broadcast_to(table.sum(axis=0), (len(classes), n_classes)).copy()
+    sizes[rows, classes] -= total
+    gain -= _h(sizes + total[:, None]) - _h(sizes)
+    best = gain.argmax(axis=1)
+    return np.where(gain[rows, best] > gain[rows, classes] + 1e-9, best, classes)
+
+
+def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(owner, before, n)`` of the class counts of a batch of words."""
+    lists = batch.column("before")
+    counts = lists.value_lengths().to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(len(lists)), counts), lists.flatten().to_numpy(), batch.column("n").flatten().to_numpy().astype(np.float64)
+
+
+def _sweep(table: np.ndarray, turn: int):
+    """Moves the words whose hash is even or odd, by turns, so that words which move at once seldom meet."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            classes = batch.column("class").to_numpy().astype(np.int64)
+            moving = (batch.column("word").to_numpy() & 1) == turn % 2
+            chosen = batch.filter(pa.array(moving))
+            if chosen.num_rows:
+                classes[moving] = better_classes(*_flat(chosen), classes[moving], table)
+            yield batch.set_column(batch.schema.get_field_index("class"), "class", pa.array(classes.astype(np.int32)))
+
+    return run
+
+
+def _table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(CLASSES * CLASSES)
+    for batch in batches:
+        owner, before, n = _flat(batch)
+        total += np.bincount(before * CLASSES + batch.column("class").to_numpy()[owner], n, len(total))
+    pair = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total[pair].astype(np.int64))], names=["pair", "n"])
+
+
+def class_table(words: DataFrame) -> np.ndarray:
+    """How often a word of each class follows each class; a table of fixed size."""
+    found = words.mapInArrow(_table, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow().to_pandas()
+    table = np.zeros(CLASSES * CLASSES)
+    table[found["pair"].to_numpy(np.int64)] = found["n"]
+    return table.reshape(CLASSES, CLASSES)
+
+
+def cluster_words(texts: DataFrame, lookup: Lookup) -> DataFrame:
+    """All words of the texts with their ``class``, the classes ``before`` them and how often (``n``)."""
+    shared = texts.sparkSession.sparkContext.broadcast(lookup)
+    counted = texts.mapInArrow(_contexts(shared), "word bigint, class int, before int, n bigint")
+    # Both groupings use the one shuffle by word. No word has more rows than there are classes.
+    pairs = counted.repartition("word").groupBy("word", "before").agg(F.first("class").alias("class"), F.sum("n").alias("n"))
+    grouped = pairs.groupBy("word").agg(F.first("class").alias("class"), F.collect_list(F.struct("before", "n")).alias("seen"))
+    words = saved(grouped.select("word", "class", F.col("seen.before").alias("before"), F.col("seen.n").alias("n")), "word-classes", "zstd")
+    for turn in range(SWEEPS):
+        words = saved(words.mapInArrow(_sweep(class_table(words), turn), words.schema), "word-classes", "zstd")
+    return words
+
+
+def move_logs(table: np.ndarray, sizes: pd.DataFrame) -> np.ndarray:
+    """``logs[a, b]``: log10 probability of class ``b`` after class ``a``, over the smoothed count of all words of ``b``.
+
+    A word of ``b`` adds the logarithm of its own count and a half. Half a
+    count in each class is left for words that training never saw.
+    """
+    prior = (table.sum(axis=0) + 0.5) / (table.sum() + 0.5 * len(table))
+    smoothed = np.full(len(table), 0.5)
+    smoothed[sizes["class"].to_numpy(np.int64)] += sizes["n"].to_numpy(np.float64) + 0.5 * sizes["words"].to_numpy(np.float64)
+    return np.log10((table + prior) / (table.sum(axis=1, keepdims=True) + 1)) - np.log10(smoothed)
+
+
+def _score(lookup, moves: np.ndarray):
+    """Sums over the tokens whose counts are held, and the other words with the class before and the ending's class."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = model.value
         for batch in pieces(batches, "text", 2 << 20):
-            at, words, endings = _words(batch.column("text"))
-            symbols = _symbols(words, endings, m["own"])
-            line = _with_ends(at, symbols)
-            path = m["scores"][m["classes"][np.append(0, line[:-1])], line]
-            line_at = at + np.arange(len(at))
-            near = np.minimum(np.searchsorted(m["held"], words), max(0, len(m["held"]) - 1))
-            held = m["held"][near] == words if len(m["held"]) else np.zeros(len(words), bool)
-            count_log = np.where(held, m["held_log"][near], 0.0) if len(m["held"]) else np.zeros(len(words))
-            rare = symbols > OWN_SYMBOLS
-            inside = np.where(rare, count_log - m["ending_log"][endings], 0.0)
+            at, words, held, counts, classes, before = lookup.value.line(batch.column("text"))
+            count_log = np.where(held, np.log10(counts + 0.5), 0.0)
             doc = owners(at)
             total = lambda x, of=doc: np.bincount(of, x, batch.num_rows)
             tail = np.flatnonzero(~held)
-            tail_at = pa.array(np.searchsorted(tail, at).astype(np.int32))
+            others = pa.StructArray.from_arrays(
+                [pa.array(words[tail]), pa.array(before[tail].astype(np.int32)), pa.array(classes[tail].astype(np.int32))], names=["word", "before", "ending_class"]
+            )
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     batch.column("row"),
-                    pa.array(np.diff(at) + 1),
-                    pa.array(total(held).astype(np.int64)),
+                    pa.array(np.diff(at)),
+                    pa.array(total(held & (counts > 0)).astype(np.int64)),
                     pa.array(total(count_log)),
-                    pa.array(total(path, owners(line_at)) + total(inside)),
-                    pa.ListArray.from_arrays(tail_at, pa.array(words[tail])),
+                    pa.array(total(np.where(held, moves[before, classes] + count_log, 0.0))),
+                    pa.ListArray.from_arrays(pa.array(np.searchsorted(tail, at).astype(np.int32)), others),
                 ],
                 names=["doc_id", "row", "n_tokens", "n_held", "base", "score", "tail"],
             )
@@ -211,46 +347,48 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
         held_steps.append(s)
     lowest = held_steps[-1] if held_steps else 10**6
     held = vocabulary.where(step >= lowest).toArrow().to_pandas().sort_values(["n", "word"], ascending=[False, True])
-    endings = vocabulary.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("k")).toArrow().to_pandas()
-
-    own = held.head(OWN_SYMBOLS)
-    own_words = np.sort(own["word"].to_numpy(np.int64))
-    n_in, k_in = np.zeros(ENDINGS), np.zeros(ENDINGS)
-    n_in[endings["ending"]], k_in[endings["ending"]] = endings["n"], endings["k"]
-    np.subtract.at(n_in, own["ending"].to_numpy(np.int64), own["n"].to_numpy(np.float64))
-    np.subtract.at(k_in, own["ending"].to_numpy(np.int64), 1)
 
+    own_words = np.sort(held["word"].head(OWN_SYMBOLS).to_numpy(np.int64))
     shared = spark.sparkContext.broadcast(own_words)
     found = texts.mapInArrow(_pairs(shared), "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     pairs = np.zeros(SYMBOLS * SYMBOLS, np.int64)
     pairs[found["pair"].to_numpy(np.int64)] = found["n"]
-    pairs = pairs.reshape(SYMBOLS, SYMBOLS)
-    classes = exchange_classes(pairs)
-    held = held.sort_values("word")
-    model = spark.sparkContext.broadcast(
-        {
-            "own": own_words,
-            "classes": classes,
-            "scores": symbol_scores(pairs, classes),
-            "held": held["word"].to_numpy(np.int64),
-            "held_log": np.log10(held["n"].to_numpy(np.float64) + 0.5),
-            "ending_log": np.log10(n_in + 0.5 * (k_in + 1)),
-        }
-    )
+    classes = exchange_classes(pairs.reshape(SYMBOLS, SYMBOLS))
+
+    # The first classes are those of the symbols; every count with them leads to better ones.
+    held = pd.concat([held, pd.DataFrame({"word": [END], "ending": [0], "n": [ends]})]).sort_values("word")
+    words, counts = held["word"].to_numpy(np.int64), held["n"].to_numpy(np.int64)
+    symbols = np.where(words == END, 0, _symbols(words, held["ending"].to_numpy(np.int64), own_words))
+    found_classes, ending_classes = classes[symbols], classes[1 + OWN_SYMBOLS :]
+    for _ in range(COUNTS):
+        ahead = found_classes
+        clustered = cluster_words(texts, Lookup(words, counts, ahead, ending_classes))
+        n = F.aggregate("n", F.lit(0).cast("bigint"), lambda a, b: a + b)
+        classed = clustered.select("word", "class", n.alias("n"))
+        known = classed.where((step >= lowest) | (F.col("word") == END)).toArrow().to_pandas().set_index("word")["class"]
+        found_classes = known.reindex(words).fillna(0).to_numpy(np.int64)
+    sizes = classed.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow().to_pandas()
+    moves = move_logs(class_table(clustered), sizes)
+
+    lookup = spark.sparkContext.broadcast(Lookup(words, counts, found_classes, ending_classes, ahead))
     rows = spread(documents, "doc_id", "text").withColumn("row", F.monotonically_increasing_id())
-    schema = "doc_id bigint, row bigint, n_tokens bigint, n_held bigint, base double, score double, tail array<bigint>"
-    scored = saved(rows.mapInArrow(_score(model), schema), "text-scores")
-    tail = scored.select("row", F.explode("tail").alias("word")).join(vocabulary.where(step < lowest), "word", "left")
-    count = F.coalesce("n", F.lit(0))
-    tail = tail.groupBy("row").agg(F.sum(F.log10(count + 0.5)).alias("tail_log"), F.count("n").alias("tail_known"))
+    schema = (
+        "doc_id bigint, row bigint, n_tokens bigint, n_held bigint, base double, score double, "
+        "tail array<struct<word:bigint,before:int,ending_class:int>>"
+    )
+    scored = saved(rows.mapInArrow(_score(lookup, moves), schema), "text-scores")
+    moved = spark.createDataFrame([(a, b, float(x)) for (a, b), x in np.ndenumerate(moves)], "before int, class int, move double")
+    tail = scored.select("row", F.inline("tail")).join(classed.where(step < lowest), "word", "left")
+    tail = tail.withColumn("class", F.coalesce("class", "ending_class")).join(F.broadcast(moved), ["before", "class"])
+    count_log = F.log10(F.coalesce("n", F.lit(0)) + 0.5)
+    tail = tail.groupBy("row").agg(F.sum(count_log).alias("tail_log"), F.sum("move").alias("tail_moves"), F.count("n").alias("tail_known"))
     rest = F.coalesce("tail_log", F.lit(0.0))
-    end_log = F.lit(float(np.log10(ends + 0.5)))
     whole = F.lit(float(np.log10(n_tokens + 0.5 * (n_distinct + 1))))
     return scored.join(tail, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_held") + F.coalesce("tail_known", F.lit(0)) + F.lit(int(ends > 0))).alias("n_known"),
+        (F.col("n_held") + F.coalesce("tail_known", F.lit(0))).alias("n_known"),
         F.lit(n_tokens).cast("bigint").alias("train_tokens"),
-        (F.col("base") + rest + end_log - F.col("n_tokens") * whole).alias("base_score"),
-        (F.col("score") + rest).alias("score"),
+        (F.col("base") + rest - F.col("n_tokens") * whole).alias("base_score"),
+        (F.col("score") + rest + F.coalesce("tail_moves", F.lit(0.0))).alias("score"),
     )

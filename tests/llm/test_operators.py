@@ -1,5 +1,6 @@
 """Each text operator against a plain restatement, an exact round trip or held-out accuracy, on small rows with odd ones."""
 
+import collections
 import hashlib
 import os
 import random
@@ -140,6 +141,36 @@ def test_class_model_beats_word_frequencies(documents):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_base_scores_equal_a_plain_count(spark, documents, monkeypatch):
+    monkeypatch.setattr(class_lm, "HELD_COUNTS", 100)
+    counts = collections.Counter()
+    for doc_id, text, *_ in made_up_rows():
+        if doc_id is not None and doc_id % 5 != 1:
+            counts.update([*words_of(text), None])
+    texts = {r[0]: r[1] for r in made_up_rows()}
+    smoothed = counts.total() + 0.5 * (len(counts) + 1)
+    for r in class_lm.score_texts(documents, documents.where("doc_id % 5 <> 1")).collect():
+        tokens = [*words_of(texts[r.doc_id]), None]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(t in counts for t in tokens), counts.total())
+        assert r.base_score == pytest.approx(sum(np.log10((counts[t] + 0.5) / smoothed) for t in tokens))
+        assert r.score < 0
+    empty = class_lm.score_texts(documents, documents.limit(0)).collect()
+    assert len(empty) == len(texts) + 1 and {r.n_known for r in empty} == {0}
+
+
+def test_every_word_joins_the_class_of_its_neighbours(spark):
+    # Nouns follow "the", verbs follow "to". All are made up, and most have no symbol of their own.
+    rng = random.Random(2)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(7))
+    nouns, verbs = [word() for _ in range(1500)], [word() for _ in range(1500)]
+    lines = [(i, " ".join(f"the {rng.choice(nouns)} to {rng.choice(verbs)}" for _ in range(20))) for i in range(500)]
+    tests = [(1000, " ".join(f"the {n} to {v}" for n, v in zip(nouns, verbs))), (1001, " ".join(f"the {v} to {n}" for n, v in zip(nouns, verbs)))]
+    training = spark.createDataFrame(lines, "doc_id long, text string")
+    right, wrong = class_lm.score_texts(spark.createDataFrame(tests, "doc_id long, text string"), training).orderBy("doc_id").collect()
+    assert right.base_score == pytest.approx(wrong.base_score)
+    assert right.score > right.base_score and right.score > wrong.score + 1500
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(1)
     clean = [(2 * i, " ".join(rng.choice(["the", "river", "ran", "by", "old", "mill"]) + rng.choice(["", "s"]) for _ in range(60)), 1) for i in range(60)]
