@@ -34,7 +34,10 @@ SYMBOLS = 1 + OWN_SYMBOLS + ENDINGS  # symbol 0 is the end of a text
 #: As the word before, one of the others counts with the class of its ending.
 HELD_COUNTS = 1 << 18
 #: Times the words are counted with the classes before them, and sweeps after each count. A sweep moves every other word.
-COUNTS, SWEEPS = 2, 4
+COUNTS, SWEEPS = 2, 2
+#: A word moves only if that raises the log likelihood by more than it costs to name a class. Rare words
+#: would otherwise follow the few places where they happen to stand.
+MOVE_COST = float(np.log(CLASSES))
 #: Stands for the end of a text among hashed words.
 END = 0
 PIECE = 4 << 20
@@ -188,10 +191,10 @@ def _contexts(lookup):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
-        for batch in pieces(batches, "text", PIECE):
+        for batch in pieces(batches, "text", PIECE // 4):
             _, words, _, _, classes, before = lookup.value.line(batch.column("text"))
             parts.append(summed([(words, classes, before.astype(np.int64), np.ones(len(words)))]))
-            if sum(len(p[0]) for p in parts) > 2_000_000:
+            if sum(len(p[0]) for p in parts) > 400_000:
                 yield batch_of(parts)
                 parts = []
         if parts:
@@ -203,7 +206,7 @@ def _contexts(lookup):
 def better_classes(
     owner: np.ndarray, before: np.ndarray, n: np.ndarray, classes: np.ndarray, table: np.ndarray
 ) -> np.ndarray:
-    """The class of each word that raises the likelihood most, all other words staying where they are.
+    """The class of each word that raises the likelihood most and by ``MOVE_COST``, all other words staying where they are.
 
     Word ``owner[i]`` follows class ``before[i]`` ``n[i]`` times, and
     ``table[a, b]`` counts words of class ``b`` after class ``a``.
@@ -222,7 +225,7 @@ def better_classes(
     sizes[rows, classes] -= total
     gain -= _h(sizes + total[:, None]) - _h(sizes)
     best = gain.argmax(axis=1)
-    return np.where(gain[rows, best] > gain[rows, classes] + 1e-9, best, classes)
+    return np.where(gain[rows, best] > gain[rows, classes] + MOVE_COST, best, classes)
 
 
 def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
