@@ -13,10 +13,14 @@ from delayscope.session import fresh_dir, fresh_name
 from delayscope.sources.tables import read_delay_stats
 
 
+def upper_code(code: str = "airport_code"):
+    """The code without spaces around it and with ASCII letters in upper case."""
+    return F.translate(F.trim(code), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+
+
 def clean_code(code: str = "airport_code"):
-    """The code without spaces around it and with ASCII letters in upper case; NULL if nothing is left."""
-    lower, upper = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return F.nullif(F.translate(F.trim(code), lower, upper), F.lit(""))
+    """The same, but NULL if nothing is left."""
+    return F.nullif(upper_code(code), F.lit(""))
 
 
 def unusable(rows: DataFrame) -> DataFrame:

@@ -71,3 +71,11 @@ def test_unregistered_partition_is_invisible_until_repair(spark, sf001):
     assert spark.table(name).count() == stored.count()
     assert maintenance.repair(spark, name, root, stored).count() == 0
     assert spark.table(name).count() == stored.count()
+
+
+def test_airport_correlations_do_not_depend_on_blocks(spark, odd, monkeypatch):
+    from delayscope.plans import drivers
+    from tests.compare import assert_same
+
+    monkeypatch.setattr(drivers, "BLOCK", 8)
+    assert_same(drivers.airport_delay_correlations(spark, odd), odd, drivers.AIRPORT_DELAY_CORRELATIONS_SQL)

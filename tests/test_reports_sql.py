@@ -2,7 +2,7 @@
 
 import pytest
 
-from delayscope.plans import airports, carriers, kpis, quality, reports, trends
+from delayscope.plans import airports, carriers, drivers, kpis, quality, reports, trends
 from tests.compare import assert_same
 
 CASES = [
@@ -47,6 +47,8 @@ CASES = [
     ("consistency_check", quality.consistency_check, quality.CONSISTENCY_CHECK_SQL, False),
     ("invalid_period_rows", quality.invalid_period_rows, quality.INVALID_PERIOD_ROWS_SQL, False),
     ("partition_quality_summary", quality.partition_quality_summary, quality.PARTITION_QUALITY_SUMMARY_SQL, False),
+    ("delay_rate_change_drivers", drivers.delay_rate_change_drivers, drivers.DELAY_RATE_CHANGE_DRIVERS_SQL, False),
+    ("airport_delay_correlations", drivers.airport_delay_correlations, drivers.AIRPORT_DELAY_CORRELATIONS_SQL, False),
     ("airport_code_conflicts", quality.airport_code_conflicts, quality.AIRPORT_CODE_CONFLICTS_SQL, False),
 ]
 
