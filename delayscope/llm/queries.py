@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 import numpy as np
@@ -10,11 +11,12 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delayscope.llm import class_lm, decontaminate, divergence, fingerprints, jaccard_join, language, mixture, page_text, quality, repeats, token_files, whitening
+from delayscope.llm import class_lm, decontaminate, divergence, fingerprints, jaccard_join, language, mixture, page_text, quality, repeats, secrets, token_files, whitening
 from delayscope.llm.words import saved
 from delayscope.session import fresh_dir
 from delayscope.sources.tables import table_path
 
+LOG = logging.getLogger(__name__)
 TOKENIZER = "byte_bpe_50k.json"
 
 
@@ -46,6 +48,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, tokens and private keys in all documents, judged by a forest learnt from reviewed findings.
+
+    A fifth of the reviewed findings is left out of training. How often the
+    forest agrees with them is written to a table in the shared folder and logged.
+    """
+    reviewed = read(spark, folder, "reviewed_findings")
+    model = secrets.fit(reviewed.where(~secrets.held_out()))
+    measured = saved(secrets.agreement(reviewed.where(secrets.held_out()), model), "secret-agreement").first()
+    LOG.info("agrees with %s of %d reviewed findings left out of training", measured.agreement, measured.findings)
+    return secrets.scan(read(spark, folder, "documents"), model)
+
+
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities of all documents under a class model learnt from four fifths of them."""
     documents = read(spark, folder, "documents")
