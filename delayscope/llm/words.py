@@ -126,8 +126,9 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def bounded_batches(spark: SparkSession) -> None:
-    """Sends a thousand texts at a time to Python, so that long ones do not add up in a worker's memory."""
+    """Sends a thousand texts or 4 MB at a time to Python, so that long ones do not add up in memory."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
 
 
 def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
