@@ -144,14 +144,17 @@ def _part_keys(width: int, num: int, den: int, shared: Broadcast | None = None):
     return run
 
 
-def _sets(width: int):
+def _sets(width: int, chosen: Broadcast):
+    """The shingles of each row that may be ``chosen``; the join behind this decides."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
+        likely = (batch.filter(pa.array(has_bit(chosen.value, batch.column("ref").to_numpy()))) for batch in batches)
+        for batch in pieces(likely, "text"):
             at, shingles = shingle_sets(batch.column("text"), width)
             data = [shingles[a:b].tobytes() for a, b in zip(at[:-1], at[1:])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(_class_ids(at, shingles)), batch.column("block"), batch.column("n_tiles"), pa.array(np.diff(at)), pa.array(data, pa.binary())],
-                names=["class_id", "block", "n_tiles", "size", "shingles"],
+                [batch.column("ref"), pa.array(_class_ids(at, shingles)), pa.array(np.diff(at)), pa.array(data, pa.binary())],
+                names=["ref", "class_id", "size", "shingles"],
             )
 
     return run
@@ -219,8 +222,7 @@ def _tile_pairs(members: DataFrame, num: int, den: int) -> DataFrame:
     """
     band = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(den / num)) + F.lit(1e-9)).cast("int")
     tile = F.pmod(F.xxhash64("class_id"), F.col("n_tiles")).cast("int")
-    one = members.where("n_tiles = 1").withColumns({"side": F.lit(0), "pair": F.lit("")})
-    cut = members.where("n_tiles > 1").withColumns({"band": band, "tile": tile})
+    alone = F.col("n_tiles") == 1
     others = F.sequence(F.lit(0), F.col("n_tiles").cast("int") - 1)
 
     def name(low_band, low, high_band, high):
@@ -232,9 +234,9 @@ def _tile_pairs(members: DataFrame, num: int, den: int) -> DataFrame:
         F.transform(others, lambda o: name(b, t, b + 1, o)),
         F.transform(others, lambda o: name(b - 1, o, b, t)),
     )
-    cut = cut.withColumn("pair", F.explode(pairs)).withColumn("side", b * F.col("n_tiles").cast("int") + t)
-    columns = ["block", "pair", "side", "class_id", "shingles"]
-    return one.select(columns).union(cut.select(columns))
+    side = F.when(alone, 0).otherwise(b * F.col("n_tiles").cast("int") + t)
+    pair = F.explode(F.when(alone, F.array(F.lit(""))).otherwise(pairs))
+    return members.withColumns({"band": band, "tile": tile}).select("block", pair.alias("pair"), side.alias("side"), "class_id", "shingles")
 
 
 def _reference() -> Column:
@@ -302,12 +304,9 @@ def _grouped(documents: DataFrame, width: int, percent: int) -> DataFrame:
     nonempty = rows.where("n_shingles > 0")
     firsts = saved(nonempty.groupBy("class_id").agg(F.min("doc_id").alias("first_id"), _first("doc_id").alias("ref"), F.count("*").alias("n")), "class-firsts")
     chosen = saved(blocks.join(firsts, "class_id").select("ref", "block", "n_tiles"), "class-texts")
-    sets = (
-        texts.where(hash_filter(chosen, "ref")(F.col("ref")))
-        .join(chosen, "ref")
-        .select("text", "block", "n_tiles")
-        .mapInArrow(_sets(width), "class_id bigint, block bigint, n_tiles bigint, size bigint, shingles binary")
-    )
+    # One Python step for each task: a second would keep twice as many worker processes in memory.
+    likely = texts.select("ref", "text").mapInArrow(_sets(width, key_bits(chosen, F.col("ref"))), "ref bigint, class_id bigint, size bigint, shingles binary")
+    sets = likely.join(chosen, "ref")
     links = saved(
         _tile_pairs(sets, num, den).groupBy("block", "pair").applyInArrow(_tile_links(num, den), "src bigint, dst bigint"),
         "shingle-links",
