@@ -29,6 +29,8 @@ from delayscope.operators.components import connected_components
 
 TILE_ROWS = 1024
 BITMAP_WORDS = 32
+#: Part keys that a task packs at once, and those of one bucket, about.
+PACKED_KEYS, BUCKET_KEYS = 1 << 20, 1 << 21
 _SALTS = np.random.default_rng(7).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -119,27 +121,62 @@ def _classes(width: int):
     return run
 
 
-def _part_keys(width: int, num: int, den: int, shared: Broadcast | None = None):
-    """The part keys of each class that a task meets, or only those that may be ``shared``."""
+def _keyed(batches: Iterator[pa.RecordBatch], width: int, num: int, den: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The part keys of each class that a task meets, with the class of each key."""
+    seen: set[int] = set()
+    for batch in pieces(batches, "text"):
+        at, shingles = shingle_sets(batch.column("text"), width)
+        sizes, ids = np.diff(at), _class_ids(at, shingles)
+        bands = size_bands(int(sizes.max(initial=0)) + 1, num, den)
+        bands = np.append(bands, bands[-1] * den // num + 1)
+        keys = []
+        for i, name in enumerate(ids.tolist()):
+            fresh = sizes[i] > 0 and name not in seen
+            keys.append(part_keys(shingles[at[i] : at[i + 1]], bands, num, den) if fresh else np.zeros(0, np.uint64))
+            seen.add(name)
+        yield np.repeat(ids, [len(k) for k in keys]), np.concatenate([np.zeros(0, np.uint64), *keys])
+
+
+def pack_keys(keys: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """The keys as one string of bytes for each bucket; a key that occurs more than twice is kept twice."""
+    keys = np.sort(keys)
+    keep = np.ones(len(keys), bool)
+    keep[2:] = keys[2:] != keys[:-2]
+    keys = keys[keep]
+    bucket = ((keys >> np.uint64(1)) // np.uint64(2**63 // n_buckets + 1)).astype(np.int64)
+    first = np.flatnonzero(np.diff(bucket, prepend=-1))
+    data = [keys[a:b].tobytes() for a, b in zip(first, np.append(first[1:], len(keys)))]
+    return pa.RecordBatch.from_arrays([pa.array(bucket[first]), pa.array(data, pa.binary())], names=["bucket", "keys"])
+
+
+def _packed_keys(width: int, num: int, den: int, n_buckets: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for _, keys in _keyed(batches, width, num, den):
+            held.append(keys)
+            n += len(keys)
+            if n >= PACKED_KEYS:
+                yield pack_keys(np.concatenate(held), n_buckets)
+                held, n = [], 0
+        if n:
+            yield pack_keys(np.concatenate(held), n_buckets)
+
+    return run
+
+
+def repeated_keys(table: pa.Table) -> pa.Table:
+    """The keys that occur more than once in a bucket."""
+    keys = np.sort(np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint64))
+    return pa.table({"key": np.unique(keys[1:][keys[1:] == keys[:-1]]).view(np.int64)})
+
+
+def _shared_keys(width: int, num: int, den: int, shared: Broadcast):
+    """Class and key of the part keys that may be ``shared``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in pieces(batches, "text"):
-            at, shingles = shingle_sets(batch.column("text"), width)
-            sizes, ids = np.diff(at), _class_ids(at, shingles)
-            bands = size_bands(int(sizes.max(initial=0)) + 1, num, den)
-            bands = np.append(bands, bands[-1] * den // num + 1)
-            keys = []
-            for i, name in enumerate(ids.tolist()):
-                fresh = sizes[i] > 0 and name not in seen
-                keys.append(part_keys(shingles[at[i] : at[i + 1]], bands, num, den) if fresh else np.zeros(0, np.uint64))
-                seen.add(name)
-            owner = np.repeat(ids, [len(k) for k in keys])
-            flat = np.concatenate([np.zeros(0, np.uint64), *keys])
-            if shared is not None:
-                kept = has_bit(shared.value, flat)
-                owner, flat = owner[kept], flat[kept]
-            yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(flat.view(np.int64))], names=["class_id", "key"])
+        for owner, keys in _keyed(batches, width, num, den):
+            kept = has_bit(shared.value, keys)
+            yield pa.RecordBatch.from_arrays([pa.array(owner[kept]), pa.array(keys[kept].view(np.int64))], names=["class_id", "key"])
 
     return run
 
@@ -286,14 +323,17 @@ def _grouped(documents: DataFrame, width: int, percent: int) -> DataFrame:
     texts = spread(documents, "doc_id", "text").withColumn("ref", _reference())
     rows = saved(texts.mapInArrow(_classes(width), "doc_id bigint, ref bigint, n_shingles bigint, class_id bigint"), "shingle-classes")
 
+    # Keys of parts that occur more than once. There is about one key for each word, so keys travel
+    # packed, without their classes; copies in different tasks repeat keys too and are told apart below.
+    n_buckets = 1 + (rows.agg(F.sum("n_shingles")).first()[0] or 0) // BUCKET_KEYS
+    packed = texts.select("text").mapInArrow(_packed_keys(width, num, den, n_buckets), "bucket bigint, keys binary")
+    repeated = saved(packed.groupBy("bucket").applyInArrow(repeated_keys, "key bigint"), "repeated-parts")
     # Classes that agree on a part, each tied to the smallest class with that part.
     # The smallest is found by an aggregation, which combines a frequent part's classes before the shuffle.
-    # The parts are several times as large as the rest, so they are made again rather than stored.
-    parts = texts.select("text").mapInArrow(_part_keys(width, num, den), "class_id bigint, key bigint")
+    likely = texts.select("text").mapInArrow(_shared_keys(width, num, den, key_bits(repeated, F.col("key"))), "class_id bigint, key bigint")
+    parts = saved(likely.join(repeated, "key", "left_semi"), "shared-parts")
     ends = parts.groupBy("key").agg(F.min("class_id").alias("least"), F.max("class_id").alias("greatest"))
-    shared = saved(ends.where("least < greatest").select("key", "least"), "shared-parts")
-    again = texts.select("text").mapInArrow(_part_keys(width, num, den, key_bits(shared, F.col("key"))), "class_id bigint, key bigint")
-    tied = again.join(shared, "key").where("class_id <> least")
+    tied = parts.join(ends.where("least < greatest"), "key").where("class_id <> least")
     ties = saved(tied.select(F.col("class_id").alias("src"), F.col("least").alias("dst")).distinct(), "shingle-ties")
     ends = ties.select(F.col("src").alias("node")).union(ties.select(F.col("dst").alias("node")))
     blocks = connected_components(ends, ties)

@@ -7,6 +7,8 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from delayscope.llm import class_lm, decontaminate, fingerprints, jaccard_join, language, mixture, page_text, quality, token_files
@@ -181,6 +183,17 @@ def test_quality_of_held_out_texts(spark):
     assert all((scores[i] >= 0.5) == (i % 2 == 0) for i in range(80, 120))
 
 
+def test_repeated_keys_survive_packing():
+    rng = np.random.default_rng(5)
+    keys = np.concatenate([rng.integers(0, 2**64, 500, dtype=np.uint64), np.repeat(rng.integers(0, 2**64, 20, dtype=np.uint64), 5), np.array([0, 2**64 - 1] * 2, np.uint64)])
+    values, counts = np.unique(keys, return_counts=True)
+    for n_buckets in (1, 7, 100_000):
+        packed = pa.Table.from_batches([jaccard_join.pack_keys(part, n_buckets) for part in (keys[:300], keys[300:])])
+        assert set(packed["bucket"].to_pylist()) <= set(range(n_buckets))
+        found = [jaccard_join.repeated_keys(packed.filter(pc.equal(packed["bucket"], b)))["key"].to_numpy() for b in set(packed["bucket"].to_pylist())]
+        assert sorted(np.concatenate(found).view(np.uint64).tolist()) == sorted(values[counts > 1].tolist())
+
+
 def texts_of_pages(spark, pages):
     rows = [(i, f"http://one.example/{i}", page) for i, page in enumerate(pages)]
     found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3))
