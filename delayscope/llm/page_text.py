@@ -34,11 +34,12 @@ MOST_LINKS, MOST_FIXED = 0.6, 0.5
 #: What is known of an element from its own tag and attributes.
 ASIDE, TEXT_LEVEL, ARTICLE, TITLE = 1, 2, 4, 8
 
+# A quote begins a quoted value only right after an equals sign; elsewhere it is an ordinary character.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)"
     r"|<(script|style|noscript|template|svg|iframe|select|textarea|title)\b[^>]*>.*?(?:</\1\s*>|$)"
     r"|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?>[^<>\"'=]+|=\s*(?>\"[^\"]*\"|'[^']*'|)|[\"'])*+)>",
     re.S | re.I,
 )
 _ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)

@@ -210,6 +210,11 @@ def test_page_text_leaves_the_template(spark):
     assert found == [f"Title {i}\nBody & more {i}\nSecond {i}" for i in range(4)] + ["", ""]
 
 
+def test_quotes_inside_attribute_values():
+    blocks, _ = page_text.Parser().parse("<p title=don't>First</p><p class='a>b' id=\"it's\">Second</p><p title=\"open>Third")
+    assert [text for _, text, _ in blocks] == ["First", "Second", "Third"]
+
+
 def test_page_slots_are_judged_by_what_they_hold(spark):
     body = "<p>" + "</p><p>".join(f"long paragraph {k} of article {{0}}" for k in range(9)) + "</p>"
     page = f'<body><div class="c12">aside {{0}}</div><div class="c7"><h1>Title {{0}}</h1>{body}<section id="notice-period">Two months {{0}}</section></div></body>'
