@@ -107,3 +107,12 @@ def test_text_leaves_render_json(spark):
     )
     r = flatten_records(parse_landed_files(files), "path").collect()[0]
     assert (r.airport_code, r.airport_name, r.time_label) == ("123", '{"x":[1,2]}', "L")
+
+
+@pytest.mark.parametrize("layout", ["auto", "lines"])
+def test_file_is_hashed_once_and_not_for_each_line(spark, layout):
+    enable_parsing(spark)
+    files = spark.createDataFrame([], "path string, modification_time timestamp, length bigint, content binary")
+    plan = flatten_records(parse_landed_files(files.repartition(2), layout), "path")._jdf.queryExecution().analyzed().toString()
+    hashing = [line for line in plan.splitlines() if "sha2(" in line]
+    assert len(hashing) == 1 and hashing[0].count("sha2(") == 1 and "lambda" not in hashing[0]
