@@ -36,10 +36,8 @@ def read_ndjson(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_json_auto(spark: SparkSession, folder: str) -> DataFrame:
     """Records of every file that loads, with the layout detected for it."""
-    parsed = parsed_landing(spark, folder)
-    parts = [records_in_layout(parsed, name, *VERSION).withColumn("layout", F.lit(name))
-             for name in ("array", "object", "lines")]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    found = records_in_layout(parsed_landing(spark, folder), None, *VERSION, "layout")
+    return found.select(*VERSION, "record_index", "record", "layout")
 
 
 def scan_table(spark: SparkSession, folder: str) -> DataFrame:

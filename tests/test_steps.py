@@ -61,3 +61,8 @@ def test_dropped_records_are_those_without_period(spark, folder):
             continue
         want += sum(1 for r in map(brute_force.flatten, recs) if r[3] is None or r[4] is None)
     assert steps.drop_unpartitionable(spark, folder).count() == want
+
+
+def test_files_of_all_layouts_are_parsed_in_one_pass(spark, sf001):
+    plan = steps.read_json_auto(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1 and "Union" not in plan
