@@ -7,11 +7,14 @@
    sets differ at most once in one of them, and agree on three of its quarters.
    Classes that agree on such a piece are joined into blocks; every link lies
    inside a block.
-3. Each block is cut into tiles of similar set size and bounded row count, and
+3. Common passages can chain many unlike sets into one large block. Two sets that
+   reach the threshold also share one of their rarest shingles, so a large block
+   is divided again by those.
+4. Each block is cut into tiles of similar set size and bounded row count, and
    only tiles whose sizes can reach the threshold meet. Within a pair of tiles,
    hashed bitmaps bound the overlap from above, and the pairs left are decided
    by intersecting the sorted sets.
-4. Connected components of the links give each document its group.
+5. Connected components of the links give each document its group.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ from delayscope.operators.components import connected_components
 
 TILE_ROWS = 1024
 BITMAP_WORDS = 32
+#: Counters for the shingles of large blocks. Shingles that share one look more frequent, which loses no link.
+COUNTERS = 1 << 22
 #: Part keys that a task packs at once, and those of one bucket, about.
 PACKED_KEYS, BUCKET_KEYS = 1 << 20, 1 << 21
 _SALTS = np.random.default_rng(7).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -197,6 +202,67 @@ def _sets(width: int, chosen: Broadcast):
     return run
 
 
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles fall to each counter."""
+    for batch in batches:
+        shingles = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint64)
+        counter, n = np.unique(shingles % np.uint64(COUNTERS), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(counter.astype(np.int32)), pa.array(n)], names=["counter", "n"])
+
+
+def rarest(shingles: np.ndarray, counts: np.ndarray, num: int, den: int) -> np.ndarray:
+    """So many of a set's rarest shingles that any set which reaches the threshold has one of them among its own.
+
+    Both sets share at least ``num / den`` of their shingles. All sets rank
+    shingles alike, so the first one shared is among those that either set can
+    lack, or right behind them.
+    """
+    order = np.lexsort((shingles, counts[shingles % np.uint64(COUNTERS)]))
+    return shingles[order[: len(shingles) - -(-len(shingles) * num // den) + 1]]
+
+
+def _rare_keys(counts: Broadcast, num: int, den: int):
+    """Class and key of the rarest shingles of each set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [rarest(np.frombuffer(x, np.uint64), counts.value, num, den) for x in batch.column("shingles").to_pylist()]
+            owner = np.repeat(batch.column("class_id").to_numpy(), [len(k) for k in keys])
+            found = np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(found)], names=["class_id", "key"])
+
+    return run
+
+
+def _blocks(parts: DataFrame) -> DataFrame:
+    """``class_id``, ``block`` and ``n_tiles`` of the classes that share a key, directly or through others.
+
+    Each class is tied to the smallest class with that key. The smallest is found by an
+    aggregation, which combines a frequent key's classes before the shuffle.
+    """
+    ends = parts.groupBy("key").agg(F.min("class_id").alias("least"), F.max("class_id").alias("greatest"))
+    tied = parts.join(ends.where("least < greatest"), "key").where("class_id <> least")
+    ties = saved(tied.select(F.col("class_id").alias("src"), F.col("least").alias("dst")).distinct(), "shingle-ties")
+    ends = ties.select(F.col("src").alias("node")).union(ties.select(F.col("dst").alias("node")))
+    blocks = connected_components(ends, ties)
+    sizes = blocks.groupBy("component").agg(F.ceil(F.count("*") / TILE_ROWS).alias("n_tiles"))
+    return blocks.join(sizes, "component").select(F.col("node").alias("class_id"), F.col("component").alias("block"), "n_tiles")
+
+
+def _divided(sets: DataFrame, num: int, den: int) -> DataFrame:
+    """The sets with those of large blocks in blocks that share rare shingles; sets that share none have no links and go."""
+    large = sets.where("n_tiles > 1")
+    if large.isEmpty():
+        return sets
+    found = large.select("shingles").mapInArrow(_tally, "counter int, n bigint").groupBy("counter").agg(F.sum("n").alias("n"))
+    table = found.where("n > 1").toArrow()
+    counts = np.ones(COUNTERS, np.uint16)
+    counts[table["counter"].to_numpy()] = np.minimum(table["n"].to_numpy(), 0xFFFF)
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+    keys = saved(large.select("class_id", "shingles").mapInArrow(_rare_keys(shared, num, den), "class_id bigint, key bigint"), "rare-shingles")
+    return sets.where("n_tiles = 1").unionByName(large.drop("block", "n_tiles").join(_blocks(keys), "class_id"))
+
+
 def _bitmaps(sets: list[np.ndarray], keep_one_in: int) -> np.ndarray:
     """One row of ``BITMAP_WORDS`` 64-bit words per set, with a bit for each kept shingle's hash."""
     out = np.zeros((len(sets), BITMAP_WORDS), np.uint64)
@@ -328,17 +394,9 @@ def _grouped(documents: DataFrame, width: int, percent: int) -> DataFrame:
     n_buckets = 1 + (rows.agg(F.sum("n_shingles")).first()[0] or 0) // BUCKET_KEYS
     packed = texts.select("text").mapInArrow(_packed_keys(width, num, den, n_buckets), "bucket bigint, keys binary")
     repeated = saved(packed.groupBy("bucket").applyInArrow(repeated_keys, "key bigint"), "repeated-parts")
-    # Classes that agree on a part, each tied to the smallest class with that part.
-    # The smallest is found by an aggregation, which combines a frequent part's classes before the shuffle.
+    # Classes that agree on a part.
     likely = texts.select("text").mapInArrow(_shared_keys(width, num, den, key_bits(repeated, F.col("key"))), "class_id bigint, key bigint")
-    parts = saved(likely.join(repeated, "key", "left_semi"), "shared-parts")
-    ends = parts.groupBy("key").agg(F.min("class_id").alias("least"), F.max("class_id").alias("greatest"))
-    tied = parts.join(ends.where("least < greatest"), "key").where("class_id <> least")
-    ties = saved(tied.select(F.col("class_id").alias("src"), F.col("least").alias("dst")).distinct(), "shingle-ties")
-    ends = ties.select(F.col("src").alias("node")).union(ties.select(F.col("dst").alias("node")))
-    blocks = connected_components(ends, ties)
-    sizes = blocks.groupBy("component").agg(F.ceil(F.count("*") / TILE_ROWS).alias("n_tiles"))
-    blocks = blocks.join(sizes, "component").select(F.col("node").alias("class_id"), F.col("component").alias("block"), "n_tiles")
+    blocks = _blocks(saved(likely.join(repeated, "key", "left_semi"), "shared-parts"))
 
     # One text stands for each class of a block.
     nonempty = rows.where("n_shingles > 0")
@@ -346,7 +404,7 @@ def _grouped(documents: DataFrame, width: int, percent: int) -> DataFrame:
     chosen = saved(blocks.join(firsts, "class_id").select("ref", "block", "n_tiles"), "class-texts")
     # One Python step for each task: a second would keep twice as many worker processes in memory.
     likely = texts.select("ref", "text").mapInArrow(_sets(width, key_bits(chosen, F.col("ref"))), "ref bigint, class_id bigint, size bigint, shingles binary")
-    sets = likely.join(chosen, "ref")
+    sets = _divided(saved(likely.join(chosen, "ref"), "block-sets"), num, den)
     links = saved(
         _tile_pairs(sets, num, den).groupBy("block", "pair").applyInArrow(_tile_links(num, den), "src bigint, dst bigint"),
         "shingle-links",

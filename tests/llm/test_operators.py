@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from delayscope.llm import class_lm, decontaminate, fingerprints, jaccard_join, language, mixture, page_text, quality, token_files
+from delayscope.llm import class_lm, decontaminate, fingerprints, jaccard_join, language, mixture, page_text, quality, token_files, token_ids
 from delayscope.llm.fm_index import suffix_order
 from delayscope.llm.huffman import code_lengths
 from delayscope.session import fresh_dir
@@ -101,6 +101,24 @@ def test_token_files_round_trip(spark, documents):
         start += len(ids)
 
 
+def test_pieces_are_encoded_some_at_a_time():
+    held = []
+
+    class Library:
+        def encode_batch_fast(self, texts, add_special_tokens):
+            held.append(len(texts))
+            return [type("Encoding", (), {"ids": [len(text), ord(text[0])]}) for text in texts]
+
+    encoder = token_ids.PieceEncoder.__new__(token_ids.PieceEncoder)
+    encoder.tokenizer, encoder.cached = Library(), 100_000
+    encoder._forget()
+    words = [f"w{i}" for i in range(3 * token_ids.ENCODED_PIECES)]
+    at, ids = encoder.encode(pa.array([" ".join(words), None, "x y"]))
+    assert max(held) <= token_ids.ENCODED_PIECES
+    assert np.diff(at).tolist() == [2 * len(words), 0, 4]
+    assert ids.reshape(-1, 2)[:, 0].tolist() == [len(words[0]), *(len(word) + 1 for word in words[1:]), 1, 2]
+
+
 def test_languages_of_held_out_texts(documents):
     model = language.fit(documents.where("doc_id % 4 <> 0"))
     for r in language.predict(documents, model).collect():
@@ -183,6 +201,31 @@ def test_quality_of_held_out_texts(spark):
     assert all((scores[i] >= 0.5) == (i % 2 == 0) for i in range(80, 120))
 
 
+def test_a_common_passage_does_not_multiply_the_sets(spark, monkeypatch):
+    passage = [f"shared{k}" for k in range(60)]
+    texts = [[*passage, *(f"own{i}-{k}" for k in range(40))] for i in range(120)]
+    texts += [[*text[:-1], f"changed{i}"] for i, text in enumerate(texts[:40])]
+    sent = []
+    pairs = jaccard_join._tile_pairs
+    monkeypatch.setattr(jaccard_join, "TILE_ROWS", 8)
+    monkeypatch.setattr(jaccard_join, "_tile_pairs", lambda *args: sent.append(pairs(*args)) or sent[-1])
+    rows = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string").repartition(3)
+    got = jaccard_join.link_groups(rows, 3, 90).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(i, i - 120 if i >= 120 else i) for i in range(160)}
+    assert sent[0].count() <= len(texts)
+
+
+def test_rarest_shingles_of_linked_sets_meet():
+    rng = np.random.default_rng(6)
+    counts = rng.integers(1, 5, jaccard_join.COUNTERS).astype(np.uint16)
+    for size in (1, 2, 4, 5, 9, 10, 57, 300):
+        one = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
+        for lacking in range(size // 5 + 1):
+            other = np.sort(rng.permutation(one)[lacking:])
+            assert 100 * len(other) >= 80 * len(one)
+            assert np.intersect1d(jaccard_join.rarest(one, counts, 80, 100), jaccard_join.rarest(other, counts, 80, 100)).size
+
+
 def test_repeated_keys_survive_packing():
     rng = np.random.default_rng(5)
     keys = np.concatenate([rng.integers(0, 2**64, 500, dtype=np.uint64), np.repeat(rng.integers(0, 2**64, 20, dtype=np.uint64), 5), np.array([0, 2**64 - 1] * 2, np.uint64)])
