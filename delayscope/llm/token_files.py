@@ -46,7 +46,7 @@ def _lists(at: np.ndarray, values: np.ndarray, kind: pa.DataType) -> pa.Array:
 def _tokenize(tokenizer, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer.value)
-        for batch in pieces(batches, "text", 2 << 20):
+        for batch in pieces(batches, "text", 1 << 19):
             at, ids = encoder.encode(batch.column("text"))
             ids = np.insert(ids, at[1:], end_id)
             at = at + np.arange(len(at))

@@ -8,6 +8,9 @@ Most pieces repeat, and the library encodes each distinct one once per task.
 
 from __future__ import annotations
 
+import os
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
@@ -16,6 +19,8 @@ from delayscope.llm.words import ranges, segment_hashes, text_bytes
 
 #: Distinct pieces kept by a task before it starts over, which bounds its memory.
 CACHED_PIECES = 500_000
+#: Distinct pieces handed to the library at once.
+ENCODED_PIECES = 4096
 
 # No cut before white space, or before a byte that may begin non-ASCII white space.
 _SAFE = np.ones(256, bool)
@@ -34,6 +39,8 @@ class PieceEncoder:
     """Encodes text columns with a byte-level tokenizer, remembering the ids of each piece."""
 
     def __init__(self, tokenizer_json: str, cached: int = CACHED_PIECES):
+        # Spark runs one task for each core already; the library's own threads cost memory and time.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.cached = cached
         self._forget()
@@ -75,11 +82,16 @@ class PieceEncoder:
 
     def _learn(self, names: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         raw = data.tobytes()
-        texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts.tolist(), ends.tolist())]
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        counts, found = [], [self.ids]
+        # The library returns far more than the ids of a piece, so only some pieces are held at once.
+        for first in range(0, len(names), ENCODED_PIECES):
+            some = slice(first, first + ENCODED_PIECES)
+            texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[some].tolist(), ends[some].tolist())]
+            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            counts += map(len, encoded)
+            found.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
         slots = np.arange(len(names)) + len(self.at) - 1
         self.at = np.concatenate([self.at, self.at[-1] + np.cumsum(counts)])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in encoded for i in ids), np.uint32, int(counts.sum()))])
+        self.ids = np.concatenate(found)
         place = np.searchsorted(self.known, names)
         self.known, self.slot = np.insert(self.known, place, names), np.insert(self.slot, place, slots)
