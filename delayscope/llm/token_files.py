@@ -88,51 +88,31 @@ def pieces_of_ids(batches: Iterator[pa.RecordBatch], size: int = BLOCK_IDS) -> I
             first = last
 
 
-def _pack(code: Code):
-    """Each document's ids as its coded bytes with bit offsets."""
+def _blocks(code: Code):
+    """Documents in order as coded blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, block = TaskContext.get().partitionId(), 0
         for batch in pieces_of_ids(batches):
             at, ids = _joined(batch)
             data, byte_at, mark_at, marks = code.encode(at, ids)
-            rows = [data[a:b] for a, b in zip(byte_at[:-1], byte_at[1:])]
+            rows = np.array([0, batch.num_rows])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("n_tokens"), pa.array(rows, pa.binary()), _lists(mark_at, marks, pa.int64())],
-                names=["doc_id", "n_tokens", "data", "marks"],
+                [
+                    pa.array([part], pa.int32()),
+                    pa.array([block], pa.int32()),
+                    pa.ListArray.from_arrays(pa.array(rows, pa.int32()), batch.column("doc_id")),
+                    pa.ListArray.from_arrays(pa.array(rows, pa.int32()), batch.column("n_tokens")),
+                    pa.array([data], pa.binary()),
+                    *[_lists(np.array([0, len(x)]), x, pa.int64()) for x in (byte_at, mark_at, marks)],
+                ],
+                names=["part", "block", "doc_ids", "n_tokens", "data", "byte_at", "mark_at", "marks"],
             )
+            block += 1
 
     return run
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    part, block = TaskContext.get().partitionId(), 0
-    for batch in pieces_of_ids(batches):
-        rows = batch.column("data").to_pylist()
-        byte_at = np.concatenate([[0], np.cumsum([len(x) for x in rows])]).astype(np.int64)
-        marks = batch.column("marks").to_pylist()
-        mark_at = np.concatenate([[0], np.cumsum([len(x) for x in marks])]).astype(np.int64)
-        yield pa.RecordBatch.from_pylist(
-            [
-                {
-                    "part": part,
-                    "block": block,
-                    "doc_ids": batch.column("doc_id").to_pylist(),
-                    "n_tokens": batch.column("n_tokens").to_pylist(),
-                    "data": b"".join(rows),
-                    "byte_at": byte_at.tolist(),
-                    "mark_at": mark_at.tolist(),
-                    "marks": [m for row in marks for m in row],
-                }
-            ],
-            schema=pa.schema(
-                [("part", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int64()))]
-                + [("data", pa.binary())]
-                + [(name, pa.list_(pa.int64())) for name in ("byte_at", "mark_at", "marks")]
-            ),
-        )
-        block += 1
-
-
 def write_token_files(documents: DataFrame, tokenizer_file: str, path: str, end_id: int = 0) -> None:
     """Tokenizes every whole text and writes a token store to the new folder ``path``.
 
@@ -153,9 +133,9 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, path: str, end_
     lengths = code_lengths(counts["n"].to_numpy())
     codes = [(int(i), int(n)) for i, n in zip(counts["id"], lengths)]
     spark.createDataFrame(codes, "id bigint, n_bits int").coalesce(1).write.parquet(f"{path}/codes")
-    packed = rows.mapInArrow(_pack(Code(counts["id"].to_numpy(), lengths)), "doc_id bigint, n_tokens bigint, data binary, marks array<bigint>")
-    ordered = packed.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(_blocks, BLOCKS).write.parquet(f"{path}/blocks")
+    # Ids are coded once their documents are in order: Spark computes the rows twice to find the ranges.
+    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered.mapInArrow(_blocks(Code(counts["id"].to_numpy(), lengths)), BLOCKS).write.parquet(f"{path}/blocks")
 
 
 def _unpack(code: Code):
@@ -198,4 +178,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     inside = F.coalesce(F.sum("n").over(before("part", "block")), F.lit(0))
     starts = sizes.withColumn("inside", inside).join(parts, "part").select("part", "block", (F.col("part_start") + F.col("inside")).alias("block_start"))
     code = Code(codes["id"].to_numpy(), codes["n_bits"].to_numpy())
-    return blocks.join(starts, ["part", "block"]).mapInArrow(_unpack(code), "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    # One small row per block, so the coded bytes stay where they are read.
+    return blocks.join(F.broadcast(starts), ["part", "block"]).mapInArrow(_unpack(code), "doc_id bigint, start bigint, n_tokens bigint, ids binary")

@@ -119,6 +119,25 @@ def test_pieces_are_encoded_some_at_a_time():
     assert ids.reshape(-1, 2)[:, 0].tolist() == [len(words[0]), *(len(word) + 1 for word in words[1:]), 1, 2]
 
 
+def test_repeated_pieces_stay_known_when_the_cache_is_full():
+    asked = []
+
+    class Library:
+        def encode_batch_fast(self, texts, add_special_tokens):
+            asked.extend(texts)
+            return [type("Encoding", (), {"ids": [ord(c) for c in text]}) for text in texts]
+
+    encoder = token_ids.PieceEncoder.__new__(token_ids.PieceEncoder)
+    encoder.tokenizer, encoder.cached = Library(), 50
+    encoder._forget()
+    for i in range(40):
+        text = "often met " + " ".join(f"w{i}x{j}" for j in range(10))
+        at, ids = encoder.encode(pa.array([text]))
+        assert "".join(map(chr, ids)) == text and at.tolist() == [0, len(text)]
+        assert len(encoder.known) <= 50 + 12
+    assert asked.count("often") == asked.count(" met") == 1
+
+
 def test_languages_of_held_out_texts(documents):
     model = language.fit(documents.where("doc_id % 4 <> 0"))
     for r in language.predict(documents, model).collect():
