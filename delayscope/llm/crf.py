@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from delayscope.llm.words import fold_table, mix, owners, ranges, segment_hashes, split_words
+from delayscope.llm.words import fold_table, mix, owners, pieces, ranges, segment_hashes, split_words
 
 #: Words are runs of ASCII letters and non-ASCII characters.
 LETTERS = fold_table(bytes([*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]))
@@ -36,14 +36,37 @@ class WordTable:
 
     def __init__(self, texts: pa.Array):
         self.at, words, folded, starts, ends = split_words(texts, LETTERS)
-        _, first, self.which = np.unique(words, return_index=True, return_inverse=True)
+        self.distinct, first, self.which = np.unique(words, return_index=True, return_inverse=True)
         self.feature_at, self.features = word_features(folded, starts[first], ends[first])
 
+    @classmethod
+    def in_pieces(cls, texts: pa.Array) -> WordTable:
+        """The table of many texts, made from a piece of them at a time: splitting takes many times their memory."""
+        batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+        parts = [cls(piece.column("text")) for piece in pieces(iter([batch]), "text")]
+        table = cls(texts.slice(0, 0))
+        if not parts:
+            return table
+        table.at = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(part.at) for part in parts]))])
+        table.distinct, first = np.unique(np.concatenate([part.distinct for part in parts]), return_index=True)
+        table.which = np.concatenate([np.searchsorted(table.distinct, part.distinct)[part.which] for part in parts])
+        counts = np.concatenate([np.diff(part.feature_at) for part in parts])
+        begin = (np.cumsum(counts) - counts)[first]
+        table.features = np.concatenate([part.features for part in parts])[ranges(begin, counts[first])]
+        table.feature_at = np.concatenate([[0], np.cumsum(counts[first])])
+        return table
+
+    def distinct_scores(self, weights: np.ndarray) -> np.ndarray:
+        """One row of label scores per distinct word, summed for a slice of the words at a time."""
+        scores = np.zeros((len(self.distinct), weights.shape[1]))
+        for first in range(0, len(scores), SLICE_WORDS):
+            at = self.feature_at[first : first + SLICE_WORDS + 1]
+            scores[first : first + SLICE_WORDS] = np.add.reduceat(weights[self.features[at[0] : at[-1]]], at[:-1] - at[0])
+        return scores
+
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """One row of label scores per word."""
-        if not len(self.which):
-            return np.zeros((0, weights.shape[1]))
-        return np.add.reduceat(weights[self.features], self.feature_at[:-1])[self.which]
+        return self.distinct_scores(weights)[self.which]
 
 
 def forward_backward(emission: np.ndarray, at: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,7 +137,7 @@ def train(texts: list[str], labels: list[str], rounds: int = 30, span: int = 40,
     switches between labels.
     """
     names = sorted(set(labels))
-    table = WordTable(pa.array(texts, pa.string()))
+    table = WordTable.in_pieces(pa.array(texts, pa.string()))
     truth = np.array([names.index(x) for x in labels], np.int64)[owners(table.at)]
     # Spans in random order; each sequence takes the next few.
     owner = owners(table.at)
@@ -137,7 +160,7 @@ def train(texts: list[str], labels: list[str], rounds: int = 30, span: int = 40,
     # Sequences are taken a slice at a time, so the memory needed does not grow with the texts' length.
     slices = np.unique(np.searchsorted(at, np.append(np.arange(0, at[-1], SLICE_WORDS), at[-1])))
     for step in range(1, rounds + 1 if n_labels > 1 and len(words) else 1):
-        per_word, moves = np.add.reduceat(weights[table.features], table.feature_at[:-1]), np.exp(transition)
+        per_word, moves = table.distinct_scores(weights), np.exp(transition)
         error, joined = np.zeros_like(per_word), np.zeros((n_labels, n_labels))
         for first, last in zip(slices[:-1], slices[1:]):
             own = slice(at[first], at[last])
