@@ -16,16 +16,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delayscope.llm.words import bounded_batches, fold_table, has_bit, key_bits, mix, owners, pieces, saved, segment_hashes, split_words
+from delayscope.sources.landed import once
 
 #: Terms are runs of ASCII letters and non-ASCII characters.
 LETTERS = fold_table(bytes([*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]))
-#: Prefix lengths in bytes grow by this factor from one level to the next.
-FIRST_LEVEL, GROWTH = 3, 4
+#: Prefix lengths in bytes grow by this factor from one level to the next. Nearly all shorter
+#: prefixes are frequent, so a level below the first would read all texts and drop hardly a term.
+FIRST_LEVEL, GROWTH = 6, 4
 PIECE_BYTES = 4 << 20
 ONE = 1_000_000_000
 
@@ -106,24 +109,45 @@ def frequent_terms(documents: DataFrame, least: int) -> DataFrame:
         if prefixes.isEmpty():
             break
         kept, above, level = key_bits(prefixes, F.col("prefix")), level, level * GROWTH
-    return saved(
-        counted.groupBy("lang", "term")
-        .agg(F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("counts"))
-        .where(F.col("docs") >= least).drop("docs"),
-        "frequent-terms",
-    )
+    # Most terms are rare. They go before the others' counts are collected, which takes far longer than a sum.
+    in_lang = F.sum("docs").over(Window.partitionBy("lang", "term"))
+    frequent = counted.withColumn("docs", in_lang).where(F.col("docs") >= least)
+    return saved(frequent.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "n")).alias("counts")), "frequent-terms")
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
-    """Smoothed share of a term in billionths, from 1 on. Decimal arithmetic keeps it exact at any size."""
+    """Smoothed share of a term in billionths, from 1 on. Decimal arithmetic, which is slow, keeps that of large counts exact."""
     wide = lambda c: c.cast("decimal(38,0)")
-    return F.lit(1).cast("bigint") + F.call_function("div", wide(count + 1) * wide(F.lit(ONE)), wide(total + terms))
+    exact = F.call_function("div", wide(count + 1) * wide(F.lit(ONE)), wide(total + terms))
+    return F.lit(1).cast("bigint") + F.when(count < 9 * ONE, F.call_function("div", (count + 1) * F.lit(ONE).cast("bigint"), total + terms)).otherwise(exact)
 
 
 def _distance(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), q)
 
 
+def shares(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Smoothed shares in billionths, from 1 on, by long division: no step leaves 64 bits for totals below 9 * 10**15."""
+    share, rest = np.zeros_like(counts), counts + 1
+    for _ in range(3):
+        digits, rest = np.divmod(rest * 1000, totals)
+        share = share * 1000 + digits
+    return share + 1
+
+
+def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the distances of each pair of a language's sources over the terms of a batch."""
+    for batch in batches:
+        langs = batch.column("lang").dictionary_encode()
+        for code, lang in enumerate(langs.dictionary):
+            own = batch.filter(pc.equal(langs.indices, code))
+            counts, totals = (own.column(c).flatten().to_numpy().reshape(own.num_rows, -1) for c in ("counts", "totals"))
+            p = shares(counts, totals)
+            sums = np.stack([((p - q[:, None]) ** 2 // q[:, None]).sum(axis=0) for q in p.T], axis=1)
+            i, j = np.indices(sums.shape, np.int32).reshape(2, -1)
+            yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(i)), pa.array(i), pa.array(j), pa.array(sums.ravel())], names=["lang", "i", "j", "value"])
+
+
 def source_divergence(documents: DataFrame, least: int = 3, top: int = 200) -> DataFrame:
     """How far each source's term shares lie from those of the other sources of its language.
 
@@ -149,16 +173,13 @@ def source_divergence(documents: DataFrame, least: int = 3, top: int = 200) -> D
     )
 
     # One row per language holds its sources; the result has a row for each pair of them.
-    sides = groups.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("source", "total", "terms"))).alias("sides"))
-    n = F.map_from_entries("counts")
-    shares = terms.join(sides, "lang").select("lang", n.alias("n"), "sides").select(
-        "lang", F.transform("sides", lambda s: _share(F.coalesce(F.col("n")[s["source"]], F.lit(0)), s["total"], s["terms"])).alias("p")
-    )
-    sums = (
-        shares.select("lang", "p", F.posexplode("p").alias("i", "own"))
-        .select("lang", "i", "own", F.posexplode("p").alias("j", "other")).where("i <> j")
-        .groupBy("lang", "i", "j").agg(F.sum(_distance(F.col("own"), F.col("other"))).alias("value"))
+    sides = groups.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("source", (F.col("total") + F.col("terms")).alias("total")))).alias("sides"))
+    in_sides = terms.join(sides, "lang").select(
+        "lang",
+        once(F.map_from_entries("counts"), lambda n: F.transform("sides.source", lambda s: F.coalesce(n[s], F.lit(0).cast("bigint")))).alias("counts"),
+        F.col("sides.total").alias("totals"),
     )
+    sums = in_sides.mapInArrow(_pair_sums, "lang string, i int, j int, value bigint").groupBy("lang", "i", "j").agg(F.sum("value").alias("value"))
     places = sides.select("lang", F.posexplode(F.transform("sides", lambda s: s["source"])).alias("i", "source"))
     others = places.select("lang", F.col("i").alias("j"), F.col("source").alias("item"))
     pairs = places.join(others, "lang").where("i <> j").join(sums, ["lang", "i", "j"], "left").select(

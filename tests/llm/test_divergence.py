@@ -4,6 +4,9 @@ import collections
 import random
 import re
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from delayscope.llm import divergence
 
 
@@ -52,3 +55,14 @@ def test_divergence_equals_a_plain_count(spark):
 
 def test_divergence_of_an_empty_table(spark):
     check(spark, [])
+
+
+def test_shares_are_exact_for_large_counts(spark):
+    rng = random.Random(4)
+    totals = [rng.randint(1, 10**k) for k in range(1, 16)]
+    counts = [rng.randint(0, total - 1) for total in totals]
+    got = divergence.shares(np.array([counts, [0] * 15]), np.array(totals)).tolist()
+    assert got == [[1 + 10**9 * (c + 1) // t for c, t in zip(row, totals)] for row in (counts, [0] * 15)]
+    rows = spark.createDataFrame(list(zip(counts, totals)), "n bigint, total bigint")
+    share = divergence._share(rows["n"], rows["total"], F.lit(0))
+    assert [r[0] for r in rows.select(share).collect()] == got[0]
